@@ -1,0 +1,141 @@
+"""A stored history table: rows with version intervals plus a log of versions.
+
+Layout under the table's folder:
+
+* ``segments/<n>/`` Parquet folders of history rows (user columns plus
+  ``_from_version`` and ``_to_version``). Appends add a segment; deletes,
+  updates and purges write one new segment holding every row and retire
+  the old ones. A reader never shares a folder with a writer.
+* ``_log/`` one Parquet row per change: version, operation, rows added,
+  rows removed, the segments that make up the table after it, and the
+  lowest readable version (raised by purges).
+
+Only the log, one small row per change, is read on the driver.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakeworks.operators import history as hs
+
+_LOG_SCHEMA = ("version int, operation string, rows_added long, rows_removed long, "
+               "segments string, floor int, seq int")
+
+
+class HistoryTable:
+    """History table stored at ``path``; every change records one log row."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    # ------------------------------------------------------------ state
+    def _log(self) -> list:
+        try:
+            rows = self.spark.read.parquet(f"{self.path}/_log").orderBy("seq").collect()
+        except Exception:  # no log yet: the table does not exist
+            return []
+        return rows
+
+    def _state(self):
+        log = self._log()
+        if not log:
+            raise FileNotFoundError(f"no history table at {self.path}")
+        return log[-1], len(log)
+
+    def latest(self) -> int:
+        return max(r.version for r in self._log())
+
+    def floor(self) -> int:
+        return self._state()[0].floor
+
+    def rows(self) -> DataFrame:
+        """Every stored history row, all versions."""
+        state, _ = self._state()
+        segments = json.loads(state.segments)
+        return self.spark.read.option("mergeSchema", True).parquet(*segments)
+
+    def history(self) -> DataFrame:
+        """The log: one row per change with its kind and row counts."""
+        return (self.spark.read.parquet(f"{self.path}/_log")
+                .select("version", "operation", "rows_added", "rows_removed", "floor").orderBy("seq"))
+
+    def describe(self) -> DataFrame:
+        """Columns and types of the current table."""
+        return hs.describe_columns(self.read_as_of(self.latest()))
+
+    # ------------------------------------------------------------ writes
+    def _write_segment(self, df: DataFrame, seq: int) -> str:
+        seg = f"{self.path}/segments/{seq}"
+        df.write.mode("errorifexists").parquet(seg)
+        return seg
+
+    def _record(self, version: int, operation: str, segments: list, floor: int, seq: int,
+                added: int, removed: int) -> None:
+        row = [(version, operation, added, removed, json.dumps(segments), floor, seq)]
+        self.spark.createDataFrame(row, _LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_log")
+
+    def _counts(self, seg_df: DataFrame, version: int) -> tuple[int, int]:
+        r = seg_df.agg(F.count(F.when(F.col(hs.FROM) == version, 1)).alias("a"),
+                       F.count(F.when(F.col(hs.TO) == version, 1)).alias("r")).first()
+        return int(r.a), int(r.r)
+
+    def create(self, df: DataFrame) -> None:
+        """Create the table from its first rows as version 0; fails if it exists."""
+        if self._log():
+            raise FileExistsError(f"history table already exists at {self.path}")
+        seg = self._write_segment(hs.tag_version(df, 0), 0)
+        added, _ = self._counts(self.spark.read.parquet(seg), 0)
+        self._record(0, "CREATE", [seg], 0, 0, added, 0)
+
+    def append_versions(self, rows: DataFrame) -> None:
+        """Append rows already tagged with their versions; one WRITE entry per version."""
+        state, seq = self._state()
+        seg = self._write_segment(rows, seq)
+        stored = self.spark.read.parquet(seg)
+        per_version = stored.groupBy(hs.FROM).count().orderBy(hs.FROM).collect()
+        segments = json.loads(state.segments) + [seg]
+        for i, r in enumerate(per_version):
+            self._record(int(r[hs.FROM]), "WRITE", segments, state.floor, seq + i, int(r["count"]), 0)
+
+    def append(self, batch: DataFrame) -> None:
+        """Append a batch as the next version; new columns read as null in older rows."""
+        state, seq = self._state()
+        version = self.latest() + 1
+        seg = self._write_segment(hs.tag_version(batch, version), seq)
+        added, _ = self._counts(self.spark.read.parquet(seg), version)
+        self._record(version, "WRITE", json.loads(state.segments) + [seg], state.floor, seq, added, 0)
+
+    def _rewrite(self, transform, operation: str | None, floor: int | None = None) -> None:
+        state, seq = self._state()
+        version = self.latest() + (1 if operation else 0)
+        seg = self._write_segment(transform(self.rows(), version), seq)
+        added, removed = self._counts(self.spark.read.parquet(seg), version) if operation else (0, 0)
+        self._record(version, operation or "PURGE", [seg], state.floor if floor is None else floor, seq,
+                     added, removed)
+
+    def delete_where(self, predicate: Column) -> None:
+        """Remove live rows where ``predicate`` holds, as a new version."""
+        self._rewrite(lambda rows, v: hs.delete_where(rows, predicate, v), "DELETE")
+
+    def update_set(self, assignments: Mapping[str, Column], where: Column | None = None) -> None:
+        """Rewrite columns of live rows, as a new version."""
+        self._rewrite(lambda rows, v: hs.update_set(rows, assignments, v, where), "UPDATE")
+
+    def purge(self, keep_from: int) -> None:
+        """Drop rows no version from ``keep_from`` on can see; older versions become unreadable.
+
+        The rows disappear from the table at once; the retired segment
+        folders stay on storage until an operator removes them.
+        """
+        self._rewrite(lambda rows, v: hs.purge(rows, keep_from), None, floor=keep_from)
+
+    # ------------------------------------------------------------ reads
+    def read_as_of(self, version: int) -> DataFrame:
+        """The table at ``version``; an error below the purge floor or past the latest version."""
+        return hs.read_as_of(self.rows(), version, self.floor(), self.latest())
