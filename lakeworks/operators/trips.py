@@ -49,3 +49,12 @@ def prepare_trips(raw: DataFrame) -> DataFrame:
 def with_whole_minutes(trips: DataFrame, name: str = "minutes") -> DataFrame:
     """Add whole minutes from pickup to dropoff (elapsed seconds / 60, rounded down)."""
     return trips.withColumn(name, fc.whole_minutes(PICKUP, DROPOFF))
+
+
+# Columns of raw trip records as delivered, for readers that must not infer a schema.
+TRIP_SCHEMA_DDL = ("vendorID string, tpepPickupDateTime timestamp_ntz, tpepDropoffDateTime timestamp_ntz, "
+                   "passengerCount int, tripDistance double, puLocationId string, doLocationId string, "
+                   "startLon double, startLat double, endLon double, endLat double, rateCodeId int, "
+                   "storeAndFwdFlag string, paymentType string, fareAmount double, extra double, mtaTax double, "
+                   "improvementSurcharge double, tipAmount double, tollsAmount double, totalAmount double, "
+                   "puYear int, puMonth int")

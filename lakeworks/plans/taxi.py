@@ -136,9 +136,12 @@ def _fit_and_score(train_df: DataFrame, test_df: DataFrame, settings: ml.BoostSe
     return model, ml.regression_metrics(scored, ml.LABEL, "prediction")
 
 
-def model_dir(spark: SparkSession, name: str = "trip_duration_model") -> str:
-    """Where the duration model is saved, below the shared folder."""
-    return f"{shared_dir(spark).rstrip('/')}/lakeworks/models/{name}"
+def model_dir(spark: SparkSession, name: str = "trip_duration_model", base_dir: str | None = None) -> str:
+    """Where the duration model is saved, below the shared folder, one per source folder."""
+    import hashlib
+
+    tag = "" if base_dir is None else "-" + hashlib.sha1(base_dir.encode()).hexdigest()[:12]
+    return f"{shared_dir(spark).rstrip('/')}/lakeworks/models/{name}{tag}"
 
 
 def train_duration_model(spark: SparkSession, base_dir: str, settings: ml.BoostSettings = DEFAULT_RUN,
@@ -147,7 +150,7 @@ def train_duration_model(spark: SparkSession, base_dir: str, settings: ml.BoostS
     train_df, test_df = _split(spark, base_dir)
     model, metrics = _fit_and_score(train_df, test_df, settings)
     metrics = metrics.checkpoint(eager=True)
-    path = model_path or model_dir(spark)
+    path = model_path or model_dir(spark, base_dir=base_dir)
     m = metrics.first()
     ml.record_run(spark, model, path, f"{model_dir(spark, 'runs')}", settings, m.asDict(),
                   ml.schema_text(train_df, list(settings.categorical) + list(settings.numeric)),
@@ -160,7 +163,7 @@ def batch_score_trips(spark: SparkSession, base_dir: str, model_path: str | None
     """Score a 1% with-replacement sample of March 2016 prepared trips with the saved model."""
     from pyspark.ml import PipelineModel
 
-    path = model_path or model_dir(spark)
+    path = model_path or model_dir(spark, base_dir=base_dir)
     if not _exists(spark, path):
         train_duration_model(spark, base_dir, model_path=path)
     model = PipelineModel.load(path)
