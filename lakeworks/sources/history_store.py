@@ -77,8 +77,11 @@ class HistoryTable:
 
     def _record(self, version: int, operation: str, segments: list, floor: int, seq: int,
                 added: int, removed: int) -> None:
-        row = [(version, operation, added, removed, json.dumps(segments), floor, seq)]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_log")
+        self._record_many([(version, operation, added, removed, json.dumps(segments), floor, seq)])
+
+    def _record_many(self, rows: list) -> None:
+        """Append log rows in one write, so a change touching many versions commits once."""
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
 
     def _counts(self, seg_df: DataFrame, version: int) -> tuple[int, int]:
         r = seg_df.agg(F.count(F.when(F.col(hs.FROM) == version, 1)).alias("a"),
@@ -99,9 +102,9 @@ class HistoryTable:
         seg = self._write_segment(rows, seq)
         stored = self.spark.read.parquet(seg)
         per_version = stored.groupBy(hs.FROM).count().orderBy(hs.FROM).collect()
-        segments = json.loads(state.segments) + [seg]
-        for i, r in enumerate(per_version):
-            self._record(int(r[hs.FROM]), "WRITE", segments, state.floor, seq + i, int(r["count"]), 0)
+        segments = json.dumps(json.loads(state.segments) + [seg])
+        self._record_many([(int(r[hs.FROM]), "WRITE", int(r["count"]), 0, segments, state.floor, seq + i)
+                           for i, r in enumerate(per_version)])
 
     def append(self, batch: DataFrame) -> None:
         """Append a batch as the next version; new columns read as null in older rows."""
