@@ -1,0 +1,67 @@
+"""Small general operators: counts, renames, unions, sorts, and star joins at row level."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("n"))
+
+
+def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Select the mapped columns under new names; source names may hold spaces or hyphens."""
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Concatenate by column name, keeping duplicates."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def sort_by_measure(df: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:
+    """Groups ordered by ``measure`` descending, ties by the keys."""
+    return df.orderBy(F.col(measure).desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in keys])
+
+
+def sort_by_companion(df: DataFrame, label: str, key: str) -> DataFrame:
+    """Rows ordered by a companion column, such as month labels by their first day."""
+    return df.orderBy(F.col(key).asc_nulls_last(), F.col(label))
+
+
+def star_join(fact: DataFrame, dims: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Facts with the requested attributes of each dimension, keyed by ``dims``' names.
+
+    ``dims`` maps a fact key column to (dimension, attributes). Only the
+    listed dimensions are joined; facts without a dimension row keep null
+    attributes. For aggregates, prefer the pre-aggregating operators in
+    :mod:`lakeworks.operators.star`, which shuffle far less.
+    """
+    out = fact
+    for key, (dim, attrs) in dims.items():
+        out = out.join(dim.select(key, *attrs), key, "left")
+    return out
+
+
+def scan_table(spark: SparkSession, name_or_path: str, view: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read a table by catalog name or path; with ``view`` also expose it to SQL under that name."""
+    df = spark.table(name_or_path) if spark.catalog.tableExists(name_or_path) else \
+        spark.read.format(fmt).load(name_or_path)
+    if view:
+        df.createOrReplaceTempView(view)
+    return df
+
+
+def create_table_as(spark: SparkSession, name: str, query: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Create table ``name`` from a query's rows at ``path``; fails if the table exists."""
+    if spark.catalog.tableExists(name):
+        raise ValueError(f"table {name} already exists")
+    query.write.format(fmt).option("path", path).mode("errorifexists").saveAsTable(name)
+    return spark.table(name)

@@ -430,3 +430,15 @@ def repeat_purchase_uplift(star: Star, geo: str = "CustomerPostalCode", digits:
     return (per_customer.groupBy(geo)
             .agg((F.sum("_pct") / F.sum("_n")).alias("avg_uplift_pct"), F.sum("_n").cast("long").alias("n_rows"))
             .withColumn("avg_uplift_pct", F.round("avg_uplift_pct", digits)))
+
+
+def sales_by_ship_month(fact: DataFrame) -> DataFrame:
+    """Sales and receipt lines per ship-date month; facts without a ship date are left out."""
+    shipped = fact.filter(F.col("ShipDateKey").isNotNull())
+    daily = (shipped.groupBy("ShipDateKey")
+             .agg(_units("SalesAmountUSD").alias("_u"), F.count(F.lit(1)).alias("_n"))
+             .withColumn("ShipDate", cal.date_from_key("ShipDateKey")))
+    month = F.trunc("ShipDate", "month")
+    return (daily.groupBy(cal.midnight(month).alias("FirstDayOfMonth"),
+                          cal.month_year_label(month).alias("MonthYear"))
+            .agg(units_to_double(F.sum("_u")).alias("sales"), F.sum("_n").cast("long").alias("n_lines")))

@@ -460,3 +460,23 @@ FROM later GROUP BY CustomerPostalCode"""
 def repeat_purchase_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per postal code, mean percent by which later purchases exceed the first."""
     return st.repeat_purchase_uplift(load_star(spark, base_dir))
+
+
+# ---------------------------------------------------------------- ship dates
+
+SALES_BY_SHIP_MONTH_SQL = """
+SELECT CAST(date_trunc('month', CAST(strptime(CAST(f.ShipDateKey AS VARCHAR), '%Y%m%d') AS DATE)) AS TIMESTAMP)
+         AS FirstDayOfMonth,
+       strftime(CAST(strptime(CAST(f.ShipDateKey AS VARCHAR), '%Y%m%d') AS DATE), '%b %Y') AS MonthYear,
+       SUM(CAST(ROUND(f.SalesAmountUSD * 100) AS BIGINT)) / 100.0 AS sales, COUNT(*) AS n_lines
+FROM fact_receiptline f WHERE f.ShipDateKey IS NOT NULL GROUP BY 1, 2"""
+
+
+def sales_by_ship_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales and receipt lines per month of the ship date; lines not yet shipped are left out.
+
+    The ship-date key plays the role of a second date relationship: the
+    calendar attributes come from the ship date instead of the order date.
+    """
+    return (st.sales_by_ship_month(read_table(spark, base_dir, "fact_receiptline"))
+            .orderBy("FirstDayOfMonth"))

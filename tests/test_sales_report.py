@@ -39,6 +39,7 @@ CASES = [
     (sr.sales_with_customer_as_of, sr.SALES_WITH_CUSTOMER_AS_OF_SQL),
     (sr.first_purchase, sr.FIRST_PURCHASE_SQL),
     (sr.repeat_purchase_uplift, sr.REPEAT_PURCHASE_UPLIFT_SQL),
+    (sr.sales_by_ship_month, sr.SALES_BY_SHIP_MONTH_SQL),
 ]
 
 
