@@ -66,14 +66,24 @@ def check_unique(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
 
     Nulls compare equal. The key's parts are joined by '|' in ``key_value``.
     """
-    parts = [normalized_text(F.col(c)).alias(f"_k{i}") for i, c in enumerate(key)]
-    grouped = df.select(*parts).groupBy(*[f"_k{i}" for i in range(len(key))]).agg(
-        F.count(F.lit(1)).alias("n"))
-    value = (F.col("_k0") if len(key) == 1
-             else F.concat_ws("|", *[F.col(f"_k{i}") for i in range(len(key))]))
-    return grouped.filter(F.col("n") > 1).select(
-        F.lit(table).alias("table_name"), F.lit("+".join(key)).alias("key_name"),
-        value.alias("key_value"), F.col("n").cast("long").alias("n"))
+    return check_unique_keys(df, table, [key])
+
+
+def check_unique_keys(df: DataFrame, table: str, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """Duplicates under several keys of one table in one scan and one shuffle.
+
+    Each row emits one (key name, normalized parts) entry per key; counting
+    the entries groups every key at once, with map-side partial counts.
+    """
+    entries = F.array(*[
+        F.struct(F.lit("+".join(key)).alias("key_name"),
+                 F.array(*[normalized_text(F.col(c)) for c in key]).alias("parts"))
+        for key in keys])
+    counted = (df.select(F.explode(entries).alias("e")).select("e.*")
+               .groupBy("key_name", "parts").agg(F.count(F.lit(1)).alias("n")))
+    value = F.when(F.size("parts") == 1, F.col("parts")[0]).otherwise(F.concat_ws("|", "parts"))
+    return counted.filter(F.col("n") > 1).select(
+        F.lit(table).alias("table_name"), "key_name", value.alias("key_value"), F.col("n").cast("long").alias("n"))
 
 
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_column: str,

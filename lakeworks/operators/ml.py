@@ -76,11 +76,12 @@ def encoding_stages(cols: Sequence[str]) -> list:
     the encoder treats as its last category and drops, so it encodes as
     all zeros in a list of length k.
     """
-    indexers = [StringIndexer(inputCol=f"{c}Str", outputCol=f"{c}Idx", handleInvalid="keep",
-                              stringOrderType="frequencyDesc") for c in cols]
+    # One indexer over all columns counts every column's values in a single pass.
+    indexer = StringIndexer(inputCols=[f"{c}Str" for c in cols], outputCols=[f"{c}Idx" for c in cols],
+                            handleInvalid="keep", stringOrderType="frequencyDesc")
     encoder = OneHotEncoder(inputCols=[f"{c}Idx" for c in cols], outputCols=[f"{c}Enc" for c in cols],
                             handleInvalid="error", dropLast=True)
-    return indexers + [encoder]
+    return [indexer, encoder]
 
 
 def feature_pipeline(settings: BoostSettings) -> list:
@@ -128,7 +129,7 @@ def helper_columns(model: PipelineModel) -> list[str]:
     added: list[str] = []
     for stage in model.stages:
         if stage.__class__.__name__ == "StringIndexerModel":
-            added.append(stage.getInputCol())
+            added += stage.getInputCols() if stage.isSet("inputCols") else [stage.getInputCol()]
         for p in ("outputCol", "outputCols"):
             if stage.hasParam(p) and stage.isDefined(stage.getParam(p)):
                 v = stage.getOrDefault(stage.getParam(p))

@@ -3,27 +3,40 @@
 Spark's ``sample`` and ``randomSplit`` draw per partition, so the chosen
 rows change when the input is partitioned differently. Here every row draws
 its own uniform number from a hash of a seed, its content and its copy
-number among identical rows. Identical rows are first counted with a
-map-side combined aggregate, so even a row repeated very often reaches the
-shuffle once per task; the copies are then expanded and each draws on its
-own. Draws are therefore the same on every rerun over the same rows.
+number among identical rows, so draws are the same on every rerun over the
+same rows.
+
+Copy numbers need identical rows side by side, but only rows that occur
+more than once need them. A first pass counts 64-bit row fingerprints (a
+narrow, map-side combined aggregate); rows whose fingerprint is unique take
+copy number 1 where they stand, and only the repeated ones are shuffled and
+numbered. The repeated fingerprints are usually few, so Spark's
+size-checked broadcast keeps the rows in place.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _TWO_53 = float(2 ** 53)
 
 
 def _copies(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Distinct rows with one row per copy and the copy number ``_copy``."""
+    """The rows with a copy number ``_copy`` (1, 2, ... among identical rows)."""
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))).drop("_n"), cols
+    keyed = df.withColumn("_fp", F.xxhash64(*[F.col(c) for c in cols]))
+    repeated = (keyed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_m"))
+                .filter(F.col("_m") > 1).select("_fp", F.lit(True).alias("_rep")))
+    marked = keyed.join(repeated, "_fp", "left")
+    singles = marked.filter(F.col("_rep").isNull()).withColumn("_copy", F.lit(1))
+    # Identical rows share a fingerprint and all columns; any order among them numbers the same multiset.
+    w = Window.partitionBy("_fp", *cols).orderBy("_fp")
+    repeats = marked.filter(F.col("_rep").isNotNull()).withColumn("_copy", F.row_number().over(w))
+    out = singles.unionByName(repeats).drop("_fp", "_rep")
+    return out, cols
 
 
 def uniform(seed: int, cols: list[str], stream: str, salt: str | Column = "_copy") -> Column:

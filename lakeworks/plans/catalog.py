@@ -228,10 +228,8 @@ def check_unique_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Values held more than once under the catalog's and orders' keys."""
     out = None
     for table, keys in UNIQUE_KEYS.items():
-        df = read_table(spark, base_dir, table)
-        for key in keys:
-            found = ig.check_unique(df, table, key)
-            out = found if out is None else out.unionByName(found)
+        found = ig.check_unique_keys(read_table(spark, base_dir, table), table, keys)
+        out = found if out is None else out.unionByName(found)
     return out
 
 

@@ -272,13 +272,10 @@ FROM p WHERE fareAmount IS NOT NULL GROUP BY 1, 2, 3, 4"""
 
 def trip_scatter_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grid counts behind the three duration scatter plots."""
-    trips = profiled_trips(spark, base_dir)
-    return (profiling.grid_counts(trips, "distance_by_passengers", "tripDistance", 1.0, "minutes", 5.0,
-                                  F.col("passengerCount"))
-            .unionByName(profiling.grid_counts(trips, "fare_by_payment", "fareAmount", 5.0, "minutes", 5.0,
-                                               F.col("paymentType")))
-            .unionByName(profiling.grid_counts(trips, "fare_by_vendor", "fareAmount", 5.0, "minutes", 5.0,
-                                               F.col("vendorID"))))
+    return profiling.grid_counts_many(profiled_trips(spark, base_dir), [
+        ("distance_by_passengers", "tripDistance", 1.0, "minutes", 5.0, F.col("passengerCount")),
+        ("fare_by_payment", "fareAmount", 5.0, "minutes", 5.0, F.col("paymentType")),
+        ("fare_by_vendor", "fareAmount", 5.0, "minutes", 5.0, F.col("vendorID"))])
 
 
 TRIP_BOX_STATS_SQL = f"""

@@ -60,6 +60,19 @@ def test_samplers_are_repeatable_and_partition_free(spark, sf_dir):
     assert a.exceptAll(prepared).count() == 0
 
 
+def test_identical_rows_draw_on_their_own(spark):
+    df = spark.range(2000).selectExpr("1 AS a", "'x' AS b").unionByName(
+        spark.createDataFrame([(2, "y")], "a int, b string"))
+    kept = sampling.bernoulli_sample(df, 0.5, 1234)
+    n = kept.filter("a = 1").count()
+    assert 850 < n < 1150
+    again = sampling.bernoulli_sample(df.repartition(5), 0.5, 1234).filter("a = 1").count()
+    assert again == n
+    sides = sampling.split(df, (0.75, 0.25), 1234)
+    assert sides.count() == 2001
+    assert 1350 < sides.filter("side = 'train' AND a = 1").count() < 1650
+
+
 def test_split_is_complete_and_disjoint(spark, sf_dir):
     prepared = taxi.prepared_trips(spark, sf_dir)
     sides = taxi.split_train_test(spark, sf_dir)
