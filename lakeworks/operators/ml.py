@@ -107,7 +107,8 @@ def assemble(df: DataFrame, settings: BoostSettings | None = None) -> DataFrame:
     return out.withColumn("features", vector_to_array(F.col("features")))
 
 
-def train(train_df: DataFrame, settings: BoostSettings, seed: int = 1234) -> PipelineModel:
+def train(train_df: DataFrame, settings: BoostSettings, seed: int = 1234,
+          rows_per_partition: int = 1_000_000) -> PipelineModel:
     """Fit indexing, encoding, assembly and boosted regression trees on ``train_df``."""
     from pyspark.ml.feature import SQLTransformer
 
@@ -117,6 +118,12 @@ def train(train_df: DataFrame, settings: BoostSettings, seed: int = 1234) -> Pip
                        maxIter=settings.num_rounds, stepSize=settings.learning_rate, maxDepth=settings.max_depth,
                        maxBins=64, subsamplingRate=1.0, seed=seed, cacheNodeIds=True, checkpointInterval=10)
     pipeline = Pipeline(stages=[text, *feature_pipeline(settings), gbt])
+    # Boosting runs several passes per round; tasks far smaller than a partition's worth of rows
+    # only add scheduling time, so the input is coalesced to about ``rows_per_partition`` rows each.
+    n = train_df.count()
+    target = max(1, math.ceil(n / rows_per_partition))
+    if target < train_df.rdd.getNumPartitions():
+        train_df = train_df.coalesce(target)
     train_df = train_df.persist()
     try:
         return pipeline.fit(train_df)
