@@ -155,7 +155,7 @@ def train_duration_model(spark: SparkSession, base_dir: str, settings: ml.BoostS
     ml.record_run(spark, model, path, f"{model_dir(spark, 'runs')}", settings, m.asDict(),
                   ml.schema_text(train_df, list(settings.categorical) + list(settings.numeric)),
                   '[{"name": "prediction", "type": "double"}]')
-    counts = F.lit(train_df.count()).alias("n_train")
+    counts = F.lit(train_df.count()).cast("long").alias("n_train")
     return metrics.select(counts, F.col("n").alias("n_test"), "mse", "rmse", "r2", "mae")
 
 

@@ -46,6 +46,35 @@ def test_merge_equals_full_build_apart_from_keys(spark, sf_dir):
     assert len(keys) == len(set(keys))
 
 
+def test_merge_twice_changes_nothing(spark, sf_dir):
+    from lakeworks.operators import scd2
+    raw = ds.raw_rows(spark, sf_dir)
+    day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+    after = raw.filter(day >= F.lit(ds.MERGE_SPLIT_DAY).cast("date"))
+    once = ds.merge_customer_scd2_increment(spark, sf_dir).checkpoint(eager=True)
+    twice = scd2.merge(once, ds.customer_observations(after), "CustomerID",
+                       list(ds.CUSTOMER_ATTRIBUTES.values()), "CustomerKey")
+    assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+
+
+def test_merge_closes_changed_versions_and_keeps_keys(spark):
+    from lakeworks.operators import scd2
+    attrs = ["City"]
+    # Made-up customers: A moves on day 3, B stays, C is new in the batch.
+    first = spark.createDataFrame([("A", "2020-01-01", "X"), ("B", "2020-01-01", "Y")], "CustomerID string, d string, City string")
+    obs0 = first.select("CustomerID", F.col("d").cast("date").alias("_day"), "City")
+    dim = scd2.build(obs0, "CustomerID", attrs, "CustomerKey")
+    batch = spark.createDataFrame([("A", "2020-01-02", "X"), ("A", "2020-01-03", "Z"), ("B", "2020-01-03", "Y"),
+                                   ("C", "2020-01-02", "W")], "CustomerID string, d string, City string")
+    obs1 = batch.select("CustomerID", F.col("d").cast("date").alias("_day"), "City")
+    merged = {(r.CustomerID, r.City): r for r in scd2.merge(dim, obs1, "CustomerID", attrs, "CustomerKey").collect()}
+    assert merged[("A", "X")].CustomerKey == 1 and merged[("A", "X")].IsCurrent == 0
+    assert str(merged[("A", "X")].ValidTo) == "2020-01-03 00:00:00"
+    assert merged[("A", "Z")].IsCurrent == 1 and merged[("A", "Z")].CustomerKey == 3
+    assert merged[("B", "Y")].CustomerKey == 2 and merged[("B", "Y")].IsCurrent == 1
+    assert merged[("C", "W")].CustomerKey == 4
+
+
 def test_scd2_intervals_do_not_overlap(spark, sf_dir):
     from pyspark.sql import Window
     dim = ds.build_customer_scd2(spark, sf_dir)
