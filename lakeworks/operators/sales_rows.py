@@ -59,7 +59,8 @@ def daily_columns() -> list:
                c("row_add").alias("ExtraField")])
 
 
-def _with_missing(raw: DataFrame) -> DataFrame:
+def with_raw_columns(raw: DataFrame) -> DataFrame:
+    """Raw rows with every raw column present; a load that lacked a column reads it as null."""
     missing = [n for n in RAW_COLUMNS if n not in raw.columns]
     return raw.select("*", *[F.lit(None).cast("string").alias(n) for n in missing]) if missing else raw
 
@@ -69,12 +70,12 @@ def to_silver(raw: DataFrame, date_format: str | None = None, keep_folder: bool
     cols = silver_columns(date_format)
     if keep_folder:
         cols += [F.col("year").alias("Year"), F.col("month").alias("Month"), F.col("day").alias("Day")]
-    return _with_missing(raw).select(*cols)
+    return with_raw_columns(raw).select(*cols)
 
 
 def to_daily(raw: DataFrame) -> DataFrame:
     """Raw rows in the daily layout; a load without ``row_add`` gives a null ExtraField."""
-    return _with_missing(raw).select(*daily_columns())
+    return with_raw_columns(raw).select(*daily_columns())
 
 
 def segment_totals(daily: DataFrame) -> DataFrame:

@@ -21,10 +21,6 @@ CUSTOMER_ATTRIBUTES = {"customer_name": "CustomerName", "segment": "CustomerSegm
                        "country": "CustomerCountryName", "region": "CustomerRegionName",
                        "state": "CustomerStateName", "city": "CustomerCityName",
                        "postal_code": "CustomerPostalCode"}
-DAILY_COLUMNS = ("RowID, OrderID, OrderDate, ShipMode, CustomerID, CustomerName, CustomerSegmentName, "
-                 "CustomerCountryName, CustomerCityName, CustomerStateName, CustomerPostalCode, CustomerRegion, "
-                 "ProductID, ProductCategory, ProductSubCategory, ProductName, SalesAmountUSD, Quantity, "
-                 "DiscountAmountUSD, ProfitAmount, Year, Month, Day, ExtraField")
 
 
 def raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,7 +144,7 @@ def _versioned(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _typed_history(tagged: DataFrame) -> DataFrame:
-    return sr._with_missing(tagged).select(*sr.daily_columns(), hs.FROM, hs.TO)
+    return sr.with_raw_columns(tagged).select(*sr.daily_columns(), hs.FROM, hs.TO)
 
 
 _HISTORY_SQL = f"""

@@ -7,8 +7,6 @@ zero; the model uses the prepared (plausible) trips.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
