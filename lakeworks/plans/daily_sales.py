@@ -75,7 +75,7 @@ def transform_sales_rows(raw: DataFrame, table: str, path: str) -> DataFrame:
 
 
 SEGMENT_TOTALS_SQL = f"""
-SELECT CustomerSegmentName, SUM(SalesAmountUSD) AS SalesAmount FROM ({DAILY_ROWS_SQL})
+SELECT CustomerSegmentName, CAST(SUM(SalesAmountUSD) AS DECIMAL(17,2)) AS SalesAmount FROM ({DAILY_ROWS_SQL})
 GROUP BY CustomerSegmentName"""
 
 
@@ -85,7 +85,7 @@ def segment_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 SALES_BY_ORDER_YEAR_SQL = f"""
-SELECT CAST(year(OrderDate) AS INTEGER) AS order_year, SUM(SalesAmountUSD) AS total_sales
+SELECT CAST(year(OrderDate) AS INTEGER) AS order_year, CAST(SUM(SalesAmountUSD) AS DECIMAL(18,2)) AS total_sales
 FROM ({SILVER_ROWS_SQL}) GROUP BY 1"""
 
 

@@ -285,8 +285,8 @@ q AS (SELECT run, passengerCount, COUNT(*) AS n, quantile_cont(minutes, 0.25) AS
              quantile_cont(minutes, 0.5) AS median, quantile_cont(minutes, 0.75) AS q3
       FROM base GROUP BY 1, 2)
 SELECT q.run, q.passengerCount, q.n, q.q1, q.median, q.q3,
-       MIN(CASE WHEN minutes >= q1 - 1.5 * (q3 - q1) THEN minutes END) AS whisker_low,
-       MAX(CASE WHEN minutes <= q3 + 1.5 * (q3 - q1) THEN minutes END) AS whisker_high,
+       CAST(MIN(CASE WHEN minutes >= q1 - 1.5 * (q3 - q1) THEN minutes END) AS DOUBLE) AS whisker_low,
+       CAST(MAX(CASE WHEN minutes <= q3 + 1.5 * (q3 - q1) THEN minutes END) AS DOUBLE) AS whisker_high,
        COUNT(CASE WHEN minutes < q1 - 1.5 * (q3 - q1) OR minutes > q3 + 1.5 * (q3 - q1) THEN 1 END) AS n_outliers
 FROM q JOIN base b ON q.run = b.run AND q.passengerCount = b.passengerCount
 GROUP BY q.run, q.passengerCount, q.n, q.q1, q.median, q.q3"""
