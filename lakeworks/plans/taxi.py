@@ -193,11 +193,15 @@ def compare_model_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows
 
 
-def record_model_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit both settings, save each model, append both runs to a runs table; returns the table."""
+def record_model_run(spark: SparkSession, base_dir: str, runs_path: str | None = None) -> DataFrame:
+    """Fit both settings, save each model under its own path, append both runs to the runs table.
+
+    The runs table (by default one per source folder below the shared
+    folder) only grows: earlier runs stay. Returns the whole table.
+    """
     train_df, test_df = _split(spark, base_dir)
     out = run_dir(spark, "record_model_run")
-    runs = f"{out}/runs"
+    runs = runs_path or model_dir(spark, "compared_runs", base_dir=base_dir)
     for name, s in (("default", DEFAULT_RUN), ("tuned", TUNED_RUN)):
         model, metrics = _fit_and_score(train_df, test_df, s)
         m = metrics.first().asDict()
