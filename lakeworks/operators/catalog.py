@@ -26,6 +26,9 @@ def category_tree(categories: DataFrame, max_depth: int = 100) -> DataFrame:
     Walks down from the roots (null parent) with a recursive common table
     expression; nodes whose parent chain never reaches a root (orphans,
     cycles) are never reached. ``max_depth`` bounds the number of levels.
+    Spark also caps the rows a recursion may produce
+    (``spark.sql.cteRecursionRowLimit``, a million by default); raise it for
+    trees larger than that.
     """
     spark = categories.sparkSession
     view = f"lw_categories_{uuid.uuid4().hex}"

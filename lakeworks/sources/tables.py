@@ -26,14 +26,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Checkpoints and every table a job writes go below it, so that lost
-    executors never take written data with them. Where the session names
-    no such folder (a local test session), a fresh one is made and set.
+    executors never take written data with them. Where a local session
+    names no such folder (as in tests), a fresh one is made and set; on a
+    cluster the setting is required, since a machine-local folder would
+    not survive the loss of that machine.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="lakeworks-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
