@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.functions.aggregates import fixed_point_units, units_to_double
 from lakeworks.operators import star as st
 from lakeworks.sources.tables import read_table
 
@@ -462,6 +463,50 @@ def repeat_purchase_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.repeat_purchase_uplift(load_star(spark, base_dir))
 
 
+# ---------------------------------------------------------------- star integrity
+
+DUPLICATE_FACT_LINES_SQL = """
+SELECT ReceiptLineId, COUNT(*) AS n_copies FROM fact_receiptline
+GROUP BY ReceiptLineId HAVING COUNT(*) > 1"""
+
+
+def duplicate_fact_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Receipt lines stored more than once (a load run twice), with their number of copies."""
+    fact = read_table(spark, base_dir, "fact_receiptline")
+    return (fact.groupBy("ReceiptLineId").agg(F.count(F.lit(1)).alias("n_copies"))
+            .filter(F.col("n_copies") > 1))
+
+
+ORPHAN_FACT_KEYS_SQL = """
+SELECT 'CustomerKey' AS key_name, f.CustomerKey AS key_value, COUNT(*) AS n_lines,
+       SUM(CAST(ROUND(f.SalesAmountUSD * 100) AS BIGINT)) / 100.0 AS sales
+FROM fact_receiptline f WHERE f.CustomerKey NOT IN (SELECT CustomerKey FROM dim_customer)
+GROUP BY f.CustomerKey
+UNION ALL
+SELECT 'ProductKey', f.ProductKey, COUNT(*), SUM(CAST(ROUND(f.SalesAmountUSD * 100) AS BIGINT)) / 100.0
+FROM fact_receiptline f WHERE f.ProductKey NOT IN (SELECT ProductKey FROM dim_product)
+GROUP BY f.ProductKey"""
+
+
+def orphan_fact_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact keys without a dimension row, with their lines and sales, per key column.
+
+    Reports show these facts under a null member; this lists what lands there.
+    The fact is reduced per key before the anti join against each dimension.
+    """
+    star = load_star(spark, base_dir)
+    out = None
+    for key, dim in (("CustomerKey", star.customer), ("ProductKey", star.product)):
+        per_key = (star.fact.groupBy(key)
+                   .agg(F.count(F.lit(1)).alias("n_lines"),
+                        F.sum(fixed_point_units("SalesAmountUSD")).alias("_u")))
+        missing = per_key.join(dim.select(key), key, "left_anti").select(
+            F.lit(key).alias("key_name"), F.col(key).alias("key_value"), "n_lines",
+            units_to_double("_u").alias("sales"))
+        out = missing if out is None else out.unionByName(missing)
+    return out
+
+
 # ---------------------------------------------------------------- ship dates
 
 SALES_BY_SHIP_MONTH_SQL = """

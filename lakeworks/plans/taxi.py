@@ -211,6 +211,31 @@ def record_model_run(spark: SparkSession, base_dir: str, runs_path: str | None =
     return spark.read.parquet(runs)
 
 
+# ---------------------------------------------------------------- zones
+
+ZONE_HOUR_SUMMARY_SQL = f"""
+SELECT puLocationId, pickupHour, COUNT(*) AS n_trips,
+       ROUND(AVG(tripDuration), 9) AS avg_duration,
+       SUM(CAST(ROUND(fareAmount * 100) AS BIGINT)) / 100.0 AS total_fare,
+       SUM(CAST(ROUND(tipAmount * 100) AS BIGINT)) / 100.0 AS total_tip
+FROM ({PREPARED_SQL}) GROUP BY puLocationId, pickupHour"""
+
+
+def zone_hour_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prepared trips per pickup zone and hour: count, mean duration, fares and tips.
+
+    One zone holds a large share of all trips; the aggregation combines
+    rows map-side, so that zone reaches the shuffle as one row per task and
+    hour rather than as its trips.
+    """
+    from lakeworks.functions.aggregates import fixed_point_sum
+
+    trips = prepared_trips(spark, base_dir)
+    return trips.groupBy("puLocationId", "pickupHour").agg(
+        F.count(F.lit(1)).alias("n_trips"), F.round(F.avg("tripDuration"), 9).alias("avg_duration"),
+        fixed_point_sum("fareAmount").alias("total_fare"), fixed_point_sum("tipAmount").alias("total_tip"))
+
+
 # ---------------------------------------------------------------- profiles
 
 def taxi_summary_stats(spark: SparkSession, base_dir: str) -> DataFrame:

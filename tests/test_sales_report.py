@@ -40,6 +40,8 @@ CASES = [
     (sr.first_purchase, sr.FIRST_PURCHASE_SQL),
     (sr.repeat_purchase_uplift, sr.REPEAT_PURCHASE_UPLIFT_SQL),
     (sr.sales_by_ship_month, sr.SALES_BY_SHIP_MONTH_SQL),
+    (sr.duplicate_fact_lines, sr.DUPLICATE_FACT_LINES_SQL),
+    (sr.orphan_fact_keys, sr.ORPHAN_FACT_KEYS_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     (taxi.hour_weekday_duration_pivot, taxi.HOUR_WEEKDAY_DURATION_PIVOT_SQL),
     (taxi.trip_correlation_matrix, taxi.TRIP_CORRELATION_MATRIX_SQL),
     (taxi.trip_outlier_thresholds, taxi.TRIP_OUTLIER_THRESHOLDS_SQL),
+    (taxi.zone_hour_summary, taxi.ZONE_HOUR_SUMMARY_SQL),
 ]
 
 
