@@ -4,8 +4,9 @@ Layout under the table's folder:
 
 * ``segments/<n>/`` Parquet folders of history rows (user columns plus
   ``_from_version`` and ``_to_version``). Appends add a segment; deletes,
-  updates and purges write one new segment holding every row and retire
-  the old ones. A reader never shares a folder with a writer.
+  updates and purges find the segments holding rows they change, write
+  those segments' rows anew as one segment and retire them; untouched
+  segments stay. A reader never shares a folder with a writer.
 * ``_log/`` one Parquet row per change: version, operation, rows added,
   rows removed, the segments that make up the table after it, and the
   lowest readable version (raised by purges).
@@ -114,21 +115,54 @@ class HistoryTable:
         added, _ = self._counts(self.spark.read.parquet(seg), version)
         self._record(version, "WRITE", json.loads(state.segments) + [seg], state.floor, seq, added, 0)
 
-    def _rewrite(self, transform, operation: str | None, floor: int | None = None) -> None:
+    def _touched(self, segments: list, touches: Column) -> list:
+        """The segments holding at least one row for which ``touches`` is true.
+
+        One job over all segments, each tagged with its position; only the
+        distinct positions (at most one per segment) reach the driver.
+        """
+        columns = self.rows().columns
+        tagged = None
+        for i, seg in enumerate(segments):
+            part = self.spark.read.parquet(seg).withColumn("_seg", F.lit(i))
+            tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
+        hits = tagged.select(*columns, "_seg").filter(F.coalesce(touches, F.lit(False)))
+        return sorted({r[0] for r in hits.select("_seg").distinct().collect()})
+
+    def _rewrite(self, transform, touches: Column, operation: str | None, floor: int | None = None) -> None:
+        """Rewrite only the segments a change touches; the others stay as they are.
+
+        ``transform`` maps rows and the new version to the changed rows and
+        leaves rows it does not touch unchanged, so untouched segments can
+        be kept without reading them again.
+        """
         state, seq = self._state()
+        segments = json.loads(state.segments)
         version = self.latest() + (1 if operation else 0)
-        seg = self._write_segment(transform(self.rows(), version), seq)
+        hit = set(self._touched(segments, touches))
+        kept = [s for i, s in enumerate(segments) if i not in hit]
+        new_floor = state.floor if floor is None else floor
+        if not hit:
+            self._record(version, operation or "PURGE", kept, new_floor, seq, 0, 0)
+            return
+        schema = self.rows().schema
+        changed = self.spark.read.option("mergeSchema", True).parquet(*[segments[i] for i in sorted(hit)])
+        changed = changed.select(*[F.col(f.name) if f.name in changed.columns
+                                   else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        seg = self._write_segment(transform(changed, version), seq)
         added, removed = self._counts(self.spark.read.parquet(seg), version) if operation else (0, 0)
-        self._record(version, operation or "PURGE", [seg], state.floor if floor is None else floor, seq,
-                     added, removed)
+        self._record(version, operation or "PURGE", kept + [seg], new_floor, seq, added, removed)
 
     def delete_where(self, predicate: Column) -> None:
         """Remove live rows where ``predicate`` holds, as a new version."""
-        self._rewrite(lambda rows, v: hs.delete_where(rows, predicate, v), "DELETE")
+        live = F.col(hs.TO).isNull()
+        self._rewrite(lambda rows, v: hs.delete_where(rows, predicate, v), live & predicate, "DELETE")
 
     def update_set(self, assignments: Mapping[str, Column], where: Column | None = None) -> None:
         """Rewrite columns of live rows, as a new version."""
-        self._rewrite(lambda rows, v: hs.update_set(rows, assignments, v, where), "UPDATE")
+        live = F.col(hs.TO).isNull()
+        touches = live if where is None else live & where
+        self._rewrite(lambda rows, v: hs.update_set(rows, assignments, v, where), touches, "UPDATE")
 
     def purge(self, keep_from: int) -> None:
         """Drop rows no version from ``keep_from`` on can see; older versions become unreadable.
@@ -136,7 +170,8 @@ class HistoryTable:
         The rows disappear from the table at once; the retired segment
         folders stay on storage until an operator removes them.
         """
-        self._rewrite(lambda rows, v: hs.purge(rows, keep_from), None, floor=keep_from)
+        gone = F.col(hs.TO).isNotNull() & (F.col(hs.TO) <= keep_from)
+        self._rewrite(lambda rows, v: hs.purge(rows, keep_from), gone, None, floor=keep_from)
 
     # ------------------------------------------------------------ reads
     def read_as_of(self, version: int) -> DataFrame:

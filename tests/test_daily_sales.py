@@ -109,3 +109,21 @@ def test_history_table_lifecycle_log(spark, tmp_path):
     assert got == [(2, "B", None), (3, "C", "x")]
     ops = [r.operation for r in t.history().collect()]
     assert ops == ["CREATE", "WRITE", "DELETE", "PURGE", "UPDATE"]
+
+
+def test_history_changes_rewrite_only_touched_segments(spark, tmp_path):
+    import json
+    from lakeworks.sources.history_store import HistoryTable
+    t = HistoryTable(spark, str(tmp_path / "t"))
+    t.create(spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string"))
+    t.append(spark.createDataFrame([(3, "c")], "id int, name string"))
+    t.append(spark.createDataFrame([(4, "d")], "id int, name string"))
+    before = json.loads(t._state()[0].segments)
+    t.delete_where(F.col("id") == 3)
+    after = json.loads(t._state()[0].segments)
+    assert before[0] in after and before[2] in after and before[1] not in after
+    assert sorted(r.id for r in t.read_as_of(3).collect()) == [1, 2, 4]
+    assert sorted(r.id for r in t.read_as_of(1).collect()) == [1, 2, 3]
+    assert sorted(r.id for r in t.read_as_of(2).collect()) == [1, 2, 3, 4]
+    t.delete_where(F.col("id") == 99)
+    assert sorted(r.id for r in t.read_as_of(4).collect()) == [1, 2, 4]
