@@ -51,6 +51,14 @@ def test_summary_stats_within_rank_tolerance(spark, sf_dir):
             assert vals[lo - 1] <= got[(c, name)] <= vals[hi - 1]
 
 
+def test_nearest_rank_quantile_uses_exact_rank(spark):
+    from lakeworks.operators.profiling import nearest_rank_quantile
+    df = spark.range(10000).selectExpr("'m' AS g", "CAST(id + 1 AS DOUBLE) AS x").unionByName(
+        spark.createDataFrame([("n", 5.0), ("n", 5.0), ("n", 1.0)], "g string, x double"))
+    got = {r.g: r.q for r in nearest_rank_quantile(df, "g", "x", 0.9997, "q").collect()}
+    assert got == {"m": 9997.0, "n": 5.0}
+
+
 def test_samplers_are_repeatable_and_partition_free(spark, sf_dir):
     prepared = taxi.prepared_trips(spark, sf_dir)
     a = sampling.bernoulli_sample(prepared, 0.5, 1234)
