@@ -3,7 +3,8 @@
 The catalog's tables declare keys, lengths and range rules. The jobs below
 read the tables from a folder of Parquet files and check those declarations
 over whole tables, derive the catalog's views, and prepare order loads.
-Reference SQL for DuckDB stands beside each job whose result is fixed.
+The same question in SQL for DuckDB stands beside each job whose result is
+fixed; the tests compare the two.
 """
 
 from __future__ import annotations

@@ -31,7 +31,7 @@ def daily_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return sr.to_daily(raw_rows(spark, base_dir))
 
 
-# SQL twins of the two typed layouts, used by the reference SQL below.
+# SQL twins of the two typed layouts, used by the SQL of the jobs below.
 _INT = "CASE WHEN regexp_full_match({c}, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST({c} AS INTEGER) END"
 _DEC = "TRY_CAST(replace({c}, ',', '.') AS DECIMAL({p},2))"
 _ISO = ("CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "

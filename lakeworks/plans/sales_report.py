@@ -23,7 +23,7 @@ def load_star(spark: SparkSession, base_dir: str) -> st.Star:
                    product=read_table(spark, base_dir, "dim_product"))
 
 
-# SQL building blocks shared by the reference SQL below.
+# SQL building blocks shared by the SQL twins below.
 _CENTS = "SUM(CAST(ROUND({c} * 100) AS BIGINT)) / 100.0"
 _SALES = _CENTS.format(c="f.SalesAmountUSD")
 _ODATE = "CAST(strptime(CAST(f.OrderDateKey AS VARCHAR), '%Y%m%d') AS DATE)"

@@ -42,7 +42,7 @@ def prepared_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.prepare_trips(raw_trips(spark, base_dir))
 
 
-# SQL of the raw and prepared rows, used by the reference SQL below.
+# SQL of the raw and prepared rows, used by the SQL twins below.
 _RAW_SQL = "SELECT * FROM taxi_trips WHERE puYear = 2016 AND puMonth IN (1, 2, 3, 4)"
 _MIN_SQL = "CAST(floor((floor(epoch(tpepDropoffDateTime)) - floor(epoch(tpepPickupDateTime))) / 60) AS BIGINT)"
 _PROFILED_SQL = f"SELECT *, {_MIN_SQL} AS minutes FROM ({_RAW_SQL}) WHERE {_MIN_SQL} > 0"
