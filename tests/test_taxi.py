@@ -113,6 +113,17 @@ def test_one_hot_matches_index_table(spark, sf_dir):
         assert len(vec) == k and (sum(vec) == 1.0 if got[f"{f}Idx"] < k else sum(vec) == 0.0)
 
 
+def test_metrics_agree_with_spark_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    df = spark.createDataFrame([(1.0, 1.5), (2.0, 1.0), (3.0, 3.5), (4.0, 4.0), (10.0, 8.0)], "y double, p double")
+    m = ml.regression_metrics(df, "y", "p", digits=None).first()
+    for name, value in (("mse", m.mse), ("rmse", m.rmse), ("r2", m.r2), ("mae", m.mae)):
+        expected = RegressionEvaluator(labelCol="y", predictionCol="p", metricName=name).evaluate(df)
+        assert math.isclose(value, expected, rel_tol=1e-12), name
+    flat = spark.createDataFrame([(2.0, 1.0), (2.0, 3.0)], "y double, p double")
+    assert ml.regression_metrics(flat, "y", "p").first().r2 is None
+
+
 def test_small_model_beats_the_mean(spark, sf_dir, tmp_path):
     settings = ml.BoostSettings(num_rounds=10, num_leaves=31)
     train_df, test_df = taxi._split(spark, sf_dir)
