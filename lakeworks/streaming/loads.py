@@ -7,6 +7,11 @@ restarted query continues where it stopped, neither losing nor repeating
 a load. Each call runs until the folders present have been processed
 (``availableNow``), which suits scheduled runs; a long-running query can
 use ``processingTime`` triggers with the same plan.
+
+``files_per_batch`` caps the files of one micro-batch. Left unset, all new
+files form as few batches as Spark chooses; where each load folder holds
+one file, 1 gives one folder per micro-batch. The final rows do not depend
+on it.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from lakeworks.operators import sales_rows as sr
 from lakeworks.sources.files import all_string_schema
@@ -30,34 +36,41 @@ def _run(stream: DataFrame, target: str, checkpoint: str, partition_by: Sequence
     writer.start().awaitTermination()
 
 
-def daily_sales_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def _limited(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
+def daily_sales_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Daily CSV folders (``year=/month=/day=``) as a stream of silver-typed rows.
 
     The schema is given explicitly and all text, so folder values such as
     ``09`` keep their zeros and nothing is inferred.
     """
     schema = all_string_schema(sr.RAW_COLUMNS + sr.FOLDER_COLUMNS)
-    raw = (spark.readStream.schema(schema).option("header", True).option("sep", ";")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("maxFilesPerTrigger", files_per_batch).csv(landing))
-    return sr.to_silver(raw, keep_folder=True)
+    reader = (spark.readStream.schema(schema).option("header", True).option("sep", ";")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    return sr.to_silver(_limited(reader, files_per_batch).csv(landing), keep_folder=True)
 
 
-def load_daily_sales(spark: SparkSession, landing: str, target: str, checkpoint: str) -> DataFrame:
+def load_daily_sales(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                     files_per_batch: int | None = None) -> DataFrame:
     """Append every daily folder not yet loaded to the silver table at ``target``; returns the table."""
-    _run(daily_sales_stream(spark, landing), target, checkpoint)
+    _run(daily_sales_stream(spark, landing, files_per_batch), target, checkpoint)
     return spark.read.parquet(target)
 
 
 def trip_stream(spark: SparkSession, landing: str, schema: T.StructType, year: int, months: Sequence[int],
-                files_per_batch: int = 1) -> DataFrame:
-    """Monthly trip folders (``puYear=/puMonth=``) as a stream, keeping one year and some months."""
-    trips = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+                files_per_batch: int | None = None) -> DataFrame:
+    """Monthly trip folders (``puYear=/puMonth=``) as a stream, keeping one year and some months.
+
+    The filter uses only the folder columns.
+    """
+    trips = _limited(spark.readStream.schema(schema), files_per_batch).parquet(landing)
     return trips.filter((F.col("puYear") == year) & F.col("puMonth").isin(list(months)))
 
 
 def load_trips(spark: SparkSession, landing: str, target: str, checkpoint: str, schema: T.StructType,
-               year: int, months: Sequence[int]) -> DataFrame:
+               year: int, months: Sequence[int], files_per_batch: int | None = None) -> DataFrame:
     """Append every monthly trip folder not yet loaded to the raw trips table; returns the table."""
-    _run(trip_stream(spark, landing, schema, year, months), target, checkpoint)
+    _run(trip_stream(spark, landing, schema, year, months, files_per_batch), target, checkpoint)
     return spark.read.parquet(target)
