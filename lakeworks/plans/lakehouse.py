@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators import sales_rows as sr
 from lakeworks.sources import files, sinks
-from lakeworks.sources.tables import read_table, run_dir, table_path
+from lakeworks.sources.tables import ensure_database, read_table, run_dir, table_path
 
 TAXI_YEAR = 2016
 TAXI_MONTHS = (1, 2, 3, 4)
@@ -62,7 +62,7 @@ def load_manifest(spark: SparkSession, base_dir: str, manifest_path: str, target
     row count after the load.
     """
     names = [r[0].strip() for r in spark.read.csv(manifest_path, header=False).collect() if r[0]]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    ensure_database(spark, database)
     saved = []
     for name in names:
         qualified = f"`{database}`.`{name}`"
@@ -81,7 +81,7 @@ def copy_append(spark: SparkSession, pairs: Sequence[tuple[str, str]], database:
     Sources are read recursively, without folder-derived columns. A rerun
     appends again, so the tables double.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    ensure_database(spark, database)
     done = []
     for source, name in pairs:
         qualified = f"`{database}`.`{name}`"

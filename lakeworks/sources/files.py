@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.sources.tables import ensure_database
+
 
 def all_string_schema(columns: Sequence[str]) -> T.StructType:
     """A schema of nullable string columns, so that nothing is inferred."""
@@ -54,7 +56,7 @@ def register_external(spark: SparkSession, name: str, location: str, fmt: str =
     """
     qualified = name
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        ensure_database(spark, database)
         qualified = f"`{database}`.`{name}`"
     else:
         qualified = f"`{name}`"

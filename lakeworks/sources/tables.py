@@ -43,6 +43,13 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
+def ensure_database(spark: SparkSession, name: str) -> str:
+    """Create database ``name`` if missing, with its folder below the shared folder; returns the name."""
+    location = f"{shared_dir(spark).rstrip('/')}/lakeworks/databases/{name}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+    return name
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared folder.
 
