@@ -113,6 +113,23 @@ def test_one_hot_matches_index_table(spark, sf_dir):
         assert len(vec) == k and (sum(vec) == 1.0 if got[f"{f}Idx"] < k else sum(vec) == 0.0)
 
 
+def test_assembled_features_are_the_one_hot_lists_then_numbers(spark, odd_dir):
+    prepared = taxi.prepared_trips(spark, odd_dir)
+    widths = {r.feature: r.idx for r in taxi.index_trip_categories(spark, odd_dir).collect() if r.value is None}
+    assembled = ml.assemble(prepared).select("features", *ml.CATEGORICAL, "passengerCount", "tripDistance")
+    encoded = ml.encode(prepared, ml.CATEGORICAL)
+    lookup = {}
+    for r in encoded.select(*ml.CATEGORICAL, *[f"{c}Enc" for c in ml.CATEGORICAL]).collect():
+        lookup[tuple(r[c] for c in ml.CATEGORICAL)] = [v for c in ml.CATEGORICAL for v in r[f"{c}Enc"]]
+    total = sum(widths[c] for c in ml.CATEGORICAL) + 2
+    rows = assembled.collect()
+    assert rows
+    for r in rows:
+        assert len(r.features) == total
+        assert r.features[-2:] == [float(r.passengerCount), r.tripDistance]
+        assert r.features[:-2] == lookup[tuple(r[c] for c in ml.CATEGORICAL)]
+
+
 def test_metrics_agree_with_spark_evaluator(spark):
     from pyspark.ml.evaluation import RegressionEvaluator
     df = spark.createDataFrame([(1.0, 1.5), (2.0, 1.0), (3.0, 3.5), (4.0, 4.0), (10.0, 8.0)], "y double, p double")
