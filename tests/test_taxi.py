@@ -77,6 +77,8 @@ def test_identical_rows_draw_on_their_own(spark):
     assert 850 < n < 1150
     again = sampling.bernoulli_sample(df.repartition(5), 0.5, 1234).filter("a = 1").count()
     assert again == n
+    copies = sampling.sample_with_replacement(df, 1.0, 1234).filter("a = 1").count()
+    assert 1800 < copies < 2200
     sides = sampling.split(df, (0.75, 0.25), 1234)
     assert sides.count() == 2001
     assert 1350 < sides.filter("side = 'train' AND a = 1").count() < 1650
