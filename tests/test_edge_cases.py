@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from lakeworks.functions import columns as fc
 from lakeworks.operators import profiling
 from lakeworks.operators import star as st

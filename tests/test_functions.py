@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from lakeworks.functions import columns as fc
 from lakeworks.functions import sql_functions
 from lakeworks.operators.catalog import customer_information
