@@ -211,10 +211,18 @@ def monthly_sales_trend(fact: DataFrame) -> DataFrame:
 
 
 def orders_by_month(fact: DataFrame) -> DataFrame:
-    """Distinct order numbers per month label."""
-    pairs = fact.select("OrderDateKey", "OrderNumber").distinct()
-    labelled = pairs.withColumn("MonthYear", cal.month_year_label(cal.date_from_key("OrderDateKey")))
-    return labelled.groupBy("MonthYear").agg(F.count_distinct("OrderNumber").cast("long").alias("n_orders"))
+    """Distinct order numbers per month label.
+
+    Lines are reduced to distinct (yyyyMM, order) pairs in one shuffle and
+    counted per month in a second, small one; the label is computed once
+    per month instead of once per line.
+    """
+    month = F.floor(F.col("OrderDateKey") / 100).cast("long")
+    pairs = fact.select(month.alias("_ym"), "OrderNumber").distinct()
+    per_month = pairs.groupBy("_ym").agg(F.count("OrderNumber").alias("_n"))
+    first_day = cal.date_from_key(F.col("_ym") * 100 + 1)
+    return (per_month.groupBy(cal.month_year_label(first_day).alias("MonthYear"))
+            .agg(F.sum("_n").cast("long").alias("n_orders")))
 
 
 def quarterly_sales_trend(fact: DataFrame) -> DataFrame:
