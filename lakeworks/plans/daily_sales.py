@@ -253,10 +253,18 @@ SELECT * EXCLUDE (_from_version, _to_version) FROM ({PSEUDONYMIZE_NAMES_SQL}) WH
 
 
 def sales_table_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the daily table's whole lifecycle on a stored history table; returns the final version."""
+    """Run the daily table's whole lifecycle on a stored history table; returns the final version.
+
+    Create from the first load day, append the other days (ExtraField
+    appears with the loads that carry it), delete the busiest customer,
+    purge the versions before the delete, hash the names. The table's
+    columns and its change log are saved next to it for inspection.
+    """
+    from lakeworks.functions.columns import pseudonymize
     from lakeworks.sources.history_store import HistoryTable
 
-    table = HistoryTable(spark, f"{run_dir(spark, 'sales_table_lifecycle')}/daily_sales")
+    out = run_dir(spark, "sales_table_lifecycle")
+    table = HistoryTable(spark, f"{out}/daily_sales")
     tagged = hs.append_loads(raw_rows(spark, base_dir), LOAD_KEYS)
     rows = _typed_history(tagged)
     table.create(rows.filter(F.col(hs.FROM) == 0).drop(hs.FROM, hs.TO))
@@ -264,8 +272,9 @@ def sales_table_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     customer = sr.busiest_customer(raw_rows(spark, base_dir), "customer_id")
     table.delete_where(F.col("CustomerID") == F.lit(customer))
     table.purge(table.latest())
-    from lakeworks.functions.columns import pseudonymize
     table.update_set({"CustomerName": pseudonymize("CustomerName")})
+    sinks.write_overwrite(table.describe(), f"{out}/daily_sales_columns")
+    sinks.write_overwrite(table.history(), f"{out}/daily_sales_changes")
     return table.read_as_of(table.latest())
 
 
