@@ -114,9 +114,11 @@ def train(train_df: DataFrame, settings: BoostSettings, seed: int = 1234,
 
     text = SQLTransformer(statement="SELECT *, " + ", ".join(
         f"CAST({c} AS STRING) AS {c}Str" for c in settings.categorical) + " FROM __THIS__")
+    # Node-id caching pays off for deep trees only; at depths 5 to 7 it measured slower. The running
+    # predictions are still checkpointed every 10 rounds, which keeps lineage short if executors are lost.
     gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol=PREDICTION, lossType="squared",
                        maxIter=settings.num_rounds, stepSize=settings.learning_rate, maxDepth=settings.max_depth,
-                       maxBins=64, subsamplingRate=1.0, seed=seed, cacheNodeIds=True, checkpointInterval=10)
+                       maxBins=64, subsamplingRate=1.0, seed=seed, cacheNodeIds=False, checkpointInterval=10)
     pipeline = Pipeline(stages=[text, *feature_pipeline(settings), gbt])
     # Boosting runs several passes per round; tasks far smaller than a partition's worth of rows
     # only add scheduling time, so the input is coalesced to about ``rows_per_partition`` rows each.
