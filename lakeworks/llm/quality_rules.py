@@ -121,6 +121,32 @@ class GramRatios:
         return float((own * np.log(found / expected)).sum() / n)
 
 
+def judge(body: bytes, trusted: bool, ratios: GramRatios, min_score: float) -> tuple:
+    """The figures of one text, in the order of ``FIGURES``."""
+    words = body.split()
+    hashes = word_hashes(words)
+    n, repeats = len(words), repeated_words(hashes)
+    spaces, symbols = (len(body) - len(body.translate(None, chars)) for chars in (WHITE_SPACE, SYMBOLS))
+    failed = n < 50 or 100 * repeats > 50 * n
+    score = ratios.score(hashes, trusted)
+    return (n, len(body.decode("utf-8", "replace")) - spaces, symbols, repeated_lines(body), repeats, failed,
+            not failed and score >= min_score, score)
+
+
+FIGURES = pa.schema([(name, pa.int64()) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                                     "n_repeat_words")]
+                    + [("base_failed", pa.bool_()), ("kept", pa.bool_()), ("score", pa.float64())])
+
+
+def _marked(docs: DataFrame, trusted_ids: DataFrame, max_trusted: int) -> DataFrame:
+    """The documents as rows ``doc``, with ``body`` (their text as bytes) and ``trusted``."""
+    ids = (trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
+           .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted))
+    return (docs.select(F.struct("*").alias("doc"), text_bytes().alias("body"))
+            .join(F.broadcast(ids), F.col("doc.doc_id") == F.col("trusted_id"), "left")
+            .select("doc", "body", F.col("trusted_id").isNotNull().alias("trusted")))
+
+
 def judge_texts(docs: DataFrame, trusted_ids: DataFrame, min_score: float = -0.15, bits: int = 16,
                 max_trusted: int = 20_000) -> DataFrame:
     """Shape figures, log-likelihood-ratio score and verdict of every document.
@@ -135,40 +161,37 @@ def judge_texts(docs: DataFrame, trusted_ids: DataFrame, min_score: float = -0.1
 
     A null text has no words. Repeated rows are judged each by itself.
     """
-    ids = (trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
-           .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted))
-    texts = (docs.select("doc_id", text_bytes().alias("body"))
-             .join(F.broadcast(ids), F.col("doc_id") == F.col("trusted_id"), "left")
-             .select("doc_id", "body", F.col("trusted_id").isNotNull().alias("trusted")))
+    texts = _marked(docs.select("doc_id", "text"), trusted_ids, max_trusted)
     ratios = GramRatios(gram_counts(texts.select("body", "trusted"), bits), bits)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            figures = []
-            for value, trusted in zip(batch.column("body"), batch.column("trusted").to_pylist()):
-                body = value.as_py()
-                words = body.split()
-                hashes = word_hashes(words)
-                chars = len(body.decode("utf-8", "replace"))
-                n, repeats = len(words), repeated_words(hashes)
-                score = ratios.score(hashes, trusted)
-                failed = n < 50 or 100 * repeats > 50 * n
-                figures.append((n, chars - (len(body) - len(body.translate(None, WHITE_SPACE))),
-                                len(body) - len(body.translate(None, SYMBOLS)), repeated_lines(body), repeats,
-                                failed, not failed and score >= min_score, score))
-            columns = list(zip(*figures)) or [()] * 8
-            types = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64()]
+            rows = [judge(body.as_py(), trusted.as_py(), ratios, min_score)
+                    for body, trusted in zip(batch.column("body"), batch.column("trusted"))]
+            columns = zip(*rows) if rows else [()] * len(FIGURES)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types))],
-                ["doc_id", *FIGURES])
+                [batch.column("doc_id"), *(pa.array(c, f.type) for c, f in zip(columns, FIGURES))],
+                ["doc_id", *FIGURES.names])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return (texts.select("doc.doc_id", "body", "trusted")
+            .mapInArrow(figures, f"doc_id {id_type}, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+                                 "n_repeat_words long, base_failed boolean, kept boolean, score double"))
 
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(judge, f"doc_id {id_type}, n_words long, word_chars long, n_symbols long, "
-                                   "n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, "
-                                   "score double")
 
+def kept_documents(docs: DataFrame, trusted_ids: DataFrame, min_score: float = -0.15, bits: int = 16,
+                   max_trusted: int = 20_000) -> DataFrame:
+    """The documents that ``judge_texts`` keeps, with all their columns."""
+    texts = _marked(docs, trusted_ids, max_trusted)
+    ratios = GramRatios(gram_counts(texts.select("body", "trusted"), bits), bits)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = FIGURES.get_field_index("kept")
+        for batch in batches:
+            yield batch.filter(pa.array([judge(body.as_py(), trusted.as_py(), ratios, min_score)[kept] for body, trusted
+                                         in zip(batch.column("body"), batch.column("trusted"))], pa.bool_()))
 
-FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"]
+    return texts.mapInArrow(good, texts.schema).select("doc.*")
 
 
 def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
