@@ -24,9 +24,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without lines found earlier in the corpus; those with no text left go."""
     cut = line_dedup.drop_repeated_lines(docs).where("n_dropped = 0 or trim(text) <> ''")
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cut.select(*(F.when(F.col("n_dropped") > 0, changed[c]).otherwise(F.col("doc")[c]).alias(c)
-                        if c in changed else F.col("doc")[c].alias(c) for c in docs.columns))
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("doc.n_chars")).cast("long")
+    return cut.select(*((new[c] if c in new else F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -106,7 +106,9 @@ def repeated_lines(docs: DataFrame, chars_per_edit: int = 20) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, chars_per_edit: int = 20) -> DataFrame:
-    """The documents without lines that repeat an earlier line: ``doc`` (the row), ``text``, ``n_lines``, ``n_dropped``.
+    """The documents without lines that repeat an earlier line.
+
+    Returns ``doc`` (the other columns), ``text``, ``n_lines`` and ``n_dropped``.
 
     ``docs`` has ``doc_id`` and ``text``, and any other columns. Lines are
     compared without white space at their ends; blank lines always stay. A
@@ -117,16 +119,15 @@ def drop_repeated_lines(docs: DataFrame, chars_per_edit: int = 20) -> DataFrame:
     """
     gone = repeated_lines(docs, chars_per_edit).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
                                                        "gone")
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_hash"),
-                       F.split("text", "\n").alias("lines"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("doc"),
+                       F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
     joined = rows.join(gone, (F.col("text_hash") == F.col("_hash")) & F.col("doc.doc_id").eqNullSafe(F.col("_id")),
                        "left")
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    return joined.select(
-        "doc", F.when(F.col("gone").isNull(), F.col("doc.text"))
-        .otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")).alias("text"),
-        F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"))
+    rest = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.transform(left, lambda i: F.get("lines", i)))
+    return joined.select("doc", F.array_join(rest, "\n").alias("text"),
+                         F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
+                         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
