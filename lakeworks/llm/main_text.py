@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from lakeworks.sources.tables import read_table
 
+ATTRIBUTES = r"""(?:[^<>"']|"[^"]*+"|'[^']*+'|["'])*+"""
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)
-    | <(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+)>
-    | <[!?/][^>]*+(?:>|\Z)""", re.S | re.I | re.X)
+    rf"""<!--.*?(?:-->|\Z)
+    | <(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)\b{ATTRIBUTES}>.*?(?:</(?P=raw)\s*+>|\Z)
+    | <(?P<end>/?)(?P<name>[a-z][^\s/<>]*+)(?P<attributes>{ATTRIBUTES})>
+    | <[!?/][^<>]*+>""", re.S | re.I | re.X)
 NAMING = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -57,20 +58,20 @@ def _is_no_text(name: str, attributes: str, within: bool) -> bool:
                for word in NAME_WORD.findall("".join(found)))
 
 
-def parts(html: str, skip: bool = True) -> Iterator[tuple[str, str, int, bool]]:
-    """A page's tags and texts in order: kind, text, number of its block, and whether it lies in the named article.
+def parts(html: str) -> Iterator[tuple[str, str, int, int]]:
+    """A page's tags and texts in order: kind, text, and the numbers of its block and its named article (0: none).
 
-    The kind is a tag's name, or tells plain words from linked ones. ``skip``
-    leaves out elements that name themselves as no article text. Pages without
-    ``article`` elements may name their text by ``main``.
+    The kind is a tag's name, or tells plain words from linked ones. Elements that
+    name themselves as no article text are left out. Pages without ``article``
+    elements may name their text by ``main``.
     """
     named = "article" if re.search(r"<article\b", html, re.I) else "main"
-    block = depth = links = at = 0
+    block = depth = links = at = articles = 0
     skipped, open_skipped = "", 0
     for found in [*MARKUP.finditer(html), None]:
         text = html[at:found.start() if found else len(html)]
         if text and not skipped:
-            yield LINKED if links else WORD, unescape(text), block, depth > 0
+            yield LINKED if links else WORD, unescape(text), block, articles * (depth > 0)
         if not found:
             break
         at, name, ends = found.end(), (found["name"] or "").lower(), bool(found["end"])
@@ -86,45 +87,42 @@ def parts(html: str, skip: bool = True) -> Iterator[tuple[str, str, int, bool]]:
             block += 1
             if not implied:
                 continue
-        if skip and not ends and _is_no_text(name, found["attributes"], depth > 0):
+        if not ends and _is_no_text(name, found["attributes"], depth > 0):
             skipped, open_skipped = name, 1
             continue
         if name in BLOCKS:
             block += 1
         elif name == "br" and not ends:
-            yield LINKED if links else WORD, " ", block, depth > 0
+            yield LINKED if links else WORD, " ", block, articles * (depth > 0)
         if name == "a":
             links = 0 if ends else 1
         if name == named:
+            articles += not ends and not depth
             depth = max(0, depth + (-1 if ends else 1))
         if not ends or name == named:
-            yield name, "", block, depth > 0
+            yield name, "", block, articles * (depth > 0)
 
 
 def main_text(html: str, weights: dict[str, float]) -> str:
     """Text of the best-scoring stretch of a page, one line per block; empty if there is none.
 
-    A stretch never crosses the edge of a named article. Blocks that it touches
-    are taken whole.
+    A stretch never crosses the edge of a named article, and stands for all of
+    the article that it lies in. Elsewhere, blocks that it touches are taken whole.
     """
-    best, best_range, total, start, within = 0.0, (0, 0), 0.0, 0, False
+    best, best_range, total, start, article = 0.0, (0, 0), 0.0, 0, 0
     page = list(parts(html))
-    for i, (kind, text, _, inside) in enumerate(page):
-        if inside != within or total <= 0:
-            total, start, within = 0.0, i, inside
-        if text:
-            total += weights[kind] * len(text.split())
-        else:
-            total += weights.get(kind, weights[OTHER])
+    for i, (kind, text, _, there) in enumerate(page):
+        if there != article or total <= 0:
+            total, start, article = 0.0, i, there
+        total += weights[kind] * len(text.split()) if text else weights.get(kind, weights[OTHER])
         if total > best:
-            best, best_range = total, (start, i + 1)
+            best, best_range = total, (start, i)
     if not best:
         return ""
-    first, last = page[best_range[0]][2], page[best_range[1] - 1][2]
-    inside = page[best_range[1] - 1][3]
+    (_, _, first, article), last = page[best_range[0]], page[best_range[1]][2]
     lines: dict[int, list[str]] = {}
     for _, text, block, there in page:
-        if text and first <= block <= last and there == inside:
+        if text and there == article and (article or first <= block <= last):
             lines.setdefault(block, []).append(text)
     joined = (" ".join("".join(texts).split()) for texts in lines.values())
     return "\n".join(line for line in joined if line)
@@ -133,19 +131,20 @@ def main_text(html: str, weights: dict[str, float]) -> str:
 def learn_weights(pages: DataFrame, max_pages: int = 2_000) -> dict[str, float]:
     """Weights of words and tags from pages whose markup names their article.
 
-    Fitted on at most ``max_pages`` such pages, picked by a hash of their text.
-    A weight is the log ratio of a kind's share of all parts inside articles to
-    its share outside. Words stay above zero and tags below.
+    Fitted on at most ``max_pages`` such pages, picked by a hash of their id. A
+    weight is the log ratio of a kind's share of all parts inside articles to its
+    share outside. Words stay above zero and tags below.
     """
-    labelled = (pages.select("html").where(F.lower("html").rlike("<(article|main)[ >]"))
-                .select("html", F.xxhash64("html").alias("order")).orderBy("order", "html").limit(max_pages))
+    picked = (pages.where(F.lower("html").rlike("<(article|main)[ >]") & F.col("page_id").isNotNull())
+              .select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages))
+    labelled = pages.join(F.broadcast(picked), "page_id", "left_semi").select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
             for html in batch.column("html").to_pylist():
-                for kind, text, _, inside in parts(html, skip=False):
-                    counts[kind, inside] += len(text.split()) if kind in (WORD, LINKED) else 1
+                for kind, text, _, article in parts(html):
+                    counts[kind, article > 0] += len(text.split()) if kind in (WORD, LINKED) else 1
         kinds, inside = zip(*counts) if counts else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(inside, pa.bool_()),
                                           pa.array(counts.values(), pa.int64())], ["kind", "inside", "n"])
