@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 #: A space beside other white space or at either end of the text.
 UNEVEN_SPACE = re.compile(r"\A | \Z|\s | \s")
 CHARS_AT_ONCE = 1 << 21
+WORDS_AT_ONCE = 200
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,7 +31,7 @@ class TextEncoder:
     special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -42,9 +43,17 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        new = list(words - known.keys())
-        known.update(zip(new, self._ids([before + word for word in new])))
+    def _ids_after_space(self, words: list[str]) -> list[bytes]:
+        """Ids of every word with a space before it, from texts that join many words."""
+        found = []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at:at + WORDS_AT_ONCE]
+            encoded = self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False)
+            ends = np.fromiter((end for _, end in encoded.offsets), np.int64, len(encoded))
+            cuts = [0, *np.searchsorted(ends, np.cumsum([len(word) + 1 for word in some]), side="right").tolist()]
+            ids = np.array(encoded.ids, "<u4").tobytes()
+            found += [ids[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])]
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""
@@ -53,8 +62,10 @@ class TextEncoder:
         whole = [i for i, text in enumerate(texts) if UNEVEN_SPACE.search(text)]
         as_whole = dict(zip(whole, self._ids([texts[i] for i in whole])))
         split = [[] if i in as_whole else text.split(" ") for i, text in enumerate(texts)]
-        self._learn(self.first, {words[0] for words in split if words}, "")
-        self._learn(self.later, set().union(*(words[1:] for words in split)), " ")
+        new = list({words[0] for words in split if words} - self.first.keys())
+        self.first.update(zip(new, self._ids(new)))
+        new = list(set().union(*(words[1:] for words in split)) - self.later.keys())
+        self.later.update(zip(new, self._ids_after_space(new)))
         return [as_whole[i] if i in as_whole else
                 self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
                 for i, words in enumerate(split)]
