@@ -6,30 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def fixed_point_sum(col: Column | str, scale: int = 2) -> Column:
-    """Sum of a double column kept at ``scale`` decimal places, as a double.
-
-    Money is stored as doubles with cents. Summing the values as whole
-    units of 10^-scale in a 64-bit integer makes the total exact, so it is
-    the same whatever the partitioning or the order in which partial sums
-    meet, and it stays on Spark's fast integer path. Null inputs are
-    ignored; the result is null when every input is null.
+def exact_units(col: Column | str) -> Column:
+    """A double as a decimal with ten places, so that sums are exact in any order.
+
+    Amounts are stored as doubles. As decimals they add up to the same total
+    whatever the partitioning or the order in which partial sums meet.
+    Pre-aggregate with ``F.sum`` and finish with :func:`units_to_double`.
     """
     c = F.col(col) if isinstance(col, str) else col
-    factor = 10 ** scale
-    return (F.sum(F.round(c * factor).cast("long")) / F.lit(float(factor))).cast("double")
-
+    return c.cast("decimal(28,10)")
 
-def fixed_point_units(col: Column | str, scale: int = 2) -> Column:
-    """The per-row integer units that :func:`fixed_point_sum` adds up.
 
-    Use it to pre-aggregate with ``F.sum`` and finish with :func:`units_to_double`.
-    """
+def units_to_double(col: Column | str) -> Column:
+    """Turn a sum of exact units back into a double value."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(c * (10 ** scale)).cast("long")
+    return c.cast("double")
 
 
-def units_to_double(col: Column | str, scale: int = 2) -> Column:
-    """Turn a sum of fixed-point units back into a double value."""
-    c = F.col(col) if isinstance(col, str) else col
-    return (c / F.lit(float(10 ** scale))).cast("double")
+def exact_sum(col: Column | str) -> Column:
+    """Exact sum of a double column, as a double; null inputs are ignored, and only nulls give null."""
+    return units_to_double(F.sum(exact_units(col)))

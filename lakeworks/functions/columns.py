@@ -111,8 +111,3 @@ def weekday_monday_zero(ts: Column | str) -> Column:
 def full_weekday_name(ts: Column | str) -> Column:
     """Full English weekday name, such as 'Monday'."""
     return F.date_format(_c(ts), "EEEE")
-
-
-def cut_text(col: Column | str, length: int) -> Column:
-    """The first ``length`` characters of a string; null stays null."""
-    return F.substring(_c(col), 1, length)

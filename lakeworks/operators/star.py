@@ -8,8 +8,8 @@ then runs between tables of dimension size. Calendar attributes are derived
 from the yyyyMMdd order key after the fact is reduced to one row per day,
 so no date dimension join is needed.
 
-Amounts are summed as fixed-point cents (see
-:func:`lakeworks.functions.aggregates.fixed_point_sum`), which makes totals
+Amounts are summed as exact decimals (see
+:func:`lakeworks.functions.aggregates.exact_units`), which makes totals
 exact and independent of partitioning.
 """
 
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.functions.aggregates import fixed_point_units, units_to_double
+from lakeworks.functions.aggregates import exact_units, units_to_double
 from lakeworks.functions import calendar as cal
 
 CUSTOMER_ATTRIBUTES = ["CustomerID", "CustomerName", "CustomerSegmentName", "CustomerCountryName",
@@ -39,8 +39,8 @@ class Star:
     product: DataFrame | None = None
 
 
-def _units(col: str, scale: int = 2) -> Column:
-    return F.sum(fixed_point_units(col, scale))
+def _units(col: str) -> Column:
+    return F.sum(exact_units(col))
 
 
 def _by_key_then_dim(fact: DataFrame, key: str, dim: DataFrame, attrs: Sequence[str],
@@ -257,7 +257,7 @@ def default_measures(fact: DataFrame) -> DataFrame:
             .agg(units_to_double(_units("SalesAmountUSD")).alias("SalesAmountUSD"),
                  units_to_double(_units("DiscountAmountUSD")).alias("DiscountAmountUSD"),
                  units_to_double(_units("ProfitAmountUSD")).alias("ProfitAmountUSD"),
-                 units_to_double(_units("DiscountPercentage", 4), 4).alias("DiscountPercentage"),
+                 units_to_double(_units("DiscountPercentage")).alias("DiscountPercentage"),
                  units_to_double(_units("Quantity")).alias("Quantity"),
                  F.count("ReceiptLineId").cast("long").alias("n_receipt_lines"),
                  F.count("ShipDateKey").cast("long").alias("n_ship_dates")))
@@ -408,16 +408,14 @@ def first_purchases(star: Star) -> DataFrame:
                     F.col("_f.CustomerKey").alias("FirstCustomerKey")))
 
 
-def repeat_purchase_uplift(star: Star, geo: str = "CustomerPostalCode", digits: int = 9) -> DataFrame:
+def repeat_purchase_uplift(star: Star, geo: str = "CustomerPostalCode") -> DataFrame:
     """Per ``geo`` of the first purchase: mean percent by which later purchases exceed the first.
 
     A later purchase is a fact of the same customer dated strictly after the
     first and with an amount. Customers whose first amount is null or zero
     are skipped. Facts are reduced to one row per (customer key, day) with
-    summed cents and counts; per customer the later rows contribute
-    ``sum((a - a0) / a0 * 100) = 100 * (S - n * a0) / a0``. Mean percentages
-    are rounded to ``digits`` places, as their last bits depend on the order
-    in which partial sums meet.
+    summed amounts and counts; per customer the later rows contribute
+    ``sum((a - a0) / a0 * 100) = 100 * (S - n * a0) / a0``.
     """
     firsts = (first_purchases(star)
               .filter(F.col("SalesAmountUSD").isNotNull() & (F.col("SalesAmountUSD") != 0))
@@ -436,8 +434,7 @@ def repeat_purchase_uplift(star: Star, geo: str = "CustomerPostalCode", digits:
     per_customer = later.withColumn(
         "_pct", F.lit(100.0) * (units_to_double("_u") - F.col("_n") * F.col("_a0")) / F.col("_a0"))
     return (per_customer.groupBy(geo)
-            .agg((F.sum("_pct") / F.sum("_n")).alias("avg_uplift_pct"), F.sum("_n").cast("long").alias("n_rows"))
-            .withColumn("avg_uplift_pct", F.round("avg_uplift_pct", digits)))
+            .agg((F.sum("_pct") / F.sum("_n")).alias("avg_uplift_pct"), F.sum("_n").cast("long").alias("n_rows")))
 
 
 def sales_by_ship_month(fact: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.aggregates import fixed_point_units, units_to_double
+from lakeworks.functions.aggregates import exact_units, units_to_double
 from lakeworks.operators import star as st
 from lakeworks.sources.tables import read_table
 
@@ -454,7 +454,7 @@ later AS (
   JOIN dim_customer p ON p.CustomerKey = first.CustomerKey
   JOIN fc l ON l.CustomerID = first.CustomerID AND l.OrderDateKey > first.OrderDateKey
   WHERE l.SalesAmountUSD IS NOT NULL)
-SELECT CustomerPostalCode, ROUND(AVG(pct), 9) AS avg_uplift_pct, COUNT(*) AS n_rows
+SELECT CustomerPostalCode, AVG(pct) AS avg_uplift_pct, COUNT(*) AS n_rows
 FROM later GROUP BY CustomerPostalCode"""
 
 
@@ -499,7 +499,7 @@ def orphan_fact_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     for key, dim in (("CustomerKey", star.customer), ("ProductKey", star.product)):
         per_key = (star.fact.groupBy(key)
                    .agg(F.count(F.lit(1)).alias("n_lines"),
-                        F.sum(fixed_point_units("SalesAmountUSD")).alias("_u")))
+                        F.sum(exact_units("SalesAmountUSD")).alias("_u")))
         missing = per_key.join(dim.select(key), key, "left_anti").select(
             F.lit(key).alias("key_name"), F.col(key).alias("key_value"), "n_lines",
             units_to_double("_u").alias("sales"))

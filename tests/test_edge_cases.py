@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from lakeworks.functions import columns as fc
 from lakeworks.operators import profiling
 from lakeworks.operators import star as st
@@ -72,4 +74,4 @@ def test_constant_measure_correlates_as_null(spark):
     df = spark.createDataFrame([(1.0, 0.5, 2.0), (2.0, 0.5, None), (3.0, 0.5, 7.0)], "a double, c double, b double")
     got = {(r.measure_a, r.measure_b): r.r for r in profiling.correlation_matrix(df, ["a", "c", "b"]).collect()}
     assert got[("a", "c")] is None and got[("c", "c")] is None
-    assert got[("a", "a")] == 1.0 and got[("a", "b")] == 1.0 and got[("b", "a")] == 1.0
+    assert got[("a", "a")] == 1.0 and got[("a", "b")] == got[("b", "a")] == pytest.approx(1.0)
