@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CATEGORICAL = ["storeAndFwdFlag", "timeBins", "vendorID", "weekDayName", "pickupHour", "rateCodeId",
@@ -107,8 +107,7 @@ def assemble(df: DataFrame, settings: BoostSettings | None = None) -> DataFrame:
     return out.withColumn("features", vector_to_array(F.col("features")))
 
 
-def train(train_df: DataFrame, settings: BoostSettings, seed: int = 1234,
-          rows_per_partition: int = 1_000_000) -> PipelineModel:
+def train(train_df: DataFrame, settings: BoostSettings, seed: int = 1234) -> PipelineModel:
     """Fit indexing, encoding, assembly and boosted regression trees on ``train_df``."""
     from pyspark.ml.feature import SQLTransformer
 
@@ -120,12 +119,6 @@ def train(train_df: DataFrame, settings: BoostSettings, seed: int = 1234,
                        maxIter=settings.num_rounds, stepSize=settings.learning_rate, maxDepth=settings.max_depth,
                        maxBins=64, subsamplingRate=1.0, seed=seed, cacheNodeIds=False, checkpointInterval=10)
     pipeline = Pipeline(stages=[text, *feature_pipeline(settings), gbt])
-    # Boosting runs several passes per round; tasks far smaller than a partition's worth of rows
-    # only add scheduling time, so the input is coalesced to about ``rows_per_partition`` rows each.
-    n = train_df.count()
-    target = max(1, math.ceil(n / rows_per_partition))
-    if target < train_df.rdd.getNumPartitions():
-        train_df = train_df.coalesce(target)
     train_df = train_df.persist()
     try:
         return pipeline.fit(train_df)
@@ -153,7 +146,7 @@ def score(model: PipelineModel, df: DataFrame, out_col: str) -> DataFrame:
         PREDICTION, out_col)
 
 
-def regression_metrics(df: DataFrame, label: str, prediction: str, digits: int | None = 9) -> DataFrame:
+def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """One row: n, mse, rmse, r2 and mae. r2 is null when the label does not vary.
 
     One pass: the total sum of squares is n times the population variance.
@@ -161,19 +154,24 @@ def regression_metrics(df: DataFrame, label: str, prediction: str, digits: int |
     err = F.col(prediction) - F.col(label)
     agg = df.agg(F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"),
                  F.sum(err * err).alias("_sse"), (F.var_pop(label) * F.count(F.lit(1))).alias("_sst"))
-    r = lambda c: c if digits is None else F.round(c, digits)
-    return agg.select(F.col("n").cast("long"), r(F.col("mse")).alias("mse"), r(F.sqrt("mse")).alias("rmse"),
-                      r(F.lit(1.0) - F.try_divide(F.col("_sse"), F.nullif(F.col("_sst"), F.lit(0.0)))).alias("r2"),
-                      r(F.col("mae")).alias("mae"))
+    return agg.select(F.col("n").cast("long"), "mse", F.sqrt("mse").alias("rmse"),
+                      (F.lit(1.0) - F.try_divide(F.col("_sse"), F.nullif(F.col("_sst"), F.lit(0.0)))).alias("r2"),
+                      "mae")
 
 
-def record_run(spark: SparkSession, model: PipelineModel, model_path: str, runs_path: str,
-               settings: BoostSettings, metrics: dict, input_schema: str, output_schema: str) -> str:
-    """Save the fitted pipeline and append its settings, metrics and schemas to the runs table."""
-    run_id = uuid.uuid4().hex
+def record_run(model: PipelineModel, model_path: str, runs_path: str, settings: BoostSettings, metrics: dict,
+               rows: DataFrame) -> str:
+    """Save the fitted pipeline and append its settings, metrics and schemas to the runs table.
+
+    The schemas name the columns that the pipeline reads of ``rows`` and those that it adds.
+    """
+    spark, run_id = rows.sparkSession, uuid.uuid4().hex
     model.write().overwrite().save(model_path)
+    scored = model.transform(rows.limit(0))
     row = [(run_id, model_path, float(settings.learning_rate), int(settings.num_leaves), int(settings.num_rounds),
-            metrics["mse"], metrics["rmse"], metrics["r2"], metrics["mae"], input_schema, output_schema)]
+            metrics["mse"], metrics["rmse"], metrics["r2"], metrics["mae"],
+            schema_text(rows, [*settings.categorical, *settings.numeric]),
+            schema_text(scored, [c for c in scored.columns if c not in rows.columns]))]
     schema = ("run_id string, model_path string, learning_rate double, num_leaves int, num_rounds int, "
               "mse double, rmse double, r2 double, mae double, input_schema string, output_schema string")
     spark.createDataFrame(row, schema).write.mode("append").parquet(runs_path)

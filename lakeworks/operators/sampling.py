@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TWO_53 = float(2 ** 53)
@@ -32,10 +32,10 @@ def _copies(df: DataFrame) -> tuple[DataFrame, list[str]]:
                 .filter(F.col("_m") > 1).select("_fp", F.lit(True).alias("_rep")))
     marked = keyed.join(repeated, "_fp", "left")
     singles = marked.filter(F.col("_rep").isNull()).withColumn("_copy", F.lit(1))
-    # Identical rows share a fingerprint and all columns; any order among them numbers the same multiset.
-    w = Window.partitionBy("_fp", *cols).orderBy("_fp")
-    repeats = marked.filter(F.col("_rep").isNotNull()).withColumn("_copy", F.row_number().over(w))
-    out = singles.unionByName(repeats).drop("_fp", "_rep")
+    # Repeated rows are counted before they move, and the counts written out as rows again.
+    repeats = (marked.filter(F.col("_rep").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).cast("int").alias("_m"))
+               .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_m"))).alias("_copy")))
+    out = singles.select(*cols, "_copy").unionByName(repeats)
     return out, cols
 
 
@@ -64,6 +64,15 @@ def split(df: DataFrame, weights: tuple[float, float], seed: int, labels=("train
     return rows.select(*cols, F.when(uniform(seed, cols, "split") < cut, labels[0]).otherwise(labels[1]).alias(side))
 
 
+def sample_and_split(df: DataFrame, fraction: float, weights: tuple[float, float], seed: int,
+                     labels=("train", "test"), side: str = "side") -> DataFrame:
+    """A Bernoulli sample of the rows, each with a ``side`` label; copies are numbered once for both draws."""
+    rows, cols = _copies(df)
+    cut = weights[0] / (weights[0] + weights[1])
+    return (rows.filter(uniform(seed, cols, "bernoulli") < fraction)
+            .select(*cols, F.when(uniform(seed, cols, "split") < cut, labels[0]).otherwise(labels[1]).alias(side)))
+
+
 def poisson_copies(u: Column, mean: float, max_k: int | None = None) -> Column:
     """Inverse Poisson CDF at ``u``: the number of copies, drawn with the given mean."""
     if max_k is None:
