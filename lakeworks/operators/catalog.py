@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.sources.tables import shared_dir
+
 
 def product_descriptions(product: DataFrame, model: DataFrame, bridge: DataFrame,
                          description: DataFrame) -> DataFrame:
@@ -20,30 +21,38 @@ def product_descriptions(product: DataFrame, model: DataFrame, bridge: DataFrame
             .select("ProductID", "Name", "ProductModel", "Culture", "Description"))
 
 
-def category_tree(categories: DataFrame, max_depth: int = 100) -> DataFrame:
-    """Every category reachable from a root, except the roots, with its parent's name.
+def category_tree(categories: DataFrame) -> DataFrame:
+    """Every category reachable from a root, except the roots, with its parent's name, to any depth.
 
-    Walks down from the roots (null parent) with a recursive common table
-    expression; nodes whose parent chain never reaches a root (orphans,
-    cycles) are never reached. ``max_depth`` bounds the number of levels.
-    Spark also caps the rows a recursion may produce
-    (``spark.sql.cteRecursionRowLimit``, a million by default); raise it for
-    trees larger than that.
+    Each category points at an ancestor, its parent at first. A round replaces
+    that ancestor by the ancestor's own, which doubles the distance, until the
+    chain ends at a root (null parent). Chains that end at a missing category
+    drop out, and those that never end are cycles: they outlast the rounds that
+    the longest possible chain needs.
+    """
+    shared_dir(categories.sparkSession)  # for the checkpoints
+    nodes = categories.select("ProductCategoryID", "ParentProductCategoryID", "Name")
+    chains = nodes.select(F.col("ProductCategoryID").alias("id"), F.col("ParentProductCategoryID").alias("up")).checkpoint()
+    for _ in range(chains.count().bit_length() + 1):
+        if chains.where("up is not null").isEmpty():
+            break
+        higher = chains.select(F.col("id").alias("_id"), F.col("up").alias("_up"))
+        chains = (chains.where("up is null").union(
+            chains.join(higher, F.col("up") == F.col("_id")).select("id", F.col("_up").alias("up")))).checkpoint()
+    rooted = chains.where("up is null").select(F.col("id").alias("ProductCategoryID"))
+    parents = nodes.select(F.col("ProductCategoryID").alias("ParentProductCategoryID"),
+                           F.col("Name").alias("ParentProductCategoryName"))
+    return (nodes.join(rooted, "ProductCategoryID", "left_semi").join(parents, "ParentProductCategoryID")
+            .select("ProductCategoryID", F.col("Name").alias("ProductCategoryName"), "ParentProductCategoryName"))
+
+
+def description_key_breaks(descriptions: DataFrame) -> DataFrame:
+    """Culture and product pairs held by more than one row of ``product_descriptions``, with their number.
+
+    Cultures compare without case and trailing spaces.
     """
-    spark = categories.sparkSession
-    view = f"lw_categories_{uuid.uuid4().hex}"
-    categories.select("ProductCategoryID", "ParentProductCategoryID", "Name").createOrReplaceTempView(view)
-    return spark.sql(f"""
-        WITH RECURSIVE reached (ProductCategoryID, ProductCategoryName, ParentProductCategoryName, depth)
-        MAX RECURSION LEVEL {int(max_depth)} AS (
-            SELECT ProductCategoryID, Name, CAST(NULL AS STRING), 0
-            FROM {view} WHERE ParentProductCategoryID IS NULL
-            UNION ALL
-            SELECT c.ProductCategoryID, c.Name, r.ProductCategoryName, r.depth + 1
-            FROM {view} c JOIN reached r ON c.ParentProductCategoryID = r.ProductCategoryID
-        )
-        SELECT ProductCategoryID, ProductCategoryName, ParentProductCategoryName
-        FROM reached WHERE depth > 0""")
+    return (descriptions.groupBy(F.lower(F.rtrim("Culture")).alias("Culture"), "ProductID")
+            .agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
 
 
 def described_models(model: DataFrame, bridge: DataFrame) -> DataFrame:

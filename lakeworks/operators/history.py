@@ -22,29 +22,6 @@ class VersionError(ValueError):
     """A version that cannot be read: purged, or not written yet."""
 
 
-def tag_version(batch: DataFrame, version: int | Column) -> DataFrame:
-    """Rows of a batch as history rows added by ``version``."""
-    v = version if isinstance(version, Column) else F.lit(version)
-    return batch.withColumn(FROM, v.cast("int")).withColumn(TO, F.lit(None).cast("int"))
-
-
-def append_version(hist: DataFrame | None, batch: DataFrame, version: int) -> DataFrame:
-    """Add a batch as ``version``; columns new to the table read as null in older rows."""
-    tagged = tag_version(batch, version)
-    if hist is None:
-        return tagged
-    return _align(hist.unionByName(tagged, allowMissingColumns=True), hist.columns, tagged.columns)
-
-
-def _align(df: DataFrame, *orders: Sequence[str]) -> DataFrame:
-    seen: list[str] = []
-    for order in orders:
-        for c in order:
-            if c not in seen and c not in (FROM, TO):
-                seen.append(c)
-    return df.select(*seen, FROM, TO)
-
-
 def append_loads(batch: DataFrame, load_keys: Sequence[str], first_version: int = 0) -> DataFrame:
     """Tag each distinct load (``load_keys``, in ascending order) as its own version.
 
@@ -54,7 +31,8 @@ def append_loads(batch: DataFrame, load_keys: Sequence[str], first_version: int
     loads = batch.select(*load_keys).distinct()
     numbered = loads.withColumn(
         FROM, (F.row_number().over(Window.orderBy(*load_keys)) - 1 + first_version).cast("int"))
-    return (batch.join(numbered, list(load_keys), "left")
+    # One row per load, however many rows the loads have.
+    return (batch.join(F.broadcast(numbered), list(load_keys), "left")
             .withColumn(TO, F.lit(None).cast("int"))
             .select(*batch.columns, FROM, TO))
 

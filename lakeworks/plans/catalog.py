@@ -350,11 +350,34 @@ LOAD_TIME = "2024-01-01 00:00:00"
 
 
 def log_rejects(spark: SparkSession, base_dir: str, load_time: str = LOAD_TIME,
-                user: str = "loader") -> DataFrame:
-    """One error-log row per order header and broken rule, appended to the error log table."""
+                user: str = "loader", log_path: str | None = None) -> DataFrame:
+    """One error-log row per order header and broken rule, appended to the error log table.
+
+    ``log_path`` names the log, which keeps its earlier rows; without it, a new log is started.
+    """
     headers = read_table(spark, base_dir, "order_header")
     failures = ig.check_rules(headers, "order_header", "SalesOrderID", order_header_rules())
     rows = ig.error_log_rows(failures, load_time, user)
-    out = run_dir(spark, "log_rejects")
-    sinks.write_append(rows, f"{out}/error_log")
-    return spark.read.parquet(f"{out}/error_log")
+    log = log_path or f"{run_dir(spark, 'log_rejects')}/error_log"
+    sinks.write_append(rows, log)
+    return spark.read.parquet(log)
+
+
+CHECK_PRODUCT_DESCRIPTION_KEY_SQL = f"""
+SELECT lower(rtrim(Culture)) AS Culture, ProductID, COUNT(*) AS n
+FROM ({PRODUCT_DESCRIPTIONS_SQL}) GROUP BY ALL HAVING COUNT(*) > 1"""
+
+
+def check_product_description_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Culture and product pairs that more than one product description row holds."""
+    return cat.description_key_breaks(product_descriptions(spark, base_dir))
+
+
+CUSTOMER_INFORMATION_SQL = """
+SELECT CustomerID, FirstName, LastName FROM customers
+WHERE CustomerID IN (SELECT CustomerID FROM order_header)"""
+
+
+def customer_information(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Id, first and last name of every customer who placed an order."""
+    return cat.customer_information(read_table(spark, base_dir, "customers"), read_table(spark, base_dir, "order_header"))

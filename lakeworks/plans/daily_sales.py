@@ -6,6 +6,8 @@ into text columns, with the load folder in ``year``, ``month`` and ``day``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,15 @@ from lakeworks.operators import sales_rows as sr
 from lakeworks.operators import scd2
 from lakeworks.operators.dimensions import date_dimension_from_facts
 from lakeworks.sources import sinks
-from lakeworks.sources.tables import read_table, run_dir
+from lakeworks.sources.tables import ensure_database, read_table, run_dir
 
 LOAD_KEYS = ["year", "month", "day"]
 CUSTOMER_ATTRIBUTES = {"customer_name": "CustomerName", "segment": "CustomerSegmentName",
                        "country": "CustomerCountryName", "region": "CustomerRegionName",
                        "state": "CustomerStateName", "city": "CustomerCityName",
                        "postal_code": "CustomerPostalCode"}
+PRODUCT_ATTRIBUTES = {"product_name": "ProductName", "category": "ProductCategoryName",
+                      "sub_category": "ProductSubCategoryName"}
 
 
 def raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,12 +72,6 @@ def normalize_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_rows(spark, base_dir)
 
 
-def transform_sales_rows(raw: DataFrame, table: str, path: str) -> DataFrame:
-    """Raw rows typed into the silver layout and saved as ``table`` (replacing it); returns the table."""
-    sinks.save_table(sr.to_silver(raw), table, path=path)
-    return raw.sparkSession.table(table)
-
-
 SEGMENT_TOTALS_SQL = f"""
 SELECT CustomerSegmentName, CAST(SUM(SalesAmountUSD) AS DECIMAL(17,2)) AS SalesAmount FROM ({DAILY_ROWS_SQL})
 GROUP BY CustomerSegmentName"""
@@ -253,48 +251,117 @@ SELECT * EXCLUDE (_from_version, _to_version) FROM ({PSEUDONYMIZE_NAMES_SQL}) WH
 
 
 def sales_table_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the daily table's whole lifecycle on a stored history table; returns the final version.
+    """Run the daily table's whole lifecycle on saved tables; returns the final version.
 
-    Create from the first load day, append the other days (ExtraField
-    appears with the loads that carry it), delete the busiest customer,
-    purge the versions before the delete, hash the names. The table's
-    columns and its change log are saved next to it for inspection.
+    Creates the table from the first load day and appends the others, then
+    deletes the busiest customer, purges the versions before that, and hashes
+    the names. Each change replaces the contents of the table ``daily_sales`` in
+    a database of its own, where ``daily_sales_columns`` and
+    ``daily_sales_changes`` describe the table and its history.
     """
-    from lakeworks.functions.columns import pseudonymize
-    from lakeworks.sources.history_store import HistoryTable
-
-    out = run_dir(spark, "sales_table_lifecycle")
-    table = HistoryTable(spark, f"{out}/daily_sales")
-    tagged = hs.append_loads(raw_rows(spark, base_dir), LOAD_KEYS)
-    rows = _typed_history(tagged)
-    table.create(rows.filter(F.col(hs.FROM) == 0).drop(hs.FROM, hs.TO))
-    table.append_versions(rows.filter(F.col(hs.FROM) > 0))
+    database = ensure_database(spark, f"lifecycle_{uuid.uuid4().hex[:12]}")
+    loads = grow_table(spark, raw_rows(spark, base_dir), f"`{database}`.`daily_sales_loads`")
+    grown = spark.table(f"`{database}`.`daily_sales_loads`").withColumn(hs.TO, F.lit(None).cast("int"))
+    columns = [c for c in grown.columns if c not in (hs.FROM, hs.TO)]
+    deleted, renamed = len(loads), len(loads) + 1
+
     customer = sr.busiest_customer(raw_rows(spark, base_dir), "customer_id")
-    table.delete_where(F.col("CustomerID") == F.lit(customer))
-    table.purge(table.latest())
-    table.update_set({"CustomerName": pseudonymize("CustomerName")})
-    sinks.write_overwrite(table.describe(), f"{out}/daily_sales_columns")
-    sinks.write_overwrite(table.history(), f"{out}/daily_sales_changes")
-    return table.read_as_of(table.latest())
+    table = sinks.publish(hs.delete_where(grown.select(*columns, hs.FROM, hs.TO), F.col("CustomerID") == customer,
+                                          deleted), "daily_sales", database)
+    sinks.publish(hs.change_history(_hash_names(table, renamed), latest=renamed), "daily_sales_changes", database)
+    table = sinks.publish(hs.purge(table, deleted), "daily_sales", database)
+    table = sinks.publish(_hash_names(table, renamed), "daily_sales", database)
+    sinks.publish(hs.describe_columns(table.select(columns)), "daily_sales_columns", database)
+    return hs.read_as_of(table, renamed, floor=deleted, latest=renamed)
+
+
+def grow_table(spark: SparkSession, raw: DataFrame, table: str) -> list[tuple]:
+    """Create ``table`` from the first load of raw sales rows and append each later load.
+
+    The rows are typed in the daily layout, and say which load they came with
+    in ``_from_version``. A load has ExtraField only if one of its rows does;
+    the first such load adds that column to the table. Fails, changing nothing,
+    if the table exists. Returns date, rows added, rows in all and number of
+    columns (without ``_from_version``) after each load.
+    """
+    if spark.catalog.tableExists(table.replace("`", "")):
+        raise ValueError(f"table {table} exists")
+    staged, extra = run_dir(spark, "daily_loads"), "ExtraField"
+    rows = _typed_history(hs.append_loads(raw, LOAD_KEYS)).drop(hs.TO)
+    rows.write.partitionBy(hs.FROM).parquet(staged)
+    # One row per load day reaches the driver.
+    loads = (spark.read.schema(rows.schema).parquet(staged).groupBy(hs.FROM)
+             .agg(F.first(F.make_date(*(F.col(c).cast("int") for c in ("Year", "Month", "Day")))), F.count(F.lit(1)),
+                  F.count(extra) > 0).orderBy(hs.FROM).collect())
+    figures, total, layout = [], 0, rows.drop(hs.FROM).schema
+    for version, day, added, has_extra in loads:
+        load = spark.read.schema(layout).parquet(f"{staged}/{hs.FROM}={version}").withColumn(hs.FROM, F.lit(version))
+        load = load if has_extra else load.drop(extra)
+        if total:
+            sinks.append_evolving(load, table)
+        else:
+            sinks.create_table(load, table)
+        total += added
+        figures.append((day, added, total, len(spark.table(table).columns) - 1))
+    return figures
+
+
+GROW_DAILY_SALES_TABLE_SQL = """
+WITH d AS (SELECT make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT)) AS load_date,
+                  COUNT(*) AS n_added, COUNT(row_add) AS extra
+           FROM daily_sales_rows GROUP BY ALL)
+SELECT load_date, n_added, CAST(SUM(n_added) OVER (ORDER BY load_date) AS BIGINT) AS n_total,
+       CAST(CASE WHEN SUM(extra) OVER (ORDER BY load_date) > 0 THEN 24 ELSE 23 END AS INTEGER) AS n_columns
+FROM d"""
+
+
+def grow_daily_sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create the daily sales table from its first load and append the others; its size after each load."""
+    database = ensure_database(spark, f"daily_{uuid.uuid4().hex[:12]}")
+    return spark.createDataFrame(grow_table(spark, raw_rows(spark, base_dir), f"`{database}`.`daily_sales`"),
+                                 "load_date date, n_added long, n_total long, n_columns int")
 
 
 # ---------------------------------------------------------------- customer dimension
 
-def customer_observations(raw: DataFrame) -> DataFrame:
-    """One observation of each customer per load day, from the day's row with the largest row id."""
-    renamed = raw.select("customer_id", *[F.col(a).alias(b) for a, b in CUSTOMER_ATTRIBUTES.items()],
+def _observations(raw: DataFrame, key: str, attributes: dict[str, str]) -> DataFrame:
+    """One observation of each ``key`` per load day, from the day's row with the largest row id."""
+    renamed = raw.select(key, *[F.col(a).alias(b) for a, b in attributes.items()],
                          F.make_date(F.col("year").cast("int"), F.col("month").cast("int"),
                                      F.col("day").cast("int")).alias("_load_day"),
                          F.col("row_id").try_cast("long").alias("_rid"))
-    obs = scd2.observations(renamed, "customer_id", list(CUSTOMER_ATTRIBUTES.values()), F.col("_load_day"),
-                            F.col("_rid"))
-    return obs.withColumnRenamed("customer_id", "CustomerID")
+    return scd2.observations(renamed, key, list(attributes.values()), F.col("_load_day"), F.col("_rid"))
+
+
+def customer_observations(raw: DataFrame) -> DataFrame:
+    """One observation of each customer per load day."""
+    return _observations(raw, "customer_id", CUSTOMER_ATTRIBUTES).withColumnRenamed("customer_id", "CustomerID")
 
 
 def _scd2_from_raw(raw: DataFrame) -> DataFrame:
     return scd2.build(customer_observations(raw), "CustomerID", list(CUSTOMER_ATTRIBUTES.values()), "CustomerKey")
 
 
+BUILD_PRODUCT_SCD2_SQL = """
+WITH o AS (SELECT product_id AS ProductId, make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT)) AS d,
+                  arg_max({'n': product_name, 'c': category, 's': sub_category}, TRY_CAST(row_id AS BIGINT)) AS a
+           FROM daily_sales_rows GROUP BY 1, 2),
+p AS (SELECT *, LAG(a) OVER w AS pa, LAG(d) OVER w AS pd FROM o WINDOW w AS (PARTITION BY ProductId ORDER BY d)),
+s AS (SELECT ProductId, d, a FROM p WHERE pd IS NULL OR a IS DISTINCT FROM pa)
+SELECT ROW_NUMBER() OVER (ORDER BY ProductId COLLATE "C", d) AS ProductKey, ProductId, a.n AS ProductName,
+       a.c AS ProductCategoryName, a.s AS ProductSubCategoryName, CAST(d AS TIMESTAMP) AS ValidFrom,
+       CAST(LEAD(d) OVER w AS TIMESTAMP) AS ValidTo,
+       CAST(CASE WHEN LEAD(d) OVER w IS NULL THEN 1 ELSE 0 END AS BIGINT) AS IsCurrent
+FROM s WINDOW w AS (PARTITION BY ProductId ORDER BY d)"""
+
+
+def build_product_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A type 2 product dimension from the daily sales rows."""
+    seen = _observations(raw_rows(spark, base_dir), "product_id", PRODUCT_ATTRIBUTES)
+    return scd2.build(seen.withColumnRenamed("product_id", "ProductId"), "ProductId", list(PRODUCT_ATTRIBUTES.values()),
+                      "ProductKey")
+
+
 _OBS_SQL = """
 SELECT customer_id AS CustomerID, make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT)) AS d,
        arg_max({{'customer_name': customer_name, 'segment': segment, 'country': country, 'region': region,

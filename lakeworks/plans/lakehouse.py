@@ -34,12 +34,10 @@ def ingest_taxi_trips(spark: SparkSession, base_dir: str, year: int = TAXI_YEAR,
                       months: Sequence[int] = TAXI_MONTHS) -> DataFrame:
     """Raw trips filed under one year and a list of months, saved as the raw trips table.
 
-    Files are written at about 128 MB each; the saved table is returned.
+    Files are written at an even size; the saved table is returned.
     """
     trips = files.scan_partitions(spark, table_path(base_dir, "taxi_trips"), year, months)
-    out = f"{run_dir(spark, 'ingest_taxi_trips')}/nyctaxi_raw"
-    sinks.write_sized(trips, out, target_mb=128)
-    return spark.read.parquet(out)
+    return sinks.publish(trips, "nyctaxi_raw")
 
 
 REGISTER_EXTERNAL_TABLES_SQL = "\nUNION ALL\n".join(

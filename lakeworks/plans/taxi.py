@@ -7,6 +7,7 @@ zero; the model uses the prepared (plausible) trips.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from lakeworks.functions import columns as fc
 from lakeworks.operators import ml, profiling, sampling
 from lakeworks.operators import trips as tr
 from lakeworks.sources import files, sinks
-from lakeworks.sources.tables import run_dir, shared_dir, table_path
+from lakeworks.sources.tables import lasting_dir, path_exists, run_dir, shared_dir, table_path
 
 YEAR, MONTHS = 2016, (1, 2, 3, 4)
 SEED = 1234
@@ -26,6 +27,8 @@ CORRELATION_MEASURES = ["tripDuration", "fareAmount", "passengerCount", "tripDis
 DEFAULT_RUN = ml.BoostSettings(learning_rate=0.1, num_leaves=31, num_rounds=100)
 TUNED_RUN = ml.BoostSettings(learning_rate=0.0802, num_leaves=92, num_rounds=200,
                              categorical=[c for c in ml.CATEGORICAL if c != "paymentType"])
+RUNS = {"default": DEFAULT_RUN, "tuned": TUNED_RUN}
+MODEL = "trip_duration_model"
 
 
 def raw_trips(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,9 +72,7 @@ PREPARE_TAXI_TRIPS_SQL = PREPARED_SQL
 
 def prepare_taxi_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prepared trips of January to April 2016, saved as the prepared trips table."""
-    out = f"{run_dir(spark, 'prepare_taxi_trips')}/nyctaxi_prep"
-    sinks.write_sized(prepared_trips(spark, base_dir), out)
-    return spark.read.parquet(out)
+    return sinks.publish(prepared_trips(spark, base_dir), "nyctaxi_prep")
 
 
 def sample_trips(spark: SparkSession, base_dir: str, fraction: float = 0.5, seed: int = SEED) -> DataFrame:
@@ -123,8 +124,8 @@ def assemble_trip_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Half of the prepared trips, split 0.75 / 0.25, checkpointed so both runs see the same rows."""
-    half = sampling.bernoulli_sample(prepared_trips(spark, base_dir), 0.5, SEED)
-    sides = sampling.split(half, (0.75, 0.25), SEED).checkpoint(eager=True)
+    shared_dir(spark)
+    sides = sampling.sample_and_split(prepared_trips(spark, base_dir), 0.5, (0.75, 0.25), SEED).checkpoint(eager=True)
     return sides.filter("side = 'train'").drop("side"), sides.filter("side = 'test'").drop("side")
 
 
@@ -134,56 +135,41 @@ def _fit_and_score(train_df: DataFrame, test_df: DataFrame, settings: ml.BoostSe
     return model, ml.regression_metrics(scored, ml.LABEL, "prediction")
 
 
-def model_dir(spark: SparkSession, name: str = "trip_duration_model", base_dir: str | None = None) -> str:
-    """Where the duration model is saved, below the shared folder, one per source folder."""
-    import hashlib
-
-    tag = "" if base_dir is None else "-" + hashlib.sha1(base_dir.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark).rstrip('/')}/lakeworks/models/{name}{tag}"
-
-
 def train_duration_model(spark: SparkSession, base_dir: str, settings: ml.BoostSettings = DEFAULT_RUN,
                          model_path: str | None = None) -> DataFrame:
-    """Train the duration model on a sample of prepared trips, save and record it; hold-out quality."""
+    """Train the duration model on a sample of prepared trips, save and record it; hold-out quality.
+
+    Without ``model_path`` the model lies below the shared folder, where a later
+    application finds it for the same source folder.
+    """
     train_df, test_df = _split(spark, base_dir)
     model, metrics = _fit_and_score(train_df, test_df, settings)
     metrics = metrics.checkpoint(eager=True)
-    path = model_path or model_dir(spark, base_dir=base_dir)
-    m = metrics.first()
-    ml.record_run(spark, model, path, f"{model_dir(spark, 'runs')}", settings, m.asDict(),
-                  ml.schema_text(train_df, list(settings.categorical) + list(settings.numeric)),
-                  '[{"name": "prediction", "type": "double"}]')
+    ml.record_run(model, model_path or lasting_dir(spark, MODEL, base_dir), lasting_dir(spark, "model_runs", base_dir),
+                  settings, metrics.first().asDict(), train_df)
     counts = F.lit(train_df.count()).cast("long").alias("n_train")
     return metrics.select(counts, F.col("n").alias("n_test"), "mse", "rmse", "r2", "mae")
 
 
 def batch_score_trips(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score a 1% with-replacement sample of March 2016 prepared trips with the saved model."""
-    from pyspark.ml import PipelineModel
+    """Score a 1% with-replacement sample of March 2016 prepared trips with the saved model.
 
-    path = model_path or model_dir(spark, base_dir=base_dir)
-    if not _exists(spark, path):
-        train_duration_model(spark, base_dir, model_path=path)
+    Raises FileNotFoundError if :func:`train_duration_model` has saved none.
+    """
+    path = model_path or lasting_dir(spark, MODEL, base_dir)
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no saved model at {path}")
     model = PipelineModel.load(path)
     march = prepared_trips(spark, base_dir).filter(F.col("puMonth") == 3)
     sample = sampling.sample_with_replacement(march, 0.01, SEED)
-    scored = ml.score(model, sample, "predictedtripDuration")
-    out = f"{run_dir(spark, 'batch_score_trips')}/nyctaxi_pred"
-    sinks.write_overwrite(scored, out)
-    return spark.read.parquet(out)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return sinks.publish(ml.score(model, sample, "predictedtripDuration"), "nyctaxi_pred")
 
 
-def compare_model_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit and score the default and tuned settings on one split; their hold-out errors."""
+def compare_model_runs(spark: SparkSession, base_dir: str, runs: dict[str, ml.BoostSettings] = RUNS) -> DataFrame:
+    """Fit and score each run's settings on one split; their hold-out errors."""
     train_df, test_df = _split(spark, base_dir)
     rows = None
-    for name, s in (("default", DEFAULT_RUN), ("tuned", TUNED_RUN)):
+    for name, s in runs.items():
         _, metrics = _fit_and_score(train_df, test_df, s)
         row = metrics.select(F.lit(name).alias("run"), F.lit(s.learning_rate).alias("learning_rate"),
                              F.lit(s.num_leaves).alias("num_leaves"), F.lit(s.num_rounds).alias("num_rounds"),
@@ -193,29 +179,26 @@ def compare_model_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows
 
 
-def record_model_run(spark: SparkSession, base_dir: str, runs_path: str | None = None) -> DataFrame:
-    """Fit both settings, save each model under its own path, append both runs to the runs table.
+def record_model_run(spark: SparkSession, base_dir: str, runs_path: str | None = None,
+                     runs: dict[str, ml.BoostSettings] = RUNS) -> DataFrame:
+    """Fit each run's settings, save each model under its own path, append the runs to the runs table.
 
     The runs table (by default one per source folder below the shared
     folder) only grows: earlier runs stay. Returns the whole table.
     """
     train_df, test_df = _split(spark, base_dir)
-    out = run_dir(spark, "record_model_run")
-    runs = runs_path or model_dir(spark, "compared_runs", base_dir=base_dir)
-    for name, s in (("default", DEFAULT_RUN), ("tuned", TUNED_RUN)):
+    runs_path = runs_path or lasting_dir(spark, "compared_runs", base_dir)
+    for name, s in runs.items():
         model, metrics = _fit_and_score(train_df, test_df, s)
-        m = metrics.first().asDict()
-        inputs = list(s.categorical) + list(s.numeric)
-        ml.record_run(spark, model, f"{out}/models/{name}", runs, s, m, ml.schema_text(train_df, inputs),
-                      '[{"name": "prediction", "type": "double"}]')
-    return spark.read.parquet(runs)
+        ml.record_run(model, f"{run_dir(spark, 'models')}/{name}", runs_path, s, metrics.first().asDict(), train_df)
+    return spark.read.parquet(runs_path)
 
 
 # ---------------------------------------------------------------- zones
 
 ZONE_HOUR_SUMMARY_SQL = f"""
 SELECT puLocationId, pickupHour, COUNT(*) AS n_trips,
-       ROUND(AVG(tripDuration), 9) AS avg_duration,
+       AVG(tripDuration) AS avg_duration,
        SUM(CAST(ROUND(fareAmount * 100) AS BIGINT)) / 100.0 AS total_fare,
        SUM(CAST(ROUND(tipAmount * 100) AS BIGINT)) / 100.0 AS total_tip
 FROM ({PREPARED_SQL}) GROUP BY puLocationId, pickupHour"""
@@ -228,12 +211,12 @@ def zone_hour_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     rows map-side, so that zone reaches the shuffle as one row per task and
     hour rather than as its trips.
     """
-    from lakeworks.functions.aggregates import fixed_point_sum
+    from lakeworks.functions.aggregates import exact_sum
 
     trips = prepared_trips(spark, base_dir)
     return trips.groupBy("puLocationId", "pickupHour").agg(
-        F.count(F.lit(1)).alias("n_trips"), F.round(F.avg("tripDuration"), 9).alias("avg_duration"),
-        fixed_point_sum("fareAmount").alias("total_fare"), fixed_point_sum("tipAmount").alias("total_tip"))
+        F.count(F.lit(1)).alias("n_trips"), F.avg("tripDuration").alias("avg_duration"),
+        exact_sum("fareAmount").alias("total_fare"), exact_sum("tipAmount").alias("total_tip"))
 
 
 # ---------------------------------------------------------------- profiles
@@ -261,7 +244,7 @@ WITH p AS ({_PROFILED_SQL}),
 b AS (SELECT log10(MIN(minutes)) AS lo, log10(MAX(minutes)) AS hi, (log10(MAX(minutes)) - log10(MIN(minutes))) / 50 AS w FROM p),
 x AS (SELECT CAST(CASE WHEN w = 0 THEN 0 ELSE LEAST(floor((log10(minutes) - lo) / w), 49) END AS INTEGER) AS bin, lo, w
       FROM p, b)
-SELECT bin, ROUND(pow(10.0, lo + bin * w), 9) AS lower, ROUND(pow(10.0, lo + (bin + 1) * w), 9) AS upper,
+SELECT bin, pow(10.0, lo + bin * w) AS lower, pow(10.0, lo + (bin + 1) * w) AS upper,
        COUNT(*) AS n
 FROM x GROUP BY bin, lo, w"""
 
@@ -346,7 +329,7 @@ s AS (SELECT SUM(c) AS n, SUM(c * h) / SUM(c) AS mean FROM c),
 sd AS (SELECT n, sqrt(SUM(c.c * (c.h - mean) * (c.h - mean)) / (n - 1)) AS s FROM c, s GROUP BY n, mean),
 bw AS (SELECT n, s * pow(CAST(n AS DOUBLE), -0.2) AS b FROM sd WHERE n >= 2),
 g AS (SELECT range / 10.0 AS x FROM range(0, 231))
-SELECT g.x, ROUND(SUM(c.c * exp(-pow((g.x - c.h) / b, 2) / 2)) * (1 / sqrt(2 * pi())) / (n * b), 12) AS density
+SELECT g.x, SUM(c.c * exp(-pow((g.x - c.h) / b, 2) / 2)) * (1 / sqrt(2 * pi())) / (n * b) AS density
 FROM g, c, bw WHERE b > 0 GROUP BY g.x, n, b"""
 
 
@@ -385,7 +368,7 @@ def _corr_sql() -> str:
             both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
             xa = f"CASE WHEN {both} THEN CAST({a} AS DOUBLE) END"
             xb = f"CASE WHEN {both} THEN CAST({b} AS DOUBLE) END"
-            r = (f"ROUND(covar_samp({xa}, {xb}) / NULLIF(stddev_samp({xa}) * stddev_samp({xb}), 0), 12)")
+            r = f"covar_samp({xa}, {xb}) / NULLIF(stddev_samp({xa}) * stddev_samp({xb}), 0)"
             parts.append(f"SELECT '{a}' AS measure_a, '{b}' AS measure_b, {r} AS r FROM t")
     return f"WITH t AS ({base})\n" + "\nUNION ALL\n".join(parts)
 
@@ -402,8 +385,8 @@ def trip_outlier_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 TRIP_OUTLIER_THRESHOLDS_SQL = "\nUNION ALL\n".join(f"""
-SELECT '{name}' AS measure, COUNT(*) AS n, ROUND(AVG(x), 9) AS mean, ROUND(stddev_samp(x), 9) AS stddev,
-       ROUND(AVG(x) + 3 * stddev_samp(x), 9) AS mean_plus_3sd,
+SELECT '{name}' AS measure, COUNT(*) AS n, AVG(x) AS mean, stddev_samp(x) AS stddev,
+       AVG(x) + 3 * stddev_samp(x) AS mean_plus_3sd,
        (SELECT x FROM (SELECT x, ROW_NUMBER() OVER (ORDER BY x) AS rk, COUNT(*) OVER () AS cnt FROM v{i})
         WHERE rk = CAST(ceil(0.9997 * cnt) AS BIGINT)) AS q9997
 FROM v{i}""" for i, name in enumerate(["tripDuration", "tripDistance", "fareAmount", "passengerCount"]))

@@ -67,4 +67,6 @@ def register_external(spark: SparkSession, name: str, location: str, fmt: str =
         # Dropping an external table removes only its definition.
         spark.sql(f"DROP TABLE {qualified}")
     spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{location}'")
+    if any(column.isPartition for column in spark.catalog.listColumns(full)):
+        spark.catalog.recoverPartitions(full)  # else no folder belongs to the table yet
     return qualified

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeworks.sources.files import register_external
+from lakeworks.sources.tables import run_dir
 
 
 def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -36,22 +40,43 @@ def append_table(df: DataFrame, name: str, path: str | None = None, fmt: str = "
         writer.saveAsTable(name)
 
 
-def write_sized(df: DataFrame, path: str, target_mb: int = 128, fmt: str = "parquet",
-                mode: str = "overwrite") -> None:
-    """Write files of about ``target_mb`` each instead of one file per task.
+def create_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
+    """Save ``df`` as the new catalog table ``name``; fails, changing nothing, if it exists."""
+    df.write.mode("errorifexists").format(fmt).saveAsTable(name)
+
 
-    A rebalance hint lets adaptive execution cut the data into partitions
-    of the advisory size before the write, without ordering or a full
-    repartition by key.
+def append_evolving(df: DataFrame, name: str) -> None:
+    """Append to table ``name`` by column name; columns that it lacks are added to it first.
+
+    Rows without a column of the table read null there.
     """
-    spark: SparkSession = df.sparkSession
-    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, str(target_mb * 1024 * 1024))
-    try:
-        df.hint("rebalance").write.mode(mode).format(fmt).save(path)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    spark = df.sparkSession
+    known = {c.lower() for c in spark.table(name).columns}
+    if new := [f for f in df.schema.fields if f.name.lower() not in known]:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in new)})")
+    given = {c.lower() for c in df.columns}
+    aligned = df.select(*(df[f.name] if f.name.lower() in given else F.lit(None).cast(f.dataType).alias(f.name)
+                          for f in spark.table(name).schema.fields))
+    aligned.write.mode("append").format("parquet").saveAsTable(name)
+
+
+def write_sized(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+    """Write files of an even size instead of one file per task.
+
+    A rebalance hint lets adaptive execution cut the data into partitions of
+    the session's advisory size before the write, without a full repartition
+    by key.
+    """
+    df.hint("rebalance").write.mode(mode).format(fmt).save(path)
+
+
+def publish(df: DataFrame, name: str, database: str = "lakeworks") -> DataFrame:
+    """Replace the contents of ``database.name`` and read the table back.
+
+    The rows go to a new folder, and the name then points there, so that a
+    plan that still reads the earlier contents isn't disturbed.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, name)}/{name}"
+    write_sized(df, path)
+    return spark.table(register_external(spark, name, path, database=database))

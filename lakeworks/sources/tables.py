@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -10,11 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(base_dir: str, name: str) -> str:
-    """Path of table ``name`` under ``base_dir``: ``<name>.parquet`` if present, else ``<name>``."""
-    candidate = os.path.join(base_dir, f"{name}.parquet")
-    if "://" in base_dir or os.path.exists(candidate):
-        return candidate
-    return os.path.join(base_dir, name)
+    """Path of table ``name`` under ``base_dir``: the file or folder ``<name>.parquet``."""
+    return os.path.join(base_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -23,30 +21,38 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, the same in every application.
 
-    Checkpoints and every table a job writes go below it, so that lost
-    executors never take written data with them. Where a local session
-    names no such folder (as in tests), a fresh one is made and set; on a
-    cluster the setting is required, since a machine-local folder would
-    not survive the loss of that machine.
+    Checkpoints and every table, model and log that a job saves go below it,
+    so that lost executors never take written data with them and a later
+    application finds what an earlier one saved. Where a local session names
+    no such folder (as in tests), a fresh one is made and set; on a cluster
+    the setting is required, since a machine-local folder would not survive
+    the loss of that machine.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    configured = context.getConf().get("spark.checkpoint.dir", None)
+    # Spark's own checkpoint folder is a new random one below the folder that was set.
+    current = context.getCheckpointDir()
+    root = configured or (os.path.dirname(current.rstrip("/")) if current else None)
+    if not root:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-        configured = tempfile.mkdtemp(prefix="lakeworks-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+        root = tempfile.mkdtemp(prefix="lakeworks-")
+    if not current:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever storage the path names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
 def ensure_database(spark: SparkSession, name: str) -> str:
-    """Create database ``name`` if missing, with its folder below the shared folder; returns the name."""
-    location = f"{shared_dir(spark).rstrip('/')}/lakeworks/databases/{name}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+    """Create database ``name`` if missing, with a folder of its own below the shared folder; returns the name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{run_dir(spark, 'databases')}'")
     return name
 
 
@@ -56,4 +62,9 @@ def run_dir(spark: SparkSession, job: str) -> str:
     Each run writes to its own folder, so reruns and concurrent runs never
     overwrite a path that another plan still reads.
     """
-    return f"{shared_dir(spark).rstrip('/')}/lakeworks/{job}/{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/lakeworks/{job}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder of something kept between runs, one for each folder of source tables."""
+    return f"{shared_dir(spark)}/lakeworks/{name}/{hashlib.sha256(base_dir.encode()).hexdigest()[:12]}"

@@ -12,6 +12,8 @@ from conftest import assert_same_rows
 CASES = [
     (cj.product_descriptions, cj.PRODUCT_DESCRIPTIONS_SQL),
     (cj.category_tree, cj.CATEGORY_TREE_SQL),
+    (cj.check_product_description_key, cj.CHECK_PRODUCT_DESCRIPTION_KEY_SQL),
+    (cj.customer_information, cj.CUSTOMER_INFORMATION_SQL),
     (cj.described_models, cj.DESCRIBED_MODELS_SQL),
     (cj.model_description_list, cj.MODEL_DESCRIPTION_LIST_SQL),
     (cj.order_status_text, cj.ORDER_STATUS_TEXT_SQL),
@@ -68,3 +70,34 @@ def test_error_log_ids_are_consecutive(spark, sf_dir):
     df = cj.log_rejects(spark, sf_dir)
     ids = sorted(r.ErrorLogID for r in df.select("ErrorLogID").collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_category_tree_has_no_depth_limit(spark):
+    from lakeworks.operators.catalog import category_tree
+    chain = [(i, i - 1 if i > 1 else None, f"c{i}") for i in range(1, 301)] + [(900, 901, "x"), (901, 900, "y"), (902, 902, "z")]
+    found = category_tree(spark.createDataFrame(chain, "ProductCategoryID long, ParentProductCategoryID long, Name string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(i, f"c{i}", f"c{i - 1}") for i in range(2, 301)]
+
+
+def test_repeated_bridge_row_breaks_the_description_key(spark):
+    from lakeworks.operators.catalog import description_key_breaks
+    rows = spark.createDataFrame([(1, "en    "), (1, "EN"), (1, "fr"), (2, "en")], "ProductID long, Culture string")
+    assert [tuple(r) for r in description_key_breaks(rows).collect()] == [("en", 1, 2)]
+
+
+def test_write_back_appends_accepted_requests_to_both_tables(spark, tmp_path):
+    from lakeworks.operators.writeback import write_back_descriptions
+    old = "TIMESTAMP '2020-01-01 00:00:00'"
+    texts, bridge = str(tmp_path / "texts"), str(tmp_path / "bridge")
+    spark.sql(f"SELECT 7L ProductDescriptionID, 'old' Description, 'g' rowguid, {old} ModifiedDate").write.parquet(texts)
+    spark.sql(f"SELECT 1L ProductModelID, 7L ProductDescriptionID, 'en    ' Culture, 'g' rowguid, {old} ModifiedDate"
+              ).write.parquet(bridge)
+    models = spark.sql("SELECT 1L ProductModelID")
+    requests = spark.createDataFrame([(1, "new text", 1), (2, "x" * 201, 1), (3, "no model", 2), (4, "second", 1)],
+                                     "request_id long, text string, model_id long")
+    review = write_back_descriptions(requests, texts, bridge, models, "2024-01-01 00:00:00")
+    assert {r.request_id: r.accepted for r in review.collect()} == {1: True, 2: False, 3: False, 4: True}
+    assert sorted((r.ProductDescriptionID, r.Description) for r in spark.read.parquet(texts).collect()) == [
+        (7, "old"), (8, "new text"), (9, "second")]
+    assert sorted((r.ProductModelID, r.ProductDescriptionID, len(r.Culture)) for r in spark.read.parquet(bridge).collect()
+                  ) == [(1, 7, 6), (1, 8, 6), (1, 9, 6)]

@@ -24,6 +24,8 @@ CASES = [
     (ds.change_history, ds.CHANGE_HISTORY_SQL),
     (ds.sales_table_lifecycle, ds.SALES_TABLE_LIFECYCLE_SQL),
     (ds.build_customer_scd2, ds.BUILD_CUSTOMER_SCD2_SQL),
+    (ds.build_product_scd2, ds.BUILD_PRODUCT_SCD2_SQL),
+    (ds.grow_daily_sales_table, ds.GROW_DAILY_SALES_TABLE_SQL),
     (ds.date_dimension, ds.DATE_DIMENSION_SQL),
 ]
 
@@ -94,36 +96,41 @@ def test_reading_a_purged_version_fails(spark, sf_dir):
         hs.read_as_of(hist, k + 5, floor=0, latest=k)
 
 
-def test_history_table_lifecycle_log(spark, tmp_path):
-    from lakeworks.sources.history_store import HistoryTable
-    t = HistoryTable(spark, str(tmp_path / "t"))
-    t.create(spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string"))
-    t.append(spark.createDataFrame([(3, "c", "x")], "id int, name string, extra string"))
-    t.delete_where(F.col("id") == 1)
-    assert sorted(r.id for r in t.read_as_of(1).collect()) == [1, 2, 3]
-    t.purge(2)
-    with pytest.raises(hs.VersionError):
-        t.read_as_of(1)
-    t.update_set({"name": F.upper("name")})
-    got = sorted(tuple(r) for r in t.read_as_of(3).collect())
-    assert got == [(2, "B", None), (3, "C", "x")]
-    ops = [r.operation for r in t.history().collect()]
-    assert ops == ["CREATE", "WRITE", "DELETE", "PURGE", "UPDATE"]
-
-
-def test_history_changes_rewrite_only_touched_segments(spark, tmp_path):
-    import json
-    from lakeworks.sources.history_store import HistoryTable
-    t = HistoryTable(spark, str(tmp_path / "t"))
-    t.create(spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string"))
-    t.append(spark.createDataFrame([(3, "c")], "id int, name string"))
-    t.append(spark.createDataFrame([(4, "d")], "id int, name string"))
-    before = json.loads(t._state()[0].segments)
-    t.delete_where(F.col("id") == 3)
-    after = json.loads(t._state()[0].segments)
-    assert before[0] in after and before[2] in after and before[1] not in after
-    assert sorted(r.id for r in t.read_as_of(3).collect()) == [1, 2, 4]
-    assert sorted(r.id for r in t.read_as_of(1).collect()) == [1, 2, 3]
-    assert sorted(r.id for r in t.read_as_of(2).collect()) == [1, 2, 3, 4]
-    t.delete_where(F.col("id") == 99)
-    assert sorted(r.id for r in t.read_as_of(4).collect()) == [1, 2, 4]
+def _raw_loads(spark, rows):
+    """Made-up raw sales rows: (load day, row id, customer, name, row_add)."""
+    from lakeworks.operators import sales_rows as sr
+    given = [(f"2020-09-{day:02d}", str(i), c, n, add) for day, i, c, n, add in rows]
+    df = spark.createDataFrame(given, "d string, row_id string, customer_id string, customer_name string, row_add string")
+    df = df.select("*", F.lit("2020").alias("year"), F.lit("09").alias("month"), F.substring("d", 9, 2).alias("day"))
+    return df.select(*(c if c in df.columns else F.lit(None).cast("string").alias(c)
+                       for c in [*sr.RAW_COLUMNS, "year", "month", "day"]))
+
+
+def test_table_grows_by_loads_and_gains_a_column(spark):
+    from lakeworks.sources.tables import ensure_database
+    database = ensure_database(spark, "grow_test")
+    raw = _raw_loads(spark, [(3, 1, "a", "A", None), (3, 1, "a", "A", None), (4, 2, "b", "B", None), (5, 3, "c", "C", "x"),
+                             (6, 4, "d", "D", None)])
+    figures = ds.grow_table(spark, raw, f"`{database}`.`sales`")
+    assert [f[1:] for f in figures] == [(2, 2, 23), (1, 3, 23), (1, 4, 24), (1, 5, 24)]
+    table = spark.table(f"`{database}`.`sales`")
+    assert {(r.RowID, r.ExtraField, r[hs.FROM]) for r in table.collect()} == {
+        ("1", None, 0), ("2", None, 1), ("3", "x", 2), ("4", None, 3)}
+    with pytest.raises(ValueError):
+        ds.grow_table(spark, raw, f"`{database}`.`sales`")
+    assert table.count() == 5
+
+
+def test_lifecycle_saves_every_step(spark, tmp_path):
+    raw = _raw_loads(spark, [(3, 1, "a", "A", None), (4, 2, "b", "B", None), (4, 3, "b", "B2", None), (5, 4, "c", "C", "x")])
+    raw.write.parquet(str(tmp_path / "daily_sales_rows.parquet"))
+    before = {d.name for d in spark.catalog.listDatabases()}
+    final = ds.sales_table_lifecycle(spark, str(tmp_path))
+    database = next(d.name for d in spark.catalog.listDatabases() if d.name not in before)
+    assert final.count() == 2 and all(len(r.CustomerName) == 64 for r in final.collect())
+    changes = [tuple(r) for r in spark.table(f"{database}.daily_sales_changes").orderBy("version").collect()]
+    assert changes == [(0, "CREATE", 1, 0), (1, "WRITE", 2, 0), (2, "WRITE", 1, 0), (3, "DELETE", 0, 2),
+                       (4, "UPDATE", 2, 2)]
+    assert spark.table(f"{database}.daily_sales_columns").count() == 24
+    kept = spark.table(f"{database}.daily_sales")
+    assert {r.CustomerName for r in hs.read_as_of(kept, 3, floor=3, latest=4).collect()} == {"A", "C"}

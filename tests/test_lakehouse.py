@@ -85,3 +85,19 @@ def test_trip_stream_takes_only_selected_months(spark, odd_dir, tmp_path):
     trips.write.partitionBy("puYear", "puMonth").parquet(root)
     out = loads.load_trips(spark, root, target, ck, StructType.fromDDL(tr.TRIP_SCHEMA_DDL), 2016, (1, 2, 3, 4))
     assert_same_rows(out, odd_dir, lh.INGEST_TAXI_TRIPS_SQL)
+
+
+def test_partitioned_folder_is_read_through_its_name(spark, tmp_path):
+    from lakeworks.sources import files
+    path = str(tmp_path / "trips")
+    spark.range(100).selectExpr("id", "2016 AS puYear", "id % 4 AS puMonth").write.partitionBy("puYear", "puMonth").parquet(path)
+    assert spark.table(files.register_external(spark, "trips", path, database="parts_test")).count() == 100
+
+
+def test_published_table_is_replaced(spark):
+    from lakeworks.sources import sinks
+    old = sinks.publish(spark.range(5), "published_test")
+    assert old.count() == 5
+    assert sinks.publish(spark.range(3), "published_test").count() == 3
+    assert spark.table("lakeworks.published_test").count() == 3
+

@@ -135,7 +135,7 @@ def test_assembled_features_are_the_one_hot_lists_then_numbers(spark, odd_dir):
 def test_metrics_agree_with_spark_evaluator(spark):
     from pyspark.ml.evaluation import RegressionEvaluator
     df = spark.createDataFrame([(1.0, 1.5), (2.0, 1.0), (3.0, 3.5), (4.0, 4.0), (10.0, 8.0)], "y double, p double")
-    m = ml.regression_metrics(df, "y", "p", digits=None).first()
+    m = ml.regression_metrics(df, "y", "p").first()
     for name, value in (("mse", m.mse), ("rmse", m.rmse), ("r2", m.r2), ("mae", m.mae)):
         expected = RegressionEvaluator(labelCol="y", predictionCol="p", metricName=name).evaluate(df)
         assert math.isclose(value, expected, rel_tol=1e-12), name
@@ -157,3 +157,60 @@ def test_small_model_beats_the_mean(spark, sf_dir, tmp_path):
     again = ml.regression_metrics(ml.score(PipelineModel.load(path), test_df, "prediction"), ml.LABEL,
                                   "prediction").first()
     assert abs(again.mse - m.mse) < 1e-9
+
+
+@pytest.mark.parametrize("least", [52, 92, 113, 986])
+def test_smallest_value_is_in_the_first_log_bin(spark, least):
+    from lakeworks.operators import profiling
+    df = spark.createDataFrame([(least,), (least + 1,), (5000,)], "v long")
+    assert {r.bin for r in profiling.log_histogram(df, "v", 50).collect()} == {0, 49}
+
+
+def test_box_stats_by_hand(spark):
+    from lakeworks.operators import profiling
+    df = spark.createDataFrame([(1, v) for v in (1, 2, 2, 3, 4, 40)] + [(2, 5)], "g int, v long")
+    found = {r["g"]: r for r in profiling.box_stats(df, "g", "v").collect()}
+    assert (found[1]["n"], found[1]["q1"], found[1]["median"], found[1]["q3"]) == (6, 2.0, 2.5, 3.75)
+    assert (found[1]["whisker_low"], found[1]["whisker_high"], found[1]["n_outliers"]) == (1.0, 4.0, 1)
+    assert (found[2]["q1"], found[2]["whisker_high"], found[2]["n_outliers"]) == (5.0, 5.0, 0)
+
+
+def test_correlations_use_the_rows_that_both_measures_have(spark):
+    from lakeworks.operators import profiling
+    rows = [(1.0, 2.0, 7.0), (2.0, 4.0, 7.0), (3.0, None, 7.0), (None, 1.0, 7.0), (4.0, 8.5, 7.0)]
+    found = {(r.measure_a, r.measure_b): r.r for r in profiling.correlation_matrix(
+        spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"]).collect()}
+    assert found["a", "b"] == found["b", "a"] == pytest.approx(0.999597, abs=1e-6)
+    assert found["a", "a"] == 1.0 and found["a", "c"] is None and found["c", "c"] is None
+
+
+def test_sampling_ignores_partitions_and_copies_count(spark):
+    from lakeworks.operators import sampling
+    df = spark.range(400).selectExpr("id % 50 AS v").union(spark.range(1000, 1400).toDF("v"))
+    key = lambda d: sorted(tuple(r) for r in d.collect())
+    once = sampling.sample_and_split(df.repartition(3), 0.5, (3, 1), 7)
+    assert key(once) == key(sampling.sample_and_split(df.repartition(11), 0.5, (3, 1), 7))
+    assert key(once.select("v")) == key(sampling.bernoulli_sample(df, 0.5, 7))
+
+
+def test_saved_runs_and_models_outlast_the_session_folder(spark, sf_dir):
+    from pyspark.ml import PipelineModel
+
+    from lakeworks.operators import ml
+    from lakeworks.plans import taxi
+    from lakeworks.sources.tables import shared_dir
+    quick = {"a": ml.BoostSettings(num_rounds=2, num_leaves=4), "b": ml.BoostSettings(num_rounds=3, num_leaves=4)}
+    compared = {r["num_rounds"]: r for r in taxi.compare_model_runs(spark, sf_dir, quick).collect()}
+    root = shared_dir(spark)
+    first = taxi.record_model_run(spark, sf_dir, runs=quick).count()
+    spark.sparkContext.setCheckpointDir(root)  # as the next application does
+    assert shared_dir(spark) == root
+    runs = taxi.record_model_run(spark, sf_dir, runs=quick)
+    assert runs.count() == first + 2
+    for run in runs.collect():
+        assert run["mse"] == pytest.approx(compared[run["num_rounds"]]["mse"], rel=1e-9)
+    assert '"features"' in runs.first()["output_schema"]
+    assert PipelineModel.load(runs.first()["model_path"]).stages
+    with pytest.raises(FileNotFoundError):
+        taxi.batch_score_trips(spark, sf_dir, model_path=f"{root}/none")
+
