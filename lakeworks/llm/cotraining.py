@@ -97,14 +97,16 @@ def score_documents(docs: DataFrame, labels: DataFrame, sample_size: int = 10_00
     most ``sample_size`` labelled documents and as many others, picked by a hash
     of the id. Returns ``doc_id``, ``words_score`` and ``metadata_score`` (log
     odds), ``score`` (probability of being good) and ``kept`` (at least one
-    half). Null texts count as empty. If the labels hold only one verdict,
-    nothing can be learned: every document gets that one.
+    half). Null texts count as empty. If the labels hold only one verdict, every
+    document gets that one; if they are too few to both fit and calibrate on good
+    and bad documents, every document is kept.
     """
     docs = docs.select("doc_id", "text", "lang", "source")
     picked = saved(pick_sample(docs, labels, sample_size), "cotraining")
     found = {tuple(row) for row in picked.where(F.col("part") != POOL).select("part", "label").distinct().collect()}
     if len(found) < 4:
-        verdict = min((label for _, label in found), default=1.0) if len({label for _, label in found}) < 2 else 1.0
+        labels_found = {label for _, label in found}
+        verdict = labels_found.pop() if len(labels_found) == 1 else 1.0
         nothing = F.lit(0.0)
         return docs.select("doc_id", nothing.alias("words_score"), nothing.alias("metadata_score"),
                            F.lit(verdict).alias("score"), F.lit(verdict >= 0.5).alias("kept"))

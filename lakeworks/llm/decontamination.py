@@ -65,11 +65,9 @@ def best_passage(pattern: list[str], text: list[str], budget: int) -> tuple[int,
     return best[0], best[1] - length, best[1]
 
 
-class TestItems:
+class ItemPieces:
     """Exact look-up of item pieces in texts, and comparison around the hits."""
 
-    __test__ = False  # not a test class
-
     def __init__(self, items: Iterable[tuple[int, str | None]], differing: float = 0.2):
         self.items = [(name, words) for name, text in items if len(words := words_of(text or "")) >= LEAST_WORDS]
         self.budgets = [int(differing * len(words)) for _, words in self.items]
@@ -154,7 +152,7 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     found = None
     for block in _blocks(items):
         def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            known = TestItems(block)
+            known = ItemPieces(block)
             for batch in batches:
                 texts, rows = batch.column("text").to_pylist(), []
                 for part in chunks(texts):
@@ -178,7 +176,7 @@ def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no test item, with all their columns."""
     for block in _blocks(items):
         def keep(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            known = TestItems(block)
+            known = ItemPieces(block)
             for batch in batches:
                 texts, clean = [text or "" for text in batch.column("text").to_pylist()], np.ones(batch.num_rows, bool)
                 for part in chunks(texts):
