@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: A space beside other white space or at either end of the text.
-UNEVEN_SPACE = re.compile(r"\A | \Z|\s | \s")
+UNEVEN_SPACE = re.compile(r" (?:\s|\Z|(?<=\s )|(?<=\A ))")
 CHARS_AT_ONCE = 1 << 21
-WORDS_AT_ONCE = 200
+WORDS_AT_ONCE = 50
+#: How vocabularies write the end of a word, or else the space before it.
+WORD_END, SPACE = "</w>", "\u0120"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,12 +26,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes texts with a vocabulary file of the tokenizers library.
 
-    For vocabularies that never merge across a single space between two words,
-    such as byte-level ones and those with word ends: the ids of a text are then
-    those of its words, each with the space before it, one after the other. A
-    bounded table keeps the ids of words seen before. Texts with other white
-    space next to a space are encoded as a whole. Strings that look like
-    special tokens are ordinary text.
+    For vocabularies that never merge across a single space between two words, nor
+    letters with punctuation, such as the usual byte-level ones and those with
+    word ends. The ids of a text are then those of its words, each with the space
+    before it, one after the other. A bounded table keeps the ids of words seen
+    before. Texts with other white space next to a space are encoded as a whole.
+    Strings that look like special tokens are ordinary text.
     """
 
     def __init__(self, path: str, max_words: int = 1_000_000):
@@ -36,6 +39,10 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.at_end = any(token.endswith(WORD_END) for token in tokens)
+        self.edges = np.array([token.endswith(WORD_END) if self.at_end else token.startswith(SPACE) for token in tokens])
+        self.stops = dict(zip(".,", self._ids([".", ","])))
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
@@ -43,29 +50,42 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _ids_after_space(self, words: list[str]) -> list[bytes]:
-        """Ids of every word with a space before it, from texts that join many words."""
-        found = []
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            some = words[at:at + WORDS_AT_ONCE]
-            encoded = self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False)
-            ends = np.fromiter((end for _, end in encoded.offsets), np.int64, len(encoded))
-            cuts = [0, *np.searchsorted(ends, np.cumsum([len(word) + 1 for word in some]), side="right").tolist()]
-            ids = np.array(encoded.ids, "<u4").tobytes()
-            found += [ids[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])]
-        return found
+    def _learn(self, words: list[str]) -> None:
+        """Learn the ids of words with a space before them.
+
+        A full stop or comma after a letter is a token of its own, so only the
+        word before it is encoded. Words of letters alone are encoded many in
+        one text, where the tokens themselves show which begin or end a word.
+        """
+        stopped = {word: word[:-1] for word in words if word[-1] in ".," and word[-2:-1].lower().isalpha()}
+        new = {stopped.get(word, word) for word in words}
+        new = [word for word in new if word not in self.later]
+        letters, others = [word for word in new if word.isalpha()], [word for word in new if not word.isalpha()]
+        parts = [letters[at:at + WORDS_AT_ONCE] for at in range(0, len(letters), WORDS_AT_ONCE)]
+        joined = self.tokenizer.encode_batch_fast([f" {' '.join(part)}" for part in parts], add_special_tokens=False)
+        for part, encoded in zip(parts, joined):
+            ids = np.array(encoded.ids, "<u4")
+            edges = np.flatnonzero(self.edges[ids])
+            cuts = [0, *(4 * edges + 4).tolist()] if self.at_end else [*(4 * edges).tolist(), 4 * len(ids)]
+            if len(cuts) == len(part) + 1:
+                data = ids.tobytes()
+                self.later.update(zip(part, (data[a:b] for a, b in zip(cuts, cuts[1:]))))
+            else:  # some letters are more than one character in the form that is encoded
+                others += part
+        self.later.update(zip(others, self._ids([f" {word}" for word in others])))
+        self.later.update((word, self.later[core] + self.stops[word[-1]]) for word, core in stopped.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""
         if len(self.first) + len(self.later) > self.max_words:
-            self.first, self.later = {}, {}
+            # The words met first are the common ones.
+            self.first, self.later = {}, dict(islice(self.later.items(), self.max_words // 2))
         whole = [i for i, text in enumerate(texts) if UNEVEN_SPACE.search(text)]
         as_whole = dict(zip(whole, self._ids([texts[i] for i in whole])))
         split = [[] if i in as_whole else text.split(" ") for i, text in enumerate(texts)]
-        new = list({words[0] for words in split if words} - self.first.keys())
+        new = [word for word in {words[0] for words in split if words} if word not in self.first]
         self.first.update(zip(new, self._ids(new)))
-        new = list(set().union(*(words[1:] for words in split)) - self.later.keys())
-        self.later.update(zip(new, self._ids_after_space(new)))
+        self._learn([word for word in set().union(*(words[1:] for words in split)) if word not in self.later])
         return [as_whole[i] if i in as_whole else
                 self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
                 for i, words in enumerate(split)]
