@@ -232,8 +232,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_rest: bool = True) ->
     are empty. Rows with the same id don't take text from each other. Rows
     without an id neither lose text nor take it from others.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.coalesce("text", F.lit("")).cast("binary").alias("body"))
+    if dict(docs.dtypes)["doc_id"] != "bigint":
+        docs = docs.select(F.col("doc_id").cast("long"), "text")
+    # Both joins below shuffle these rows in the same way, so Spark does it once.
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("body"))
     named = texts.where("doc_id is not null")
     size = named.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
