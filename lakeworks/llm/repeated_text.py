@@ -22,8 +22,8 @@ from lakeworks.llm.frames import saved
 from lakeworks.sources.tables import read_table
 
 TRIGGER = 20
-BUCKET_BYTES = 32 << 20
-RECORDS_AT_ONCE = 1 << 20
+BUCKET_BYTES = 16 << 20
+RECORDS_AT_ONCE = 1 << 19
 #: Bytes of a record: key and print (hashes), document id, place in the document.
 WIDTHS = {"key": 4, "print": 6, "doc": 8, "place": 4}
 
