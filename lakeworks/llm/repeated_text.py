@@ -116,7 +116,7 @@ def _unpack(data: bytes) -> dict[str, np.ndarray]:
 
 
 def _compare(records: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-    """Sort records; tell which have an earlier document with the same content, and which only share a key."""
+    """Sort records; tell which have an earlier document with the same content, and which others only share a key."""
     docs = records["doc"].view(np.int64)
     order = np.lexsort((docs, records["print"], records["key"]))
     records, docs = {name: column[order] for name, column in records.items()}, docs[order]
@@ -124,7 +124,7 @@ def _compare(records: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.
     new_print = new_key | np.concatenate([[True], records["print"][1:] != records["print"][:-1]])
     repeated = docs > docs[new_print][np.cumsum(new_print) - 1]
     key = np.cumsum(new_key) - 1
-    similar = new_print & (np.bincount(key, new_print)[key] > 1)
+    similar = ~repeated & (np.bincount(key, new_print)[key] > 1)
     return records, repeated, similar
 
 
@@ -132,8 +132,9 @@ def _repeats(records: DataFrame, buckets: int) -> DataFrame:
     """Compare all records with equal keys: ``doc_id``, ``place`` and ``similar``.
 
     ``similar`` is false for content that an earlier document has, and true for
-    the first of some content where other content has the same key. ``records``
-    come from ``_record_rows``; each bucket of keys is compared in one task.
+    all places of other content in its first document, if the key has more than
+    one content. ``records`` come from ``_record_rows``; each bucket of keys is
+    compared in one task.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +148,7 @@ def _repeats(records: DataFrame, buckets: int) -> DataFrame:
         def results() -> Iterator[pa.RecordBatch]:
             if held:
                 found, repeated, similar = _compare({name: np.concatenate([x[name] for x in held]) for name in WIDTHS})
-                yield rows(found, similar & ~repeated, repeated | similar)
+                yield rows(found, similar, repeated | similar)
 
         for batch in batches:
             for number, known, data in zip(*(batch.column(c) for c in ("bucket", "known", "data"))):
