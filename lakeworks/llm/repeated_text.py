@@ -24,8 +24,8 @@ from lakeworks.sources.tables import read_table
 TRIGGER = 20
 BUCKET_BYTES = 16 << 20
 RECORDS_AT_ONCE = 1 << 19
-#: Bytes of a record: key and print (hashes), document id, place in the document.
-WIDTHS = {"key": 4, "print": 6, "doc": 8, "place": 4}
+#: Bytes of a record: key and print (hashes), document id, hash of the text if ids repeat, place in the document.
+WIDTHS = {"key": 4, "print": 6, "doc": 8, "text": 8, "place": 4}
 
 
 class RollingHash:
@@ -129,7 +129,7 @@ def _compare(records: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.
 
 
 def _repeats(records: DataFrame, buckets: int) -> DataFrame:
-    """Compare all records with equal keys: ``doc_id``, ``place`` and ``similar``.
+    """Compare all records with equal keys: ``doc_id``, ``text_hash``, ``place`` and ``similar``.
 
     ``similar`` is false for content that an earlier document has, and true for
     all places of other content in its first document, if the key has more than
@@ -142,8 +142,9 @@ def _repeats(records: DataFrame, buckets: int) -> DataFrame:
 
         def rows(found: dict[str, np.ndarray], similar: np.ndarray, kept: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array(found["doc"][kept].view(np.int64)), pa.array(found["place"][kept].astype(np.int32)),
-                 pa.array(similar[kept])], ["doc_id", "place", "similar"])
+                [pa.array(found["doc"][kept].view(np.int64)), pa.array(found["text"][kept].view(np.int64)),
+                 pa.array(found["place"][kept].astype(np.int32)), pa.array(similar[kept])],
+                ["doc_id", "text_hash", "place", "similar"])
 
         def results() -> Iterator[pa.RecordBatch]:
             if held:
@@ -164,16 +165,16 @@ def _repeats(records: DataFrame, buckets: int) -> DataFrame:
         yield from results()
 
     return (records.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(compare, "doc_id long, place int, similar boolean"))
+            .mapInArrow(compare, "doc_id long, text_hash long, place int, similar boolean"))
 
 
 def _record_rows(texts: DataFrame, buckets: int, records_of: Callable) -> DataFrame:
     """Records of all texts, packed by bucket of keys: ``bucket``, ``known`` and ``data``.
 
-    ``records_of`` takes a row of ``texts`` (which has ``doc_id``) as a dict. Of
-    equal content, a run of texts sends on its earliest document alone; the others
-    are ``known`` to be repeated and are only passed through. So a passage in
-    very many documents makes one record per run.
+    ``records_of`` takes a row of ``texts`` (which has ``doc_id`` and
+    ``text_hash``) as a dict. Of equal content, a run of texts sends on its
+    earliest document alone; the others are ``known`` to be repeated and are only
+    passed through. So a passage in very many documents makes one record per run.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +201,8 @@ def _record_rows(texts: DataFrame, buckets: int, records_of: Callable) -> DataFr
                 keys, prints, places = records_of(values)
                 if len(keys):
                     held.append({"key": keys & np.uint64((1 << 32) - 1), "print": prints & np.uint64((1 << 48) - 1),
-                                 "doc": np.full(len(keys), values["doc_id"].as_py(), np.int64).view(np.uint64),
+                                 **{name: np.full(len(keys), values[column].as_py(), np.int64).view(np.uint64)
+                                    for name, column in (("doc", "doc_id"), ("text", "text_hash"))},
                                  "place": places.astype(np.uint64)})
                     size += len(keys)
                 if size >= RECORDS_AT_ONCE:
@@ -238,21 +240,26 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_rest: bool = True) ->
     # Both joins below shuffle these rows in the same way, so Spark does it once.
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("body"))
     named = texts.where("doc_id is not null")
-    size = named.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    buckets = size // BUCKET_BYTES + 1
-
-    phrases = _record_rows(named, buckets, lambda row: phrase_records(row["body"].as_py(), length))
+    size, rows = (named.groupBy("doc_id").agg(F.sum(F.octet_length("body")).alias("size"), F.count("*").alias("rows"))
+                  .agg(F.sum("size"), F.max("rows")).first())
+    buckets = (size or 0) // BUCKET_BYTES + 1
+    # Hashes are only needed, and only take up space, where an id alone doesn't name a text.
+    repeated_ids = (rows or 0) > 1
+    named = named.withColumn("text_hash", F.xxhash64("body") if repeated_ids else F.lit(0).cast("long"))
+    row = ["doc_id", "text_hash"] if repeated_ids else ["doc_id"]
+
+    phrases = _record_rows(named, buckets, lambda values: phrase_records(values["body"].as_py(), length))
     found = saved(_repeats(phrases, buckets), "repeated_text")
-    similar = found.where("similar").groupBy("doc_id").agg(F.collect_set("place").alias("phrases"))
-    stretches = _record_rows(named.join(similar, "doc_id"), buckets, lambda row: stretch_records(
-        row["body"].as_py(), length, np.sort(row["phrases"].values.to_numpy())))
-    repeats = (found.where("not similar").select("doc_id", "place", F.lit(True).alias("whole"))
+    similar = found.where("similar").groupBy(*row).agg(F.collect_set("place").alias("phrases"))
+    stretches = _record_rows(named.join(similar, row), buckets, lambda values: stretch_records(
+        values["body"].as_py(), length, np.sort(values["phrases"].values.to_numpy())))
+    repeats = (found.where("not similar").select(*row, "place", F.lit(True).alias("whole"))
                .union(_repeats(stretches, buckets).where("not similar")
-                      .select("doc_id", "place", F.lit(False).alias("whole")))
-               .groupBy("doc_id").agg(F.collect_set(F.when(F.col("whole"), F.col("place"))).alias("phrases"),
-                                      F.collect_set(F.when(~F.col("whole"), F.col("place"))).alias("places")))
+                      .select(*row, "place", F.lit(False).alias("whole")))
+               .groupBy(*row).agg(F.collect_set(F.when(F.col("whole"), F.col("place"))).alias("phrases"),
+                                  F.collect_set(F.when(~F.col("whole"), F.col("place"))).alias("places")))
     nothing = F.lit(None).cast("array<int>")
-    marked = (named.join(repeats, "doc_id", "left")
+    marked = (named.join(repeats, row, "left").select("doc_id", "body", "phrases", "places")
               .union(texts.where("doc_id is null").select("doc_id", "body", nothing, nothing)))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

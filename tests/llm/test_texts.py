@@ -85,13 +85,16 @@ def _repeats(rows, length=50):
         yield i, len(body), int(gone.sum()), runs, hashlib.sha256(rest).hexdigest(), rest
 
 
-def test_repeated_text_matches_brute_force(make_docs):
+@pytest.mark.parametrize("ids_repeat", [False, True])
+def test_repeated_text_matches_brute_force(make_docs, ids_repeat):
     shared = prose(3, 30)
     rows = [(i, prose(100 + i, 40) + shared[i:i + 45 + i] + prose(200 + i, 9)) for i in range(25)]
     rows += [(30, None), (31, ""), (32, "ab" * 300), (33, "ba" * 400), (34, "x" * 49), (35, "x" * 50), (36, "x" * 51),
              (37, rows[3][1]), (38, "é" * 60), (39, rows[3][1][:50])]
     line = prose(5, 14)
     rows += [(40, prose(6, 20) + line + prose(7, 20)), (41, "\n".join([line] * 5))]
+    if ids_repeat:
+        rows += [(41, prose(8, 60) + shared), (41, "short"), (24, prose(9, 9) + line + shared)]
     found = {tuple(r) for r in repeated_text.remove_repeats(make_docs(rows)).collect()}
     assert {(*r[:5], bytes(r[5])) for r in found} == set(_repeats(rows))
 
