@@ -22,10 +22,14 @@ from lakeworks.llm.frames import saved
 from lakeworks.sources.tables import read_table
 
 TRIGGER = 20
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 RECORDS_AT_ONCE = 1 << 19
+#: Different phrases of one trigger, in a sample of one text in as many as there are buckets, from which it is crowded.
+CROWD = 8
 #: Bytes of a record: key and print (hashes), document id, hash of the text if ids repeat, place in the document.
 WIDTHS = {"key": 4, "print": 6, "doc": 8, "text": 8, "place": 4}
+KEY_BITS, PRINT_BITS = (np.uint64((1 << 8 * WIDTHS[name]) - 1) for name in ("key", "print"))
+NO_KEYS = np.zeros(0, np.uint64)
 
 
 class RollingHash:
@@ -115,8 +119,11 @@ def _unpack(data: bytes) -> dict[str, np.ndarray]:
     return columns
 
 
-def _compare(records: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-    """Sort records; tell which have an earlier document with the same content, and which others only share a key."""
+def _compare(records: dict[str, np.ndarray], crowded: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Sort records; tell which have an earlier document with the same content, and which others only share a key.
+
+    ``crowded`` keys are known to have several contents, whether or not these are among the records.
+    """
     docs = records["doc"].view(np.int64)
     order = np.lexsort((docs, records["print"], records["key"]))
     records, docs = {name: column[order] for name, column in records.items()}, docs[order]
@@ -124,11 +131,34 @@ def _compare(records: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.
     new_print = new_key | np.concatenate([[True], records["print"][1:] != records["print"][:-1]])
     repeated = docs > docs[new_print][np.cumsum(new_print) - 1]
     key = np.cumsum(new_key) - 1
-    similar = ~repeated & (np.bincount(key, new_print)[key] > 1)
+    similar = ~repeated & ((np.bincount(key, new_print)[key] > 1) | np.isin(records["key"], crowded))
     return records, repeated, similar
 
 
-def _repeats(records: DataFrame, buckets: int) -> DataFrame:
+def crowded_triggers(texts: DataFrame, buckets: int, length: int) -> np.ndarray:
+    """Keys of triggers with very many different phrases, such as those at the edge of a frequent line.
+
+    Their phrases are dealt out by content, since one task could not hold them
+    all. A sample of the texts is enough to find them: a trigger that is missed
+    only makes its bucket larger, and the result stays the same.
+    """
+    if buckets == 1:
+        return NO_KEYS
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for body in batch.column("body"):
+                keys, prints, _ = phrase_records(body.as_py(), length)
+                yield pa.RecordBatch.from_arrays([pa.array((keys & KEY_BITS).view(np.int64)),
+                                                  pa.array((prints & PRINT_BITS).view(np.int64))], ["key", "print"])
+
+    sample = texts.where(F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(buckets)) == 0).select("body")
+    found = (sample.mapInArrow(contents, "key long, print long").distinct().groupBy("key").count()
+             .where(F.col("count") >= CROWD).select("key"))
+    return np.array([row["key"] for row in found.collect()], np.uint64)
+
+
+def _repeats(records: DataFrame, buckets: int, crowded: np.ndarray = NO_KEYS) -> DataFrame:
     """Compare all records with equal keys: ``doc_id``, ``text_hash``, ``place`` and ``similar``.
 
     ``similar`` is false for content that an earlier document has, and true for
@@ -148,7 +178,8 @@ def _repeats(records: DataFrame, buckets: int) -> DataFrame:
 
         def results() -> Iterator[pa.RecordBatch]:
             if held:
-                found, repeated, similar = _compare({name: np.concatenate([x[name] for x in held]) for name in WIDTHS})
+                found, repeated, similar = _compare(
+                    {name: np.concatenate([x[name] for x in held]) for name in WIDTHS}, crowded)
                 yield rows(found, similar, repeated | similar)
 
         for batch in batches:
@@ -168,13 +199,14 @@ def _repeats(records: DataFrame, buckets: int) -> DataFrame:
             .mapInArrow(compare, "doc_id long, text_hash long, place int, similar boolean"))
 
 
-def _record_rows(texts: DataFrame, buckets: int, records_of: Callable) -> DataFrame:
+def _record_rows(texts: DataFrame, buckets: int, records_of: Callable, crowded: np.ndarray = NO_KEYS) -> DataFrame:
     """Records of all texts, packed by bucket of keys: ``bucket``, ``known`` and ``data``.
 
     ``records_of`` takes a row of ``texts`` (which has ``doc_id`` and
     ``text_hash``) as a dict. Of equal content, a run of texts sends on its
     earliest document alone; the others are ``known`` to be repeated and are only
     passed through. So a passage in very many documents makes one record per run.
+    Records with ``crowded`` keys are put into buckets by content.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,10 +214,11 @@ def _record_rows(texts: DataFrame, buckets: int, records_of: Callable) -> DataFr
         size = 0
 
         def rows() -> Iterator[pa.RecordBatch]:
-            found, repeated, _ = _compare({name: np.concatenate([x[name] for x in held]) for name in WIDTHS})
+            found, repeated, _ = _compare({name: np.concatenate([x[name] for x in held]) for name in WIDTHS}, NO_KEYS)
+            spread = np.where(np.isin(found["key"], crowded), found["print"], found["key"])
             for known in (False, True):
                 some = {name: column[repeated == known] for name, column in found.items()}
-                bucket = (some["doc" if known else "key"] % np.uint64(buckets)).astype(np.int64)
+                bucket = ((some["doc"] if known else spread[~repeated]) % np.uint64(buckets)).astype(np.int64)
                 order = np.lexsort((some["place"], some["doc"], bucket))
                 cuts = np.flatnonzero(np.diff(bucket[order])) + 1
                 for part in np.split(order, cuts):
@@ -200,7 +233,7 @@ def _record_rows(texts: DataFrame, buckets: int, records_of: Callable) -> DataFr
                 values = {name: batch.column(name)[row] for name in batch.schema.names}
                 keys, prints, places = records_of(values)
                 if len(keys):
-                    held.append({"key": keys & np.uint64((1 << 32) - 1), "print": prints & np.uint64((1 << 48) - 1),
+                    held.append({"key": keys & KEY_BITS, "print": prints & PRINT_BITS,
                                  **{name: np.full(len(keys), values[column].as_py(), np.int64).view(np.uint64)
                                     for name, column in (("doc", "doc_id"), ("text", "text_hash"))},
                                  "place": places.astype(np.uint64)})
@@ -248,8 +281,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_rest: bool = True) ->
     named = named.withColumn("text_hash", F.xxhash64("body") if repeated_ids else F.lit(0).cast("long"))
     row = ["doc_id", "text_hash"] if repeated_ids else ["doc_id"]
 
-    phrases = _record_rows(named, buckets, lambda values: phrase_records(values["body"].as_py(), length))
-    found = saved(_repeats(phrases, buckets), "repeated_text")
+    crowded = crowded_triggers(named, buckets, length)
+    phrases = _record_rows(named, buckets, lambda values: phrase_records(values["body"].as_py(), length), crowded)
+    found = saved(_repeats(phrases, buckets, crowded), "repeated_text")
     similar = found.where("similar").groupBy(*row).agg(F.collect_set("place").alias("phrases"))
     stretches = _record_rows(named.join(similar, row), buckets, lambda values: stretch_records(
         values["body"].as_py(), length, np.sort(values["phrases"].values.to_numpy())))

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 from made_up_texts import prose
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeworks.llm import decontamination, line_dedup, packing, quality_rules, repeated_text, token_files
@@ -99,6 +100,25 @@ def test_repeated_text_matches_brute_force(make_docs, ids_repeat):
     assert {(*r[:5], bytes(r[5])) for r in found} == set(_repeats(rows))
 
 
+def test_phrases_around_a_frequent_line_are_spread_over_tasks(make_docs, monkeypatch):
+    monkeypatch.setattr(repeated_text, "BUCKET_BYTES", 4000)
+    line = prose(5, 9)[:52]
+    rows = [(i, f"{prose(i, 5)[:25]}{i}\n{line}\n{i}{prose(1000 + i, 5)[:25]}") for i in range(300)]
+    docs = make_docs(rows)
+    assert {(*r[:5], bytes(r[5])) for r in repeated_text.remove_repeats(docs).collect()} == set(_repeats(rows))
+    texts = docs.selectExpr("doc_id", "0L as text_hash", "cast(text as binary) as body")
+    crowded = repeated_text.crowded_triggers(texts, 8, 50)
+
+    def largest_share(*crowded):
+        found = repeated_text._record_rows(
+            texts, 8, lambda values: repeated_text.phrase_records(values["body"].as_py(), 50), *crowded)
+        sizes = [r[0] for r in found.where("not known").groupBy("bucket").agg(F.sum(F.octet_length("data")))
+                 .select("sum(octet_length(data))").collect()]
+        return max(sizes) / sum(sizes)
+
+    assert largest_share(crowded) < 0.25 < largest_share()
+
+
 def _lines_left(rows, chars_per_edit=20):
     seen: list = []
     for i, text in sorted(rows):
