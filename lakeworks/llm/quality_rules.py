@@ -138,22 +138,20 @@ FIGURES = pa.schema([(name, pa.int64()) for name in ("n_words", "word_chars", "n
                     + [("base_failed", pa.bool_()), ("kept", pa.bool_()), ("score", pa.float64())])
 
 
-def _marked(docs: DataFrame, trusted_ids: DataFrame, max_trusted: int) -> DataFrame:
+def _marked(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """The documents as rows ``doc``, with ``body`` (their text as bytes) and ``trusted``."""
-    ids = (trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
-           .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted))
-    return (docs.select(F.struct("*").alias("doc"), text_bytes().alias("body"))
-            .join(F.broadcast(ids), F.col("doc.doc_id") == F.col("trusted_id"), "left")
-            .select("doc", "body", F.col("trusted_id").isNotNull().alias("trusted")))
+    ids = trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
+    return (docs.select(F.struct("*").alias("doc"))
+            .join(ids, F.col("doc.doc_id") == F.col("trusted_id"), "left")
+            .select("doc", text_bytes("doc.text").alias("body"), F.col("trusted_id").isNotNull().alias("trusted")))
 
 
-def judge_texts(docs: DataFrame, trusted_ids: DataFrame, min_score: float = -0.15, bits: int = 16,
-                max_trusted: int = 20_000) -> DataFrame:
+def judge_texts(docs: DataFrame, trusted_ids: DataFrame, min_score: float = -0.15, bits: int = 16) -> DataFrame:
     """Shape figures, log-likelihood-ratio score and verdict of every document.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. The trusted
-    side is fitted on at most ``max_trusted`` documents named in ``trusted_ids``
-    (``doc_id``), picked by a hash of the id; the raw side counts every document.
+    side counts every document named in ``trusted_ids`` (``doc_id``), the raw side
+    all documents.
     A text fails the base rules with under 50 words, or if over half its words
     lie in repeated three-word windows. Any other text is kept if its mean log
     ratio per n-gram is at least ``min_score``. With no trusted document at all
@@ -161,7 +159,7 @@ def judge_texts(docs: DataFrame, trusted_ids: DataFrame, min_score: float = -0.1
 
     A null text has no words. Repeated rows are judged each by itself.
     """
-    texts = _marked(docs.select("doc_id", "text"), trusted_ids, max_trusted)
+    texts = _marked(docs.select("doc_id", "text"), trusted_ids)
     ratios = GramRatios(gram_counts(texts.select("body", "trusted"), bits), bits)
 
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,10 +177,9 @@ def judge_texts(docs: DataFrame, trusted_ids: DataFrame, min_score: float = -0.1
                                  "n_repeat_words long, base_failed boolean, kept boolean, score double"))
 
 
-def kept_documents(docs: DataFrame, trusted_ids: DataFrame, min_score: float = -0.15, bits: int = 16,
-                   max_trusted: int = 20_000) -> DataFrame:
+def kept_documents(docs: DataFrame, trusted_ids: DataFrame, min_score: float = -0.15, bits: int = 16) -> DataFrame:
     """The documents that ``judge_texts`` keeps, with all their columns."""
-    texts = _marked(docs, trusted_ids, max_trusted)
+    texts = _marked(docs, trusted_ids)
     ratios = GramRatios(gram_counts(texts.select("body", "trusted"), bits), bits)
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

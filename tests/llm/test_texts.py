@@ -182,6 +182,12 @@ def test_quality_rules_on_odd_and_bad_texts(make_docs, odd_rows):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, r in found.items() if r["kept"]}
 
 
+def test_all_trusted_documents_count(spark):
+    docs = spark.range(20_100).selectExpr("id as doc_id", "'a' as text")
+    texts = quality_rules._marked(docs, docs.select("doc_id"))
+    assert quality_rules.gram_counts(texts).first()["trusted"] == 20_100
+
+
 def test_empty_tables(spark, make_docs):
     docs, items = make_docs([]), spark.createDataFrame([], "item_id long, text string")
     assert packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json")).count() == 0
