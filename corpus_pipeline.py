@@ -31,9 +31,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of every group of near duplicates."""
-    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy_id"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy_id"), "left_anti")
+    """One row, that with the smallest id, of every group of near duplicates; one without an id if none has any."""
+    # Row numbers tell repeated rows apart. They are written, as they may change when computed again.
+    rows = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "near_duplicates")
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    members = (groups.select(F.col("doc_id").alias("row"), "component_id")
+               .join(rows.select("row", F.col("doc.doc_id").alias("id")), "row"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    copies = members.select("row").join(kept, "row", "left_anti")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

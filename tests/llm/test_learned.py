@@ -78,6 +78,14 @@ def test_both_views_learn_quality(spark, make_docs, odd_rows):
     assert one_kind.where("kept").count() == len(found)
 
 
+def test_one_row_of_every_group_stays(spark, make_docs):
+    a, b, c = (prose(k, 80) for k in range(3))
+    docs = make_docs([(3, a), (3, a), (None, b), (9, b), (5, b), (5, b), (None, c), (None, c)])
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in left.collect()} == {(3, a), (5, b), (None, c)} and left.count() == 3
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, make_docs, odd_rows, tmp_path):
     leak = prose(77, 40)
     clean = [(100 + k, prose(k, 150)) for k in range(30)]
