@@ -21,7 +21,7 @@ from lakeworks.sources.tables import read_table
 VIEWS = ("words", "metadata")
 SYMBOLS = "#*$%&|<>!"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-HELD_OUT, LABELLED, POOL = "held out", "labelled", "pool"
+HELD_OUT, LABELLED, POOL, SPARE = "held out", "labelled", "pool", "spare"
 
 
 def _share(text: Column, characters: str) -> Column:
@@ -75,17 +75,20 @@ def train_views(sample: DataFrame, rounds: int = 3, sure: float = 3.0) -> dict[s
     return models
 
 
-def pick_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """Ids and labels of at most ``size`` labelled documents, every fourth held out, and of as many others."""
+def pick_labelled(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """Id, label and part of every labelled document: at most ``size`` to learn from, every fourth held out; others spare."""
     good = F.when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), 1.0).otherwise(0.0)
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min(good).alias("label"))
-    ids = docs.select("doc_id").where("doc_id is not null").distinct()
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     part = F.when(F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(4)) == 0, HELD_OUT).otherwise(LABELLED)
-    labelled = ids.join(known, "doc_id").orderBy(*order).limit(size).withColumn("part", part)
-    pool = (ids.join(known, "doc_id", "left_anti").orderBy(*order).limit(size)
-            .select("doc_id", F.lit(0.0).alias("label"), F.lit(POOL).alias("part")))
-    return labelled.union(pool)
+    picked = (known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+              .select("doc_id", part.alias("part")))
+    return known.join(picked, "doc_id", "left").select("doc_id", "label", F.coalesce("part", F.lit(SPARE)).alias("part"))
+
+
+def with_parts(docs: DataFrame, picked: DataFrame) -> DataFrame:
+    """Add ``label`` and ``part``: the picked documents, and all without a label as the pool."""
+    return (docs.join(picked, "doc_id", "left").fillna({"label": 0.0, "part": POOL})
+            .where(F.col("part") != SPARE))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, sample_size: int = 10_000) -> DataFrame:
@@ -94,23 +97,23 @@ def score_documents(docs: DataFrame, labels: DataFrame, sample_size: int = 10_00
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has
     ``doc_id``, ``quality`` and ``toxic`` (0 or 1). Other columns are ignored. A
     good document has quality 1 and isn't toxic. The classifiers are fitted on at
-    most ``sample_size`` labelled documents and as many others, picked by a hash
-    of the id. Returns ``doc_id``, ``words_score`` and ``metadata_score`` (log
+    most ``sample_size`` labelled documents, picked by a hash of the id, and on all
+    documents without a label. Returns ``doc_id``, ``words_score`` and ``metadata_score`` (log
     odds), ``score`` (probability of being good) and ``kept`` (at least one
     half). Null texts count as empty. If the labels hold only one verdict, every
     document gets that one; if they are too few to both fit and calibrate on good
     and bad documents, every document is kept.
     """
     docs = docs.select("doc_id", "text", "lang", "source")
-    picked = saved(pick_sample(docs, labels, sample_size), "cotraining")
-    found = {tuple(row) for row in picked.where(F.col("part") != POOL).select("part", "label").distinct().collect()}
+    picked = saved(pick_labelled(docs, labels, sample_size), "cotraining")
+    found = {tuple(row) for row in picked.where(F.col("part") != SPARE).select("part", "label").distinct().collect()}
     if len(found) < 4:
         labels_found = {label for _, label in found}
         verdict = labels_found.pop() if len(labels_found) == 1 else 1.0
         nothing = F.lit(0.0)
         return docs.select("doc_id", nothing.alias("words_score"), nothing.alias("metadata_score"),
                            F.lit(verdict).alias("score"), F.lit(verdict >= 0.5).alias("kept"))
-    sample = saved(with_views(docs.join(F.broadcast(picked), "doc_id")), "cotraining")
+    sample = saved(with_views(with_parts(docs, picked)), "cotraining")
     models = train_views(sample.where(F.col("part") != HELD_OUT))
 
     def score(rows: DataFrame) -> DataFrame:

@@ -78,6 +78,13 @@ def test_both_views_learn_quality(spark, make_docs, odd_rows):
     assert one_kind.where("kept").count() == len(found)
 
 
+def test_all_unlabelled_documents_are_in_the_pool(spark, make_docs):
+    docs = make_docs([(k, "a") for k in range(40)]).select("doc_id", "text")
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(8)], "doc_id long, quality int, toxic int")
+    parts = [r["part"] for r in cotraining.with_parts(docs, cotraining.pick_labelled(docs, labels, 5)).collect()]
+    assert (parts.count(cotraining.POOL), len(parts)) == (32, 37)
+
+
 def test_one_row_of_every_group_stays(spark, make_docs):
     a, b, c = (prose(k, 80) for k in range(3))
     docs = make_docs([(3, a), (3, a), (None, b), (9, b), (5, b), (5, b), (None, c), (None, c)])
