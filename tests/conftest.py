@@ -1,12 +1,10 @@
-"""Shared fixtures: one local Spark session and DuckDB over the same Parquet tables."""
+"""Shared fixtures: one local Spark session and the folders of test tables."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -45,53 +43,3 @@ def spark() -> SparkSession:
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
-
-
-def duck_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` on DuckDB with every Parquet table of ``base_dir`` as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in os.listdir(base_dir):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(base_dir, name)}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6)
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    try:
-        from decimal import Decimal
-        if isinstance(v, Decimal):
-            return float(v)
-    except Exception:
-        pass
-    return v
-
-
-def _key(row):
-    return tuple((0, "") if v is None else (1, repr(v)) for v in row)
-
-
-def assert_same_rows(df, base_dir: str, sql: str, rel: float = 1e-9) -> None:
-    """The DataFrame holds the same multiset of rows as ``sql`` run on DuckDB."""
-    cols, expected = duck_rows(base_dir, sql)
-    actual = [tuple(r) for r in df.collect()]
-    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    assert len(actual) == len(expected), (len(actual), len(expected))
-    a = sorted((tuple(_norm(v) for v in r) for r in actual), key=_key)
-    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
-    for ra, re_ in zip(a, e):
-        for va, ve in zip(ra, re_):
-            if isinstance(va, float) and isinstance(ve, float):
-                assert math.isclose(va, ve, rel_tol=rel, abs_tol=1e-6), (ra, re_)
-            else:
-                assert va == ve, (ra, re_)

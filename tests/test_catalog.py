@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.plans import catalog as cj
 from lakeworks.operators import integrity as ig
-from conftest import assert_same_rows
+from duck import assert_same_rows
 
 CASES = [
     (cj.product_descriptions, cj.PRODUCT_DESCRIPTIONS_SQL),

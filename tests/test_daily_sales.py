@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators import history as hs
 from lakeworks.plans import daily_sales as ds
-from conftest import assert_same_rows
+from duck import assert_same_rows
 
 CASES = [
     (ds.normalize_daily_sales, ds.NORMALIZE_DAILY_SALES_SQL),

@@ -12,7 +12,7 @@ from lakeworks.plans import daily_sales as ds
 from lakeworks.plans import lakehouse as lh
 from lakeworks.sources import files
 from lakeworks.streaming import loads
-from conftest import assert_same_rows
+from duck import assert_same_rows
 
 
 def test_ingest_keeps_filed_months_and_sizes_files(spark, sf_dir):

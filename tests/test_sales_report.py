@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lakeworks.plans import sales_report as sr
-from conftest import assert_same_rows
+from duck import assert_same_rows
 
 CASES = [
     (sr.total_sales, sr.TOTAL_SALES_SQL),

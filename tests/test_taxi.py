@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators import ml, sampling
 from lakeworks.plans import taxi
-from conftest import assert_same_rows, duck_rows
+from duck import assert_same_rows, duck_rows
 
 CASES = [
     (taxi.prepare_taxi_trips, taxi.PREPARE_TAXI_TRIPS_SQL),
