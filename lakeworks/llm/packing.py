@@ -35,17 +35,18 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            texts, rows = batch.column("text").to_pylist(), []
-            for part in chunks(texts):
-                for i, ids in enumerate(encoder(tokenizer_path).encode(texts[part]), part.start):
-                    ids += end
-                    size = len(ids) // 4
-                    first = (size - 1) % max_length + 1
-                    bounds = [0, *range(first, size + 1, max_length)]
-                    rows += ((i, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
+            rows, done = [], 0
+            for texts in chunks(batch.column("text")):
+                ids, ends = encoder(tokenizer_path).encode(texts)
+                data = np.insert(ids, ends[1:], end_id).astype("<u4", copy=False)
+                ends = ends + np.arange(len(ends))
+                for i, (begin, end) in enumerate(zip(ends.tolist(), ends[1:].tolist()), done):
+                    first = (end - begin - 1) % max_length + 1
+                    bounds = [0, *range(first, end - begin + 1, max_length)]
+                    rows += ((i, k, a, b - a, zlib.crc32(data[begin + a:begin + b]))
                              for k, (a, b) in enumerate(zip(bounds, bounds[1:])))
+                done += len(texts)
             at, *columns = np.array(rows, np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(at)), pa.array(columns[0].astype(np.int32)),

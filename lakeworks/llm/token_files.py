@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -104,26 +105,25 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_path).encode
-        width = "<u2" if encoder(tokenizer_path).tokenizer.get_vocab_size() <= 1 << 16 > end_id else "<u4"
         part, number = TaskContext.get().partitionId(), 0
         names: list = []
         held: list[np.ndarray] = []
 
         def block() -> pa.RecordBatch:
-            ends = np.cumsum([0, *map(len, held)])
+            ends, ids = np.cumsum([0, *map(len, held)]), np.concatenate(held)
+            width = "<u2" if ids.max() < 1 << 16 else "<u4"
             return pa.RecordBatch.from_arrays(
                 [pa.array([part]), pa.array([number]), pa.array([int(ends[-1])]), pa.array([width[1:]]),
                  pa.array([names], pa.list_(id_arrow)), pa.array([EliasFano.of(ends).to_bytes()]),
-                 pa.array([np.concatenate(held).astype(width).tobytes()])],
+                 pa.array([ids.astype(width).tobytes()])],
                 ["part", "number", "n_tokens", "id_type", "doc_ids", "boundaries", "ids"])
 
         for batch in batches:
-            id_arrow, ids_of = batch.column("doc_id").type, batch.column("doc_id").to_pylist()
-            texts = batch.column("text").to_pylist()
-            for some in chunks(texts):
-                for name, ids in zip(ids_of[some], encode(texts[some])):
-                    names.append(name)
-                    held.append(np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id)))
+            id_arrow, ids_of = batch.column("doc_id").type, iter(batch.column("doc_id").to_pylist())
+            for texts in chunks(batch.column("text")):
+                ids, ends = encode(texts)
+                names += islice(ids_of, len(texts))
+                held += np.split(np.insert(ids, ends[1:], end_id), (ends + np.arange(len(ends)))[1:-1])
                 if sum(map(len, held)) >= BLOCK_IDS:
                     yield block()
                     names, held, number = [], [], number + 1

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: A space beside other white space or at either end of the text.
-UNEVEN_SPACE = re.compile(r" (?:\s|\Z|(?<=\s )|(?<=\A ))")
-CHARS_AT_ONCE = 1 << 21
-WORDS_AT_ONCE = 50
-#: How vocabularies write the end of a word, or else the space before it.
-WORD_END, SPACE = "</w>", "\u0120"
+BYTES_AT_ONCE = 1 << 23
+#: White space as any of the supported vocabularies sees it.
+SPACES = r"\s\p{Z}\x0b\x1c-\x1f\x{85}"
+
+#: A word that no vocabulary changes but for its case before it merges letters.
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,86 +26,130 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def chunks(texts: pa.Array) -> list[pa.Array]:
+    """Cut an array of texts into runs of a bounded number of bytes, or of one text."""
+    number = pc.cumulative_sum(pc.binary_length(texts)).to_numpy() // BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(texts)]
+    return [texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b]
+
+
+def segments(texts: pa.Array) -> pa.ListArray:
+    """Cut texts before every blank or line end that follows something else than white space."""
+    mark = next(c for c in map(chr, range(0xE000, 0x110000)) if not pc.any(pc.match_substring(texts, c)).as_py())
+    if pc.any(pc.match_substring_regex(texts, rf"[{SPACES}][ \n]")).as_py():
+        marked = pc.replace_substring_regex(texts, rf"([^{SPACES}])([ \n])", rf"\1{mark}\2")
+    else:  # the same cuts, found faster
+        marked = pc.replace_substring(pc.replace_substring(texts, " ", f"{mark} "), "\n", f"{mark}\n")
+    return pc.split_pattern(marked, mark)
+
+
 class TextEncoder:
-    """Encodes texts with a vocabulary file of the tokenizers library.
-
-    For vocabularies that never merge across a single space between two words, nor
-    letters with punctuation, such as the usual byte-level ones and those with
-    word ends. The ids of a text are then those of its words, each with the space
-    before it, one after the other. A bounded table keeps the ids of words seen
-    before. Texts with other white space next to a space are encoded as a whole.
-    Strings that look like special tokens are ordinary text.
+    """Encodes texts segment by segment, and remembers the ids of segments seen before.
+
+    For vocabularies without tokens that go on after white space has followed
+    something else. That holds for the usual byte-level ones, those with word ends
+    and those with word starts: the ids of a text are then those of its segments,
+    one after the other.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.max_words = max_words
-        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
-        self.at_end = any(token.endswith(WORD_END) for token in tokens)
-        self.edges = np.array([token.endswith(WORD_END) if self.at_end else token.startswith(SPACE) for token in tokens])
-        self.stops = dict(zip(".,", self._ids([".", ","])))
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _learn(self, words: list[str]) -> None:
-        """Learn the ids of words with a space before them.
-
-        A full stop or comma after a letter is a token of its own, so only the
-        word before it is encoded. Words of letters alone are encoded many in
-        one text, where the tokens themselves show which begin or end a word.
+    def __init__(self, encode_segments: Callable[[list[str]], Iterable[list[int]]], tails: str = "",
+                 max_segments: int = 1_000_000):
+        """``encode_segments`` gives the ids of each of a list of segments.
+
+        ``tails`` are signs that never share a token with a letter before them, so
+        that a word and what follows it can be remembered apart.
         """
-        stopped = {word: word[:-1] for word in words if word[-1] in ".," and word[-2:-1].lower().isalpha()}
-        new = {stopped.get(word, word) for word in words}
-        new = [word for word in new if word not in self.later]
-        letters, others = [word for word in new if word.isalpha()], [word for word in new if not word.isalpha()]
-        parts = [letters[at:at + WORDS_AT_ONCE] for at in range(0, len(letters), WORDS_AT_ONCE)]
-        joined = self.tokenizer.encode_batch_fast([f" {' '.join(part)}" for part in parts], add_special_tokens=False)
-        for part, encoded in zip(parts, joined):
-            ids = np.array(encoded.ids, "<u4")
-            edges = np.flatnonzero(self.edges[ids])
-            cuts = [0, *(4 * edges + 4).tolist()] if self.at_end else [*(4 * edges).tolist(), 4 * len(ids)]
-            if len(cuts) == len(part) + 1:
-                data = ids.tobytes()
-                self.later.update(zip(part, (data[a:b] for a, b in zip(cuts, cuts[1:]))))
-            else:  # some letters are more than one character in the form that is encoded
-                others += part
-        self.later.update(zip(others, self._ids([f" {word}" for word in others])))
-        self.later.update((word, self.later[core] + self.stops[word[-1]]) for word, core in stopped.items())
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of every text as little-endian unsigned 32-bit integers."""
-        if len(self.first) + len(self.later) > self.max_words:
-            # The words met first are the common ones.
-            self.first, self.later = {}, dict(islice(self.later.items(), self.max_words // 2))
-        whole = [i for i, text in enumerate(texts) if UNEVEN_SPACE.search(text)]
-        as_whole = dict(zip(whole, self._ids([texts[i] for i in whole])))
-        split = [[] if i in as_whole else text.split(" ") for i, text in enumerate(texts)]
-        new = [word for word in {words[0] for words in split if words} if word not in self.first]
-        self.first.update(zip(new, self._ids(new)))
-        self._learn([word for word in set().union(*(words[1:] for words in split)) if word not in self.later])
-        return [as_whole[i] if i in as_whole else
-                self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
-                for i, words in enumerate(split)]
+        self.encode_segments, self.tails, self.max_segments = encode_segments, tails, max_segments
+        self.numbers = {"": 0}
+        self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(2, np.int64)
+
+    def _add(self, segments: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.numbers.update(zip(segments, range(len(self.numbers), len(self.numbers) + len(segments))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes))
+
+    def _look_up(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of these segments one after the other, and where each one's begin, with the end of the last."""
+        first = self.bounds[numbers]
+        sizes = self.bounds[numbers + 1] - first
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+    def _learn(self, new: list[str]) -> None:
+        cores = [segment.rstrip(self.tails) for segment in new] if self.tails else new
+        joined = [(segment, core, segment[len(core):]) for segment, core in zip(new, cores)
+                  if len(core) < len(segment) and core[-1:].isalpha()]
+        atoms = dict.fromkeys(new)
+        for segment, core, tail in joined:
+            del atoms[segment]
+        atoms.update(dict.fromkeys(x for parts in joined for x in parts[1:]))
+        atoms = [x for x in atoms if x not in self.numbers]
+        ids, sizes = [], []
+        for found in self.encode_segments(atoms):
+            ids += found
+            sizes.append(len(found))
+        self._add(atoms, np.array(ids, np.uint32), np.array(sizes, np.int64))
+        ids, ends = self._look_up(np.array([self.numbers[x] for parts in joined for x in parts[1:]], np.int64))
+        self._add([parts[0] for parts in joined], ids, np.diff(ends[::2]))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after the other, and where each text's begin, with the end of the last."""
+        if len(self.numbers) > self.max_segments:
+            kept = self.max_segments // 2 + 1  # the segments met first are the common ones
+            self.numbers = dict(islice(self.numbers.items(), kept))
+            self.bounds = self.bounds[:kept + 1]
+            self.ids = self.ids[:self.bounds[-1]]
+        parts = segments(texts)
+        coded = parts.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        numbers = np.fromiter((self.numbers.get(segment, -1) for segment in distinct), np.int64, len(distinct))
+        if len(unknown := np.flatnonzero(numbers < 0)):
+            new = [distinct[i] for i in unknown]
+            self._learn(new)
+            numbers[unknown] = [self.numbers[segment] for segment in new]
+        ids, ends = self._look_up(numbers[coded.indices.to_numpy()])
+        offsets = parts.offsets.to_numpy()
+        return ids, ends[offsets - offsets[0]]
+
+
+def byte_letters() -> str:
+    """How byte-level vocabularies write each of the 256 bytes: printable ones as they are, others from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return "".join(chr(byte if byte in printable else next(others)) for byte in range(256))
+
+
+def vocabulary_ids(path: str, plain: bool = False) -> Callable[[list[str]], Iterator[list[int]]]:
+    """Encodes segments with a byte-level vocabulary file of the tokenizers library.
+
+    With ``plain``, strings that look like special tokens are ordinary text.
+    Single words of Latin letters go straight to the library's merging step: its
+    normalising and cutting steps do no more to them than to set lower case.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = plain
+    merge, letters = tokenizer.model.tokenize, byte_letters()
+    has_case, has_spaces = (bool(tokenizer.encode(x, add_special_tokens=False).tokens[0] == y)
+                            for x, y in (("A", "A"), (" a", f"{letters[32]}a")))
+
+    def encode(new: list[str]) -> Iterator[list[int]]:
+        latin = [LATIN_WORD.fullmatch(x) is not None for x in new]
+        others = iter(tokenizer.encode_batch_fast([x for x, known in zip(new, latin) if not known],
+                                                  add_special_tokens=False))
+        for word, known in zip(new, latin):
+            if not known:
+                yield next(others).ids
+                continue
+            word = word if has_case else word.lower()
+            word = word if has_spaces else word.lstrip(" ")
+            word = word.replace(" ", letters[32]) if word.isascii() else "".join(letters[x] for x in word.encode())
+            yield [token.id for token in merge(word)]
+
+    return encode
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, plain: bool = False) -> TextEncoder:
     """The encoder of a vocabulary file, kept for the life of the Python worker."""
-    return TextEncoder(path)
-
-
-def chunks(texts: list[str]) -> list[slice]:
-    """Cut a list of texts into runs of a bounded number of characters, or of one text."""
-    cuts, size = [0], 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > CHARS_AT_ONCE:
-            cuts.append(i)
-            size = 0
-        size += len(text)
-    return [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(texts)]) if a < b]
+    return TextEncoder(vocabulary_ids(path, plain), "!#$%&*,.?|")

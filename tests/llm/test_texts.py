@@ -4,28 +4,43 @@ import hashlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from made_up_texts import prose
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeworks.llm import decontamination, line_dedup, packing, quality_rules, repeated_text, token_files
-from lakeworks.llm.tokens import TextEncoder, tokenizer_file
+from lakeworks.llm.tokens import TextEncoder, tokenizer_file, vocabulary_ids
+
+
+ODD_SPACES = ["", " ", "  ", " x", "x ", "a  b c", "a   b \n\n c", "end\n", "\ttab\r\n x", "日本語 \u3000 x", "a\x1c b", "\ue000 a b",
+              "it's 12 345, no?!", "é é ΑΣ σ İ", "a <|endoftext|> b", "a<|endoftext|>b  <|startoftext|> c."]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembered_words_give_the_same_ids(name, odd_rows):
-    texts = [t or "" for _, t in odd_rows] + [" x", "x ", "a  b c", "it's 12 345, <|endoftext|>", "é é ΑΣ σ İ"]
-    plain = Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
-    encoder = TextEncoder(tokenizer_file(name), max_words=20)
+@pytest.mark.parametrize("plain", [False, True])
+def test_remembered_words_give_the_same_ids(name, plain, odd_rows):
+    texts = [t or "" for _, t in odd_rows] + ODD_SPACES
+    library = Tokenizer.from_file(tokenizer_file(name))
+    library.encode_special_tokens = plain
+    encoder = TextEncoder(vocabulary_ids(tokenizer_file(name), plain), ",.?!", max_segments=20)
     for _ in range(2):
-        assert encoder.encode(texts) == [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes()
-                                         for t in texts]
+        ids, ends = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [
+            library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_packing_places_every_piece_once(make_docs, odd_rows):
-    rows = packing.pack_documents(make_docs(odd_rows), tokenizer_file("byte_bpe_50k.json"), max_length=64).collect()
+    texts = [*odd_rows, *((50 + k, text) for k, text in enumerate(ODD_SPACES))]
+    rows = packing.pack_documents(make_docs(texts), tokenizer_file("byte_bpe_50k.json"), max_length=64).collect()
+    library, expected = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), set()
+    for i, text in texts:
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
+        cuts = [0, *range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)]
+        expected |= {(i, k, a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes()))
+                     for k, (a, b) in enumerate(zip(cuts, cuts[1:]))}
+    assert len(rows) == len(expected) and {tuple(r)[:5] for r in rows} == expected
     sequences: dict = {}
     for r in rows:
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
@@ -35,9 +50,7 @@ def test_packing_places_every_piece_once(make_docs, odd_rows):
             assert offset == ends[-1]
             ends.append(offset + length)
         assert ends[-1] <= 64
-    total = sum(r["length"] for r in rows)
-    assert {r["doc_id"] for r in rows} == {i for i, _ in odd_rows}
-    assert len(sequences) <= -(-total // 64) + 1
+    assert len(sequences) <= -(-sum(r["length"] for r in rows) // 64) + 1
 
 
 def test_packing_uses_up_a_histogram():
