@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from lakeworks.sources.tables import run_dir
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
+def saved(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder on shared storage and read it back.
 
     Ends the lineage: what is read later survives lost executors and is not
     computed twice.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -26,9 +26,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def chunks(texts: pa.Array) -> list[pa.Array]:
-    """Cut an array of texts into runs of a bounded number of bytes, or of one text."""
-    number = pc.cumulative_sum(pc.binary_length(texts)).to_numpy() // BYTES_AT_ONCE
+def chunks(texts: pa.Array, size: int = BYTES_AT_ONCE) -> list[pa.Array]:
+    """Cut an array of texts into runs of about ``size`` bytes, or of one text."""
+    number = pc.cumulative_sum(pc.binary_length(texts)).to_numpy() // size
     cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(texts)]
     return [texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b]
 
