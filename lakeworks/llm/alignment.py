@@ -10,7 +10,6 @@ across a boundary is put together from what its pieces found.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -95,7 +94,7 @@ def _tokens(side: Side, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _align(texts: pa.Array, a: Side, b: Side, labels: pa.Array) -> Iterator[tuple]:
-    """Per text: numbers of tokens on both sides, number of groups, their checksum and their linked pairs."""
+    """Per text: numbers of tokens on both sides, number of groups, the groups as text and their linked pairs."""
     texts = with_space(texts)
     (ids_a, bounds_a, same_a), (ids_b, bounds_b, same_b) = _tokens(a, texts), _tokens(b, texts)
     if not (same := same_a & same_b).all():
@@ -115,27 +114,22 @@ def _align(texts: pa.Array, a: Side, b: Side, labels: pa.Array) -> Iterator[tupl
     written, at = joined(labels, order)
     groups = np.searchsorted(last_a, bounds_a)
     for (a0, a1), (b0, b1), (g0, g1) in zip(*(zip(x.tolist(), x[1:].tolist()) for x in (bounds_a, bounds_b, groups))):
-        text = written[at[a0 + b0] + 1:at[a1 + b1]]
-        yield a1 - a0, b1 - b0, g1 - g0, hashlib.sha256(text).hexdigest() if len(text) else "", pairs[g0:g1]
+        yield a1 - a0, b1 - b0, g1 - g0, bytes(written[at[a0 + b0] + 1:at[a1 + b1]]), pairs[g0:g1]
 
 
-def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
-    """Groups of tokens of two vocabularies per document, and how usual its links are in the corpus.
+def token_groups(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
+    """Groups of tokens of two vocabularies that cover the same bytes, per document.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Each text is
     encoded with a space before it by the byte-level vocabulary at ``byte_path`` and
     by the SentencePiece vocabulary at ``piece_path``. The last tokens of a group end
-    together: they are linked. Returns ``doc_id``, ``n_a``, ``n_b``, ``n_groups``,
-    ``n_links``, ``n_best`` (links whose pair of ids is linked most often of all pairs
-    with that second id), ``count_sum`` (how often the pair of each link is linked in
-    the corpus, added up) and ``groups_sha256``.
+    together: they are linked. Returns ``doc_id``, the numbers of tokens ``n_a`` and
+    ``n_b`` and of groups ``n_groups``, the ``groups`` in order, written like
+    ``a1,a2|b1;a3|b2,b3``, and ``pairs``: for each link, the first id times the size of
+    the second vocabulary plus the second id.
 
     A text that is null, empty or not the same once its tokens are joined has no
-    tokens: zeros and an empty checksum. Repeated rows each give a row and count.
-
-    In a link, one token's bytes end with the other's. So there are no more
-    different pairs than characters in both vocabularies, and their counts fit in
-    the driver whatever the corpus.
+    tokens: zeros and an empty string. Repeated rows each give a row and count.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -144,17 +138,33 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFra
         for batch in batches:
             done = 0
             for texts in chunks(batch.column("text"), BYTES_ALIGNED_AT_ONCE):
-                n_a, n_b, n_groups, sums, pairs = zip(*_align(texts, a, b, labels))
+                n_a, n_b, n_groups, groups, pairs = zip(*_align(texts, a, b, labels))
                 offsets = np.append(0, np.cumsum(n_groups)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(done, len(texts)), *(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)),
-                     pa.array(sums), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(pairs)))],
-                    ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs"])
+                     pa.array(groups, pa.binary()).cast(pa.string()),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(pairs)))],
+                    ["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs"])
                 done += len(texts)
 
-    aligned = saved(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        align, f"doc_id {id_type}, n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>"),
-        "alignment", compression="zstd")
+    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            .mapInArrow(align, f"doc_id {id_type}, n_a long, n_b long, n_groups long, groups string, pairs array<long>"))
+
+
+def link_figures(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
+    """Numbers and checksum of every document's token groups, and how usual its links are in the corpus.
+
+    Besides what ``token_groups`` counts, returns ``n_links``; ``n_best``, the links
+    whose pair of ids is linked most often of all pairs with that second id;
+    ``count_sum``, how often the pair of each link is linked in the corpus, added
+    up; and ``groups_sha256``, empty for a text without tokens.
+
+    In a link, one token's bytes end with the other's. So there are no more
+    different pairs than characters in both vocabularies, and their counts fit in
+    the driver whatever the corpus.
+    """
+    checksum = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = saved(token_groups(docs, byte_path, piece_path).withColumn("groups", checksum), "alignment", "zstd")
     counts = aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").count().orderBy("pair").toArrow()
     pair, count = counts.column("pair").to_numpy(), counts.column("count").to_numpy()
     second = pair % sides(byte_path, piece_path)[1].size
@@ -167,18 +177,17 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFra
             links = batch.column("pairs")
             at = np.searchsorted(pair, links.flatten().to_numpy())
             ends = links.offsets.to_numpy() - links.offsets[0].as_py()
-            n_best, total = (np.diff(np.append(0, np.cumsum(x[at]))[ends]) for x in (best, count))
-            of = batch.column
-            yield pa.RecordBatch.from_arrays(
-                [of("doc_id"), of("n_a"), of("n_b"), of("n_groups"), of("n_groups"), pa.array(n_best), pa.array(total),
-                 of("groups_sha256")],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+            figures = (pa.array(np.diff(np.append(0, np.cumsum(x[at]))[ends])) for x in (best, count))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *figures],
+                                             [*batch.schema.names[:-1], "n_best", "count_sum"])
 
-    return aligned.mapInArrow(weigh, f"doc_id {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, "
-                                     "count_sum long, groups_sha256 string")
+    schema = aligned.drop("pairs").schema.add("n_best", "long").add("count_sum", "long")
+    return aligned.mapInArrow(weigh, schema).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"))
 
 
 def document_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the byte-level and the SentencePiece tokens of every document match."""
-    return align_documents(read_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+    return link_figures(read_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
                            tokenizer_file("piece_bpe_32k.model"))

@@ -10,7 +10,6 @@ time proportional to the text's length, however long it is.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 from string import punctuation
@@ -149,42 +148,63 @@ def joined(table: pa.Array, ids: np.ndarray) -> tuple[memoryview, np.ndarray]:
     return memoryview(found.buffers()[2] or b""), offsets
 
 
-def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
-    """Encode every text with an end id, and decode the ids again.
+def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
+    """Piece ids of every text, with the end id last: ``doc_id`` and ``ids``.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns
-    ``doc_id``, ``n_tokens`` (end id included), ``ids_sha256`` of the decimal ids
-    joined by spaces, and ``decoded_sha256`` of the decoded text. A null or empty
-    text has the end id alone and decodes to an empty text. Repeated rows and rows
-    without an id each give a row.
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A null or empty
+    text has the end id alone. Repeated rows and rows without an id each give a row.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, encoder = piece_encoder(model_path)
-        decimals = pa.array([b" %d" % i for i in range(len(vocabulary.names))], pa.large_binary())
-        contents = pa.array(vocabulary.bytes_of, pa.large_binary())
         for batch in batches:
-            rows = []
+            done = 0
             for texts in chunks(batch.column("text")):
                 ids, ends = encoder.encode(with_space(texts))
-                ids = np.insert(ids, ends[1:], vocabulary.end_id)
-                ends = ends + np.arange(len(ends))
-                numbers, number_at = joined(decimals, ids)
-                decoded, decoded_at = joined(contents, ids)
-                for a, b in zip(ends.tolist(), ends[1:].tolist()):
-                    # Both begin with a space that isn't part of them.
-                    rows.append((b - a, hashlib.sha256(numbers[number_at[a] + 1:number_at[b]]).hexdigest(),
-                                 hashlib.sha256(decoded[decoded_at[a] + 1:decoded_at[b]]).hexdigest()))
-            columns = zip(*rows) if rows else [()] * 3
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string())))],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                ids = np.insert(ids, ends[1:], vocabulary.end_id).astype(np.int32)
+                ends = (ends + np.arange(len(ends))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(done, len(texts)), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))],
+                    ["doc_id", "ids"])
+                done += len(texts)
 
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .mapInArrow(encode, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string"))
+            .mapInArrow(encode, f"doc_id {id_type}, ids array<int>"))
+
+
+def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
+    """Adds ``text``, what ``ids`` (array of int) stand for, to rows of ``doc_id`` and ``ids``.
+
+    The space that counts as standing before a text isn't part of it. Bytes that
+    form no character become replacement characters.
+    """
+    schema = encoded.select("doc_id", "ids").schema
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contents = pa.array(piece_encoder(model_path)[0].bytes_of, pa.large_binary())
+        for batch in batches:
+            lists = batch.column("ids")
+            data, at = joined(contents, lists.flatten().to_numpy())
+            ends = at[lists.offsets.to_numpy() - lists.offsets[0].as_py()].tolist()
+            yield batch.append_column("text", pa.array(
+                [bytes(data[a:b]).decode("utf-8", "replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]))
+
+    return encoded.select("doc_id", "ids").mapInArrow(decode, schema.add("text", "string"))
+
+
+def encoding_figures(docs: DataFrame, model_path: str) -> DataFrame:
+    """Encode every text, decode the ids again, and return checksums of both.
+
+    Returns ``doc_id``, ``n_tokens`` (end id included), ``ids_sha256`` of the decimal
+    ids joined by spaces, and ``decoded_sha256`` of the decoded text.
+    """
+    return (decode_documents(encode_documents(docs, model_path), model_path)
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                    F.sha2("text", 256).alias("decoded_sha256")))
 
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and checksums of every document's pieces, and the checksum of what they decode to."""
-    return encode_and_decode(read_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return encoding_figures(read_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))

@@ -7,7 +7,7 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from lakeworks.llm.alignment import align_documents, common_ends
+from lakeworks.llm.alignment import common_ends, link_figures
 from lakeworks.llm.tokens import byte_letters, tokenizer_file
 
 A, B = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
@@ -62,9 +62,9 @@ def test_alignment_matches_merging_by_hand(make_docs, odd_rows):
     texts = ["a▁b", "naïve café 日本語", "<|endoftext|> </s>", "  two  spaces\n\n", "🙂🙂", "\0", "no.,?! 1.5"]
     rows = [(i, text and text[:9000]) for i, text in odd_rows] + [(50 + k, text) for k, text in enumerate(texts)]
     rows += [(4, "again"), (None, "no id")]
-    found = align_documents(make_docs(rows), A, B).collect()
+    found = link_figures(make_docs(rows), A, B).collect()
     assert sorted(map(tuple, found), key=str) == sorted(_by_hand(rows), key=str)
 
 
 def test_empty_table(make_docs):
-    assert align_documents(make_docs([]), A, B).count() == 0
+    assert link_figures(make_docs([]), A, B).count() == 0

@@ -6,7 +6,7 @@ import random
 import pytest
 import sentencepiece
 
-from lakeworks.llm.pieces import SPACE, PieceVocabulary, encode_and_decode
+from lakeworks.llm.pieces import SPACE, PieceVocabulary, encoding_figures
 from lakeworks.llm.tokens import tokenizer_file
 
 MODEL = tokenizer_file("piece_bpe_32k.model")
@@ -37,8 +37,8 @@ def test_documents_match_the_library(library, make_docs, odd_rows):
         ids = [*library.encode(text or ""), library.eos_id()]
         expected.append((i, len(ids), *(hashlib.sha256(x.encode()).hexdigest()
                                         for x in (" ".join(map(str, ids)), library.decode(ids)))))
-    assert sorted(map(tuple, encode_and_decode(make_docs(rows), MODEL).collect()), key=str) == sorted(expected, key=str)
+    assert sorted(map(tuple, encoding_figures(make_docs(rows), MODEL).collect()), key=str) == sorted(expected, key=str)
 
 
 def test_empty_table(make_docs):
-    assert encode_and_decode(make_docs([]), MODEL).count() == 0
+    assert encoding_figures(make_docs([]), MODEL).count() == 0
