@@ -16,13 +16,16 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from lakeworks.llm.frames import text_bytes
+from lakeworks.llm.frames import saved, text_bytes
 from lakeworks.sources.tables import read_table
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 GRAMS_AT_ONCE = 1_000_000
+#: Bitmaps sent to every task, of 4 KB for 32,768 neighbouring ids each.
+MOST_BITMAPS = 1 << 14
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -139,11 +142,25 @@ FIGURES = pa.schema([(name, pa.int64()) for name in ("n_words", "word_chars", "n
 
 
 def _marked(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """The documents as rows ``doc``, with ``body`` (their text as bytes) and ``trusted``."""
+    """The documents as rows ``doc``, with ``body`` (their text as bytes) and ``trusted``.
+
+    Trusted whole-number ids are sent to the texts as bitmaps, so no text moves. Only
+    ids that would fill more than ``MOST_BITMAPS`` of them are joined with the texts.
+    """
     ids = trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
-    return (docs.select(F.struct("*").alias("doc"))
-            .join(ids, F.col("doc.doc_id") == F.col("trusted_id"), "left")
-            .select("doc", text_bytes("doc.text").alias("body"), F.col("trusted_id").isNotNull().alias("trusted")))
+    rows = docs.select(F.struct("*").alias("doc"), text_bytes("text").alias("body"))
+    if isinstance(docs.schema["doc_id"].dataType, IntegralType):
+        bitmaps = saved(ids.groupBy(F.bitmap_bucket_number("trusted_id").alias("bucket"))
+                        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("trusted_id")).alias("bits")), "trusted_ids")
+        if bitmaps.count() <= MOST_BITMAPS:
+            bit = F.bitmap_bit_position("doc.doc_id")
+            byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+            is_set = F.expr("shiftright(byte, cast(bit % 8 as int)) & 1") == 1
+            return (rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number("doc.doc_id") == F.col("bucket"), "left")
+                    .select("doc", "body", bit.alias("bit"), byte.alias("byte"))
+                    .select("doc", "body", F.coalesce(is_set, F.lit(False)).alias("trusted")))
+    return (rows.join(ids, F.col("doc.doc_id") == F.col("trusted_id"), "left")
+            .select("doc", "body", F.col("trusted_id").isNotNull().alias("trusted")))
 
 
 def judge_texts(docs: DataFrame, trusted_ids: DataFrame, min_score: float = -0.15, bits: int = 16) -> DataFrame:

@@ -195,10 +195,16 @@ def test_quality_rules_on_odd_and_bad_texts(make_docs, odd_rows):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, r in found.items() if r["kept"]}
 
 
-def test_all_trusted_documents_count(spark):
-    docs = spark.range(20_100).selectExpr("id as doc_id", "'a' as text")
-    texts = quality_rules._marked(docs, docs.select("doc_id"))
-    assert quality_rules.gram_counts(texts).first()["trusted"] == 20_100
+@pytest.mark.parametrize("most_bitmaps", [quality_rules.MOST_BITMAPS, 0])
+def test_all_trusted_documents_count(spark, monkeypatch, most_bitmaps):
+    monkeypatch.setattr(quality_rules, "MOST_BITMAPS", most_bitmaps)
+    docs = spark.range(-50, 70_000).selectExpr("nullif(id, 7) as doc_id", "'a' as text")
+    trusted = spark.range(-50, 140_000, 3).selectExpr("nullif(id, 10) as doc_id")
+    marked = quality_rules._marked(docs, trusted)
+    assert marked.count() == 70_050
+    found = {r[0] for r in marked.where("trusted").select("doc.doc_id").collect()}
+    assert found == {i for i in range(-50, 70_000, 3) if i not in (7, 10)}
+    assert quality_rules.gram_counts(marked).first()["trusted"] == len(found)
 
 
 def test_empty_tables(spark, make_docs):
