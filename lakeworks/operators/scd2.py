@@ -94,3 +94,26 @@ def merge(existing: DataFrame, obs: DataFrame, key: str, attrs: Sequence[str], s
               .withColumn("IsCurrent", F.when(F.col("_closes"), F.lit(0)).otherwise(F.col("IsCurrent")).cast("long")))
     cols = [surrogate, key, *attrs, "ValidFrom", "ValidTo", "IsCurrent"]
     return closed.select(*cols).unionByName(numbered.select(*cols))
+
+
+def keys_as_of(rows: DataFrame, dim: DataFrame, key: str, day: str, dim_key: str, surrogate: str) -> DataFrame:
+    """Add the surrogate key of the version of ``key`` that was valid at midnight of ``day``.
+
+    A null day, or one before all versions, takes the first version. The key is
+    null only if the dimension lacks the business key. Versions are looked up once
+    per distinct pair of key and day: both lists are merged in date order, so a key
+    costs as many rows as it has versions and days. The pairs then go back to the
+    rows, which spreads even a very busy key over its days.
+    """
+    pairs = rows.select(F.col(key).alias("_k"), F.col(day).alias("_d")).distinct()
+    versions = dim.select(F.col(dim_key).alias("_k"), F.col("ValidFrom").cast("date").alias("_d"),
+                          F.col(surrogate).alias("_v"))
+    sequence = Window.partitionBy("_k").orderBy(F.col("_d").asc_nulls_first(), F.col("_v").asc_nulls_last())
+    until_now = sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    onward = sequence.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    found = (versions.unionByName(pairs.withColumn("_v", F.lit(None).cast(dim.schema[surrogate].dataType)))
+             .withColumn("_found", F.coalesce(F.last("_v", ignorenulls=True).over(until_now),
+                                              F.first("_v", ignorenulls=True).over(onward)))
+             .where("_v is null").select("_k", "_d", F.col("_found").alias(surrogate)))
+    return (rows.join(found, rows[key].eqNullSafe(found["_k"]) & rows[day].eqNullSafe(found["_d"]), "left")
+            .drop("_k", "_d"))

@@ -338,7 +338,8 @@ def customer_observations(raw: DataFrame) -> DataFrame:
     return _observations(raw, "customer_id", CUSTOMER_ATTRIBUTES).withColumnRenamed("customer_id", "CustomerID")
 
 
-def _scd2_from_raw(raw: DataFrame) -> DataFrame:
+def customer_dimension(raw: DataFrame) -> DataFrame:
+    """All versions of every customer in the raw rows."""
     return scd2.build(customer_observations(raw), "CustomerID", list(CUSTOMER_ATTRIBUTES.values()), "CustomerKey")
 
 
@@ -355,11 +356,19 @@ SELECT ROW_NUMBER() OVER (ORDER BY ProductId COLLATE "C", d) AS ProductKey, Prod
 FROM s WINDOW w AS (PARTITION BY ProductId ORDER BY d)"""
 
 
+def product_observations(raw: DataFrame) -> DataFrame:
+    """One observation of each product per load day."""
+    return _observations(raw, "product_id", PRODUCT_ATTRIBUTES).withColumnRenamed("product_id", "ProductId")
+
+
+def product_dimension(raw: DataFrame) -> DataFrame:
+    """All versions of every product in the raw rows."""
+    return scd2.build(product_observations(raw), "ProductId", list(PRODUCT_ATTRIBUTES.values()), "ProductKey")
+
+
 def build_product_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """A type 2 product dimension from the daily sales rows."""
-    seen = _observations(raw_rows(spark, base_dir), "product_id", PRODUCT_ATTRIBUTES)
-    return scd2.build(seen.withColumnRenamed("product_id", "ProductId"), "ProductId", list(PRODUCT_ATTRIBUTES.values()),
-                      "ProductKey")
+    return product_dimension(raw_rows(spark, base_dir))
 
 
 _OBS_SQL = """
@@ -391,7 +400,7 @@ BUILD_CUSTOMER_SCD2_SQL = _scd2_sql()
 
 def build_customer_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """A type 2 customer dimension from the daily sales rows."""
-    return _scd2_from_raw(raw_rows(spark, base_dir))
+    return customer_dimension(raw_rows(spark, base_dir))
 
 
 MERGE_SPLIT_DAY = "2020-11-01"
@@ -407,7 +416,7 @@ def merge_customer_scd2_increment(spark: SparkSession, base_dir: str, split_day:
     before = raw.filter(day < F.lit(split_day).cast("date"))
     after = raw.filter(day >= F.lit(split_day).cast("date"))
     out = run_dir(spark, "merge_customer_scd2_increment")
-    sinks.write_overwrite(_scd2_from_raw(before), f"{out}/dim_customer_v0")
+    sinks.write_overwrite(customer_dimension(before), f"{out}/dim_customer_v0")
     existing = spark.read.parquet(f"{out}/dim_customer_v0")
     merged = scd2.merge(existing, customer_observations(after), "CustomerID",
                         list(CUSTOMER_ATTRIBUTES.values()), "CustomerKey")
