@@ -96,6 +96,36 @@ def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_c
         F.lit(fk_name).alias("fk_name"), "child_key", "missing_value")
 
 
+#: Column with the first kind of check that a row fails, null if it passes all.
+REASON = "reason"
+
+
+def first_failure(df: DataFrame, required: Sequence[str], rules: Mapping[str, Column],
+                  references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Add ``reason``: 'null' for a missing value, 'rule' for a false rule, or else 'reference', or null.
+
+    ``references`` lists (column, parent, parent column); a null reference passes,
+    and so does a rule that is unknown because of a null. Only the distinct values
+    of a reference are looked up in its parent. What is missing there, mostly few
+    values, goes back to the rows, so a busy value costs no more than a rare one.
+    """
+    unknown = []
+    for n, (column, parent, parent_column) in enumerate(references):
+        flag = f"_missing_{n}"
+        missing = (df.select(F.col(column).alias(flag)).where(F.col(flag).isNotNull()).distinct()
+                   .join(parent.select(F.col(parent_column).alias(flag)), flag, "left_anti"))
+        df = df.join(missing, df[column] == missing[flag], "left")
+        unknown.append(flag)
+
+    def any_of(tests: Sequence[Column]) -> Column:
+        return F.exists(F.array(F.lit(False), *tests), lambda x: x)
+
+    reason = (F.when(any_of([F.col(c).isNull() for c in required]), "null")
+              .when(any_of([F.coalesce(~rule, F.lit(False)) for rule in rules.values()]), "rule")
+              .when(any_of([F.col(c).isNotNull() for c in unknown]), "reference"))
+    return df.withColumn(REASON, reason).drop(*unknown)
+
+
 def delete_cascade(parent: DataFrame, child: DataFrame, key: str, predicate: Column) -> tuple[DataFrame, DataFrame]:
     """Delete parents where ``predicate`` is true and every child row of a deleted parent.
 
