@@ -26,7 +26,7 @@ from lakeworks.sources.tables import read_table
 
 #: How pieces write a space.
 SPACE = "▁"
-PAIRS_KEPT = 2_000_000
+PAIRS_KEPT = 500_000
 
 
 class PieceVocabulary:
@@ -61,7 +61,7 @@ class PieceVocabulary:
         for i in normal:
             if self.sizes[i] > 1:
                 self.turns[i] = -model.get_score(i)
-        self.following: dict[tuple[int, int], bool] = {}
+        self.following: dict[int, bool] = {}
         self.halves: dict[int, tuple[int, int]] = {}
         for i in sorted(normal, key=lambda i: (self.turns[i], self.sizes[i])):
             if self.sizes[i] > 1:
@@ -104,7 +104,7 @@ class PieceVocabulary:
                 continue
             before = last[end - sizes[token]]
             if before:
-                pair = before, token
+                pair = before << 32 | token
                 fits = following.get(pair)
                 if fits is None:
                     fits = following[pair] = self._stays_apart(before, token)

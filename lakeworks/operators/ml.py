@@ -13,9 +13,11 @@ import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
@@ -107,18 +109,51 @@ def assemble(df: DataFrame, settings: BoostSettings | None = None) -> DataFrame:
     return out.withColumn("features", vector_to_array(F.col("features")))
 
 
-def train(train_df: DataFrame, settings: BoostSettings, seed: int = 1234) -> PipelineModel:
-    """Fit indexing, encoding, assembly and boosted regression trees on ``train_df``."""
-    from pyspark.ml.feature import SQLTransformer
-
+def _feature_steps(settings: BoostSettings) -> list:
+    """All steps from prepared trips to feature vectors, the text copies of categories included."""
     text = SQLTransformer(statement="SELECT *, " + ", ".join(
         f"CAST({c} AS STRING) AS {c}Str" for c in settings.categorical) + " FROM __THIS__")
+    return [text, *feature_pipeline(settings)]
+
+
+def _boosted_trees(settings: BoostSettings, seed: int) -> GBTRegressor:
     # Node-id caching pays off for deep trees only; at depths 5 to 7 it measured slower. The running
     # predictions are still checkpointed every 10 rounds, which keeps lineage short if executors are lost.
-    gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol=PREDICTION, lossType="squared",
-                       maxIter=settings.num_rounds, stepSize=settings.learning_rate, maxDepth=settings.max_depth,
-                       maxBins=64, subsamplingRate=1.0, seed=seed, cacheNodeIds=False, checkpointInterval=10)
-    pipeline = Pipeline(stages=[text, *feature_pipeline(settings), gbt])
+    return GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol=PREDICTION, lossType="squared",
+                        maxIter=settings.num_rounds, stepSize=settings.learning_rate, maxDepth=settings.max_depth,
+                        maxBins=64, subsamplingRate=1.0, seed=seed, cacheNodeIds=False, checkpointInterval=10)
+
+
+def validation_errors(fit_df: DataFrame, validation_df: DataFrame, grid: Sequence[BoostSettings], seed: int = 1234,
+                      fits_at_once: int = 4) -> list[float]:
+    """Root mean squared error on ``validation_df`` of a model fitted on ``fit_df``, for each of the settings.
+
+    All settings use the same features, which are indexed, encoded and assembled
+    once. Settings that differ only in their rounds share one fit: the first trees
+    of the longer one are the shorter one. Fits share the cluster's free cores.
+    """
+    features = Pipeline(stages=_feature_steps(grid[0])).fit(fit_df)
+    fit_on, judge_on = (features.transform(df).select("features", LABEL).persist() for df in (fit_df, validation_df))
+    longest: dict[tuple, BoostSettings] = {}
+    for settings in sorted(grid, key=lambda s: s.num_rounds):
+        longest[settings.learning_rate, settings.max_depth] = settings
+
+    def errors(settings: BoostSettings) -> list[float]:
+        return _boosted_trees(settings, seed).fit(fit_on).evaluateEachIteration(judge_on, "squared")
+
+    try:
+        with ThreadPool(fits_at_once) as pool:
+            run = inheritable_thread_target(fit_df.sparkSession)(errors)
+            found = dict(zip(longest, pool.map(run, longest.values())))
+    finally:
+        fit_on.unpersist()
+        judge_on.unpersist()
+    return [math.sqrt(found[s.learning_rate, s.max_depth][s.num_rounds - 1]) for s in grid]
+
+
+def train(train_df: DataFrame, settings: BoostSettings, seed: int = 1234) -> PipelineModel:
+    """Fit indexing, encoding, assembly and boosted regression trees on ``train_df``."""
+    pipeline = Pipeline(stages=[*_feature_steps(settings), _boosted_trees(settings, seed)])
     train_df = train_df.persist()
     try:
         return pipeline.fit(train_df)

@@ -7,6 +7,8 @@ zero; the model uses the prepared (plausible) trips.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,6 +196,36 @@ def record_model_run(spark: SparkSession, base_dir: str, runs_path: str | None =
     return spark.read.parquet(runs_path)
 
 
+TUNING_GRID = [ml.BoostSettings(learning_rate=rate, num_leaves=leaves, num_rounds=rounds)
+               for rate in (0.1, 0.0802) for leaves in (31, 92) for rounds in (100, 200)]
+
+
+def tune_duration_model(spark: SparkSession, base_dir: str, grid: Sequence[ml.BoostSettings] = TUNING_GRID,
+                        model_path: str | None = None) -> DataFrame:
+    """Choose the best settings of a grid on validation rows; one row per combination.
+
+    A quarter of the train rows is set aside to compare the combinations. The
+    chosen one is fitted again on all train rows, saved with its feature steps (by
+    default below the shared folder) and judged on the test rows, which take no
+    part in anything before.
+    """
+    train_df, test_df = _split(spark, base_dir)
+    sides = sampling.split(train_df, (0.75, 0.25), SEED + 1, labels=("fit", "validation")).checkpoint(eager=True)
+    errors = ml.validation_errors(*(sides.where(F.col("side") == side).drop("side") for side in ("fit", "validation")),
+                                  grid, SEED)
+    best = min(range(len(grid)), key=errors.__getitem__)
+    model, metrics = _fit_and_score(train_df, test_df, grid[best])
+    quality = metrics.first()
+    ml.record_run(model, model_path or lasting_dir(spark, "tuned_duration_model", base_dir),
+                  lasting_dir(spark, "model_runs", base_dir), grid[best], quality.asDict(), train_df)
+    return spark.createDataFrame(
+        [(s.learning_rate, s.num_leaves, s.num_rounds, error, k == best, *((quality["rmse"], quality["r2"]) if k == best
+                                                                         else (None, None)))
+         for k, (s, error) in enumerate(zip(grid, errors))],
+        "learning_rate double, num_leaves int, num_rounds int, validation_rmse double, chosen boolean, "
+        "test_rmse double, test_r2 double")
+
+
 # ---------------------------------------------------------------- zones
 
 ZONE_HOUR_SUMMARY_SQL = f"""

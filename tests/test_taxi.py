@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 
 import pytest
+from duck import assert_same_rows, duck_rows
 from pyspark.sql import functions as F
 
 from lakeworks.operators import ml, sampling
 from lakeworks.plans import taxi
-from duck import assert_same_rows, duck_rows
 
 CASES = [
     (taxi.prepare_taxi_trips, taxi.PREPARE_TAXI_TRIPS_SQL),
@@ -214,3 +214,22 @@ def test_saved_runs_and_models_outlast_the_session_folder(spark, sf_dir):
     with pytest.raises(FileNotFoundError):
         taxi.batch_score_trips(spark, sf_dir, model_path=f"{root}/none")
 
+
+def test_tuning_chooses_on_validation_rows(spark, sf_dir):
+    grid = [ml.BoostSettings(0.3, leaves, rounds) for leaves in (2, 8) for rounds in (2, 5)]
+    rows = taxi.tune_duration_model(spark, sf_dir, grid).collect()
+    assert [(r["learning_rate"], r["num_leaves"], r["num_rounds"]) for r in rows] == [
+        (s.learning_rate, s.num_leaves, s.num_rounds) for s in grid]
+    chosen = [r for r in rows if r["chosen"]]
+    assert len(chosen) == 1 and chosen[0]["validation_rmse"] == min(r["validation_rmse"] for r in rows)
+    assert all((r["test_rmse"] is None) != r["chosen"] and (r["test_r2"] is None) != r["chosen"] for r in rows)
+    assert chosen[0]["test_r2"] > 0.3
+
+
+def test_shared_fits_give_the_errors_of_separate_ones(spark, sf_dir):
+    trips = taxi.sample_trips(spark, sf_dir, 0.3).checkpoint()
+    fit_on, judge_on = trips.where("pickupHour < 18"), trips.where("pickupHour >= 18")
+    grid = [ml.BoostSettings(0.2, 4, rounds) for rounds in (1, 3)]
+    for settings, error in zip(grid, ml.validation_errors(fit_on, judge_on, grid)):
+        scored = ml.score(ml.train(fit_on, settings), judge_on, "p")
+        assert ml.regression_metrics(scored, ml.LABEL, "p").first()["rmse"] == pytest.approx(error, rel=1e-9)
