@@ -69,11 +69,16 @@ def read_as_of(hist: DataFrame, version: int, floor: int, latest: int) -> DataFr
     ``latest`` the newest version; asking outside them is an error, never
     an empty result.
     """
+    check_readable(version, floor, latest)
+    return hist.filter(visible_at(version)).drop(FROM, TO)
+
+
+def check_readable(version: int, floor: int, latest: int) -> None:
+    """Raise VersionError for a version that was purged or not written yet."""
     if version < floor:
         raise VersionError(f"version {version} was purged; the oldest readable version is {floor}")
     if version > latest:
         raise VersionError(f"version {version} does not exist; the latest version is {latest}")
-    return hist.filter(visible_at(version)).drop(FROM, TO)
 
 
 def purge(hist: DataFrame, keep_from: int) -> DataFrame:

@@ -11,11 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.functions.columns import pseudonymize
 from lakeworks.operators import history as hs
 from lakeworks.operators import sales_rows as sr
 from lakeworks.operators import scd2
 from lakeworks.operators.dimensions import date_dimension_from_facts
 from lakeworks.sources import sinks
+from lakeworks.sources.history_tables import HistoryTable
 from lakeworks.sources.tables import ensure_database, read_table, run_dir
 
 LOAD_KEYS = ["year", "month", "day"]
@@ -198,14 +200,15 @@ WHERE _to_version IS NULL OR _to_version > {_K_SQL} + 1"""
 
 
 def purge_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The history after purging rows no version from the delete on can see."""
+    """The saved history after purging rows no version from the delete on can see, which the table records."""
     hist, k = _deleted(spark, base_dir)
-    return hs.purge(hist, k + 1)
+    database = ensure_database(spark, f"purge_{uuid.uuid4().hex[:12]}")
+    table = HistoryTable.create(hist, f"`{database}`.`daily_sales`")
+    table.purge(k + 1)
+    return table.rows()
 
 
 def _hash_names(hist: DataFrame, version: int) -> DataFrame:
-    from lakeworks.functions.columns import pseudonymize
-
     return hs.update_set(hist, {"CustomerName": pseudonymize("CustomerName")}, version)
 
 
@@ -255,24 +258,24 @@ def sales_table_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Creates the table from the first load day and appends the others, then
     deletes the busiest customer, purges the versions before that, and hashes
-    the names. Each change replaces the contents of the table ``daily_sales`` in
-    a database of its own, where ``daily_sales_columns`` and
-    ``daily_sales_changes`` describe the table and its history.
+    the names. The table ``daily_sales`` lies in a database of its own, where
+    ``daily_sales_columns`` and ``daily_sales_changes`` describe the table and its
+    history.
     """
     database = ensure_database(spark, f"lifecycle_{uuid.uuid4().hex[:12]}")
-    loads = grow_table(spark, raw_rows(spark, base_dir), f"`{database}`.`daily_sales_loads`")
+    grow_table(spark, raw_rows(spark, base_dir), f"`{database}`.`daily_sales_loads`")
     grown = spark.table(f"`{database}`.`daily_sales_loads`").withColumn(hs.TO, F.lit(None).cast("int"))
     columns = [c for c in grown.columns if c not in (hs.FROM, hs.TO)]
-    deleted, renamed = len(loads), len(loads) + 1
+    table = HistoryTable.create(grown.select(*columns, hs.FROM, hs.TO), f"`{database}`.`daily_sales`")
 
     customer = sr.busiest_customer(raw_rows(spark, base_dir), "customer_id")
-    table = sinks.publish(hs.delete_where(grown.select(*columns, hs.FROM, hs.TO), F.col("CustomerID") == customer,
-                                          deleted), "daily_sales", database)
-    sinks.publish(hs.change_history(_hash_names(table, renamed), latest=renamed), "daily_sales_changes", database)
-    table = sinks.publish(hs.purge(table, deleted), "daily_sales", database)
-    table = sinks.publish(_hash_names(table, renamed), "daily_sales", database)
-    sinks.publish(hs.describe_columns(table.select(columns)), "daily_sales_columns", database)
-    return hs.read_as_of(table, renamed, floor=deleted, latest=renamed)
+    deleted = table.delete_where(F.col("CustomerID") == customer)
+    sinks.publish(hs.change_history(_hash_names(table.rows(), deleted + 1), latest=deleted + 1), "daily_sales_changes",
+                  database)
+    table.purge(deleted)
+    table.update_set({"CustomerName": pseudonymize("CustomerName")})
+    sinks.publish(hs.describe_columns(table.read()), "daily_sales_columns", database)
+    return table.read()
 
 
 def grow_table(spark: SparkSession, raw: DataFrame, table: str) -> list[tuple]:
