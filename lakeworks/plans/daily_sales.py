@@ -18,7 +18,8 @@ from lakeworks.operators import scd2
 from lakeworks.operators.dimensions import date_dimension_from_facts
 from lakeworks.sources import sinks
 from lakeworks.sources.history_tables import HistoryTable
-from lakeworks.sources.tables import ensure_database, read_table, run_dir
+from lakeworks.sources.sequences import issue_numbers
+from lakeworks.sources.tables import ensure_database, lasting_dir, read_table, run_dir
 
 LOAD_KEYS = ["year", "month", "day"]
 CUSTOMER_ATTRIBUTES = {"customer_name": "CustomerName", "segment": "CustomerSegmentName",
@@ -325,6 +326,28 @@ def grow_daily_sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "load_date date, n_added long, n_total long, n_columns int")
 
 
+# ---------------------------------------------------------------- order numbers
+
+def number_orders(raw: DataFrame, path: str) -> DataFrame:
+    """Give every new order of these loads the next number of the sequence saved at ``path``.
+
+    Returns all orders numbered so far: ``order_id``, ``load_date`` (the day of the
+    first load that held it) and ``SalesOrderID``. Loads are numbered in date order.
+    """
+    day = F.make_date(*(F.col(c).cast("int") for c in LOAD_KEYS))
+    orders = raw.where("order_id is not null").groupBy("order_id").agg(F.min(day).alias("load_date"))
+    return issue_numbers(orders, path, "order_id", [F.col("load_date")], "SalesOrderID")
+
+
+def number_new_orders(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Lasting numbers of all orders in the daily loads.
+
+    By default the sequence is kept below the shared folder, one for each folder of
+    source tables, and a later run goes on from it.
+    """
+    return number_orders(raw_rows(spark, base_dir), path or lasting_dir(spark, "order_numbers", base_dir))
+
+
 # ---------------------------------------------------------------- customer dimension
 
 def _observations(raw: DataFrame, key: str, attributes: dict[str, str]) -> DataFrame:

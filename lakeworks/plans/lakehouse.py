@@ -37,7 +37,7 @@ def ingest_taxi_trips(spark: SparkSession, base_dir: str, year: int = TAXI_YEAR,
     Files are written at an even size; the saved table is returned.
     """
     trips = files.scan_partitions(spark, table_path(base_dir, "taxi_trips"), year, months)
-    return sinks.publish(trips, "nyctaxi_raw")
+    return sinks.publish(trips, "nyctaxi_raw", write=sinks.write_sized)
 
 
 REGISTER_EXTERNAL_TABLES_SQL = "\nUNION ALL\n".join(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.sources.files import register_external
-from lakeworks.sources.tables import run_dir
+from lakeworks.sources.tables import folder_bytes, run_dir
 
 
 def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -60,7 +63,7 @@ def append_evolving(df: DataFrame, name: str) -> None:
     aligned.write.mode("append").format("parquet").saveAsTable(name)
 
 
-def write_sized(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+def write_balanced(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write files of an even size instead of one file per task.
 
     A rebalance hint lets adaptive execution cut the data into partitions of
@@ -70,7 +73,25 @@ def write_sized(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     df.hint("rebalance").write.mode(mode).format(fmt).save(path)
 
 
-def publish(df: DataFrame, name: str, database: str = "lakeworks") -> DataFrame:
+FILE_BYTES = 128 * 1024 * 1024
+TRIAL_ROWS = 200_000
+
+
+def write_sized(df: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write Parquet files of about ``file_bytes`` each.
+
+    What a row takes on storage is measured on a trial file of up to
+    ``TRIAL_ROWS`` rows; with the number of rows, it gives the number of files.
+    """
+    trial = run_dir(df.sparkSession, "trial_files")
+    df.limit(TRIAL_ROWS).coalesce(1).write.parquet(trial)
+    tried, rows = df.sparkSession.read.parquet(trial).count(), df.count()
+    n_files = math.ceil(rows / max(tried, 1) * folder_bytes(df.sparkSession, trial) / file_bytes)
+    df.repartition(max(1, n_files)).write.mode("overwrite").parquet(path)
+
+
+def publish(df: DataFrame, name: str, database: str = "lakeworks",
+            write: Callable[[DataFrame, str], None] = write_balanced) -> DataFrame:
     """Replace the contents of ``database.name`` and read the table back.
 
     The rows go to a new folder, and the name then points there, so that a
@@ -78,5 +99,5 @@ def publish(df: DataFrame, name: str, database: str = "lakeworks") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{run_dir(spark, name)}/{name}"
-    write_sized(df, path)
+    write(df, path)
     return spark.table(register_external(spark, name, path, database=database))

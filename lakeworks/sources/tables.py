@@ -50,6 +50,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below a folder."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(place).getLength()
+
+
 def ensure_database(spark: SparkSession, name: str) -> str:
     """Create database ``name`` if missing, with a folder of its own below the shared folder; returns the name."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{run_dir(spark, 'databases')}'")

@@ -1,46 +1,47 @@
 """Incremental folder loads with Structured Streaming.
 
-New folders are picked up by the file source, typed with built-in
-expressions and appended by the file sink. The sink's commit log and the
-query's checkpoint make each file count exactly once: a stopped and
-restarted query continues where it stopped, neither losing nor repeating
-a load. Each call runs until the folders present have been processed
-(``availableNow``), which suits scheduled runs; a long-running query can
-use ``processingTime`` triggers with the same plan.
-
-``files_per_batch`` caps the files of one micro-batch. Left unset, all new
-files form as few batches as Spark chooses; where each load folder holds
-one file, 1 gives one folder per micro-batch. The final rows do not depend
-on it.
+New files are picked up by the file source and typed with built-in expressions.
+Each load folder among them is then appended on its own, in the order of the
+folders' dates, however many files it has. A batch that is run again after a
+failure replaces what it had written, and the query's checkpoint keeps finished
+batches from coming back: a stopped and restarted query neither loses nor
+repeats a load. Each call runs until the folders present have been processed
+(``availableNow``), which suits scheduled runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
 
 from lakeworks.operators import sales_rows as sr
 from lakeworks.sources.files import all_string_schema
+from lakeworks.sources.sinks import write_overwrite
 
 
-def _run(stream: DataFrame, target: str, checkpoint: str, partition_by: Sequence[str] = ()) -> None:
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("path", target).option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.start().awaitTermination()
+def append_by_folder(stream: DataFrame, target: str, checkpoint: str, folder: Sequence[str]) -> DataFrame:
+    """Append every new load folder of ``stream`` to the table at ``target``, in order; returns the table.
 
+    ``folder`` names the columns that the load folders are called by.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        # One row per folder reaches the driver.
+        for order, row in enumerate(batch.select(*folder).distinct().orderBy(*folder).collect()):
+            rows = batch.where(reduce(and_, (F.col(c).eqNullSafe(F.lit(row[c])) for c in folder)))
+            write_overwrite(rows, f"{target}/load_batch={batch_id}/load_order={order}")
 
-def _limited(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
-    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+    (stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+     .start().awaitTermination())
+    return stream.sparkSession.read.schema(stream.schema).option("recursiveFileLookup", True).parquet(target)
 
 
-def daily_sales_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+def daily_sales_stream(spark: SparkSession, landing: str) -> DataFrame:
     """Daily CSV folders (``year=/month=/day=``) as a stream of silver-typed rows.
 
     The schema is given explicitly and all text, so folder values such as
@@ -49,28 +50,24 @@ def daily_sales_stream(spark: SparkSession, landing: str, files_per_batch: int |
     schema = all_string_schema(sr.RAW_COLUMNS + sr.FOLDER_COLUMNS)
     reader = (spark.readStream.schema(schema).option("header", True).option("sep", ";")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
-    return sr.to_silver(_limited(reader, files_per_batch).csv(landing), keep_folder=True)
+    return sr.to_silver(reader.csv(landing), keep_folder=True)
 
 
-def load_daily_sales(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                     files_per_batch: int | None = None) -> DataFrame:
+def load_daily_sales(spark: SparkSession, landing: str, target: str, checkpoint: str) -> DataFrame:
     """Append every daily folder not yet loaded to the silver table at ``target``; returns the table."""
-    _run(daily_sales_stream(spark, landing, files_per_batch), target, checkpoint)
-    return spark.read.parquet(target)
+    return append_by_folder(daily_sales_stream(spark, landing), target, checkpoint, ["Year", "Month", "Day"])
 
 
-def trip_stream(spark: SparkSession, landing: str, schema: T.StructType, year: int, months: Sequence[int],
-                files_per_batch: int | None = None) -> DataFrame:
+def trip_stream(spark: SparkSession, landing: str, schema: T.StructType, year: int, months: Sequence[int]) -> DataFrame:
     """Monthly trip folders (``puYear=/puMonth=``) as a stream, keeping one year and some months.
 
     The filter uses only the folder columns.
     """
-    trips = _limited(spark.readStream.schema(schema), files_per_batch).parquet(landing)
+    trips = spark.readStream.schema(schema).parquet(landing)
     return trips.filter((F.col("puYear") == year) & F.col("puMonth").isin(list(months)))
 
 
 def load_trips(spark: SparkSession, landing: str, target: str, checkpoint: str, schema: T.StructType,
-               year: int, months: Sequence[int], files_per_batch: int | None = None) -> DataFrame:
+               year: int, months: Sequence[int]) -> DataFrame:
     """Append every monthly trip folder not yet loaded to the raw trips table; returns the table."""
-    _run(trip_stream(spark, landing, schema, year, months, files_per_batch), target, checkpoint)
-    return spark.read.parquet(target)
+    return append_by_folder(trip_stream(spark, landing, schema, year, months), target, checkpoint, ["puYear", "puMonth"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from duck import assert_same_rows
 from pyspark.sql import functions as F
 
 from lakeworks.operators import sales_rows as sr
@@ -12,7 +13,6 @@ from lakeworks.plans import daily_sales as ds
 from lakeworks.plans import lakehouse as lh
 from lakeworks.sources import files
 from lakeworks.streaming import loads
-from duck import assert_same_rows
 
 
 def test_ingest_keeps_filed_months_and_sizes_files(spark, sf_dir):
@@ -78,6 +78,38 @@ def test_daily_stream_loads_each_row_once_across_restarts(spark, odd_dir, tmp_pa
     assert_same_rows(out, odd_dir, sql)
 
 
+def test_days_are_appended_one_by_one_in_date_order(spark, tmp_path):
+    schema = "day string, n long"
+    landing, target, ck = (str(tmp_path / name) for name in ("landing", "target", "ck"))
+
+    def arrive(days):
+        rows = spark.createDataFrame([(day, n) for day in days for n in range(6)], schema)
+        rows.repartition(3, "n").write.mode("append").partitionBy("day").json(landing)  # several files a day
+
+    def load():
+        return loads.append_by_folder(spark.readStream.schema(schema).json(landing), target, ck, ["day"])
+
+    arrive(["d3", "d1", "d2"])
+    assert load().count() == 18
+    arrive(["d5", "d4"])
+    load()
+    table = load()
+    assert table.count() == 30
+    written = (table.select("day", "_metadata.file_path").distinct()
+               .selectExpr("day", "regexp_extract(file_path, '(.*)/', 1) as folder").distinct().orderBy("folder").collect())
+    assert [r["day"] for r in written] == ["d1", "d2", "d3", "d4", "d5"]
+
+
+def test_files_of_the_wanted_size(spark, tmp_path):
+    from lakeworks.sources import sinks
+    path = str(tmp_path / "sized")
+    sinks.write_sized(spark.range(400_000).selectExpr("xxhash64(id) as x"), path, file_bytes=800_000)
+    sizes = [p.stat().st_size for p in (tmp_path / "sized").glob("*.parquet")]
+    assert len(sizes) > 2 and all(600_000 < size < 1_000_000 for size in sizes)
+    sinks.write_sized(spark.range(0), path)
+    assert spark.read.parquet(path).count() == 0
+
+
 def test_trip_stream_takes_only_selected_months(spark, odd_dir, tmp_path):
     from pyspark.sql.types import StructType
     root, target, ck = str(tmp_path / "landing"), str(tmp_path / "raw"), str(tmp_path / "ck")
