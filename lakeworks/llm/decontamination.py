@@ -4,7 +4,8 @@ An item of m words counts as leaked where some passage differs from it in at
 most a fifth of m words: replaced, missing or added. If k words may differ, at
 least one of k + 1 pieces of the item must occur unchanged. So pieces are
 looked up exactly in every text, and only the passage around a hit is
-compared word by word, with Myers' bit-parallel edit distance.
+compared word by word, with Myers' bit-parallel edit distance. In scripts without
+spaces, every letter counts as a word.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from lakeworks.llm.tokens import chunks
 from lakeworks.sources.tables import read_table
 
-WORD = re.compile(r"\w+")
-LEAST_WORDS = 5
+#: Letters of scripts that put no spaces between words (Thai to Khmer, kana, Han); each counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3041-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 ITEMS_AT_ONCE = 50_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,7 +71,7 @@ class ItemPieces:
     """Exact look-up of item pieces in texts, and comparison around the hits."""
 
     def __init__(self, items: Iterable[tuple[int, str | None]], differing: float = 0.2):
-        self.items = [(name, words) for name, text in items if len(words := words_of(text or "")) >= LEAST_WORDS]
+        self.items = [(name, words) for name, text in items if (words := words_of(text or ""))]
         self.budgets = [int(differing * len(words)) for _, words in self.items]
         pieces: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for i, ((_, words), budget) in enumerate(zip(self.items, self.budgets)):
@@ -142,8 +144,9 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``;
     other columns are ignored. Returns ``doc_id``, ``item_id``, ``n_edits`` (words
     that differ), ``start`` and ``end`` (characters of the best passage, the
-    earliest of equals). Null and empty texts hold nothing. Items of under five
-    words prove no leak and match nothing. Repeated documents are reported each.
+    earliest of equals). Null and empty texts hold nothing, and items without a
+    word match nothing. Items of under five words must occur unchanged. Repeated
+    documents are reported each.
     """
     doc_type, item_type = (df.schema[c].dataType.simpleString() for df, c in ((docs, "doc_id"), (items, "item_id")))
     item_arrow = pa.string() if item_type == "string" else pa.int64()
@@ -154,13 +157,13 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             known = ItemPieces(block)
             for batch in batches:
-                texts, rows = batch.column("text").to_pylist(), []
-                for part in chunks(texts):
-                    some = texts[part]
-                    for text, item, edits, first, end in known.find(some):
-                        spans = [m.span() for m in WORD.finditer(some[text])]
-                        rows.append((part.start + text, known.items[item][0], edits, spans[first][0],
-                                     spans[end - 1][1]))
+                done, rows = 0, []
+                for part in chunks(batch.column("text")):
+                    texts = part.to_pylist()
+                    for text, item, edits, first, end in known.find(texts):
+                        spans = [m.span() for m in WORD.finditer(texts[text])]
+                        rows.append((done + text, known.items[item][0], edits, spans[first][0], spans[end - 1][1]))
+                    done += len(texts)
                 at, *columns = zip(*rows) if rows else [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(at, pa.int64())), pa.array(columns[0], item_arrow),
@@ -178,9 +181,10 @@ def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         def keep(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             known = ItemPieces(block)
             for batch in batches:
-                texts, clean = [text or "" for text in batch.column("text").to_pylist()], np.ones(batch.num_rows, bool)
-                for part in chunks(texts):
-                    clean[[part.start + found[0] for found in known.find(texts[part])]] = False
+                done, clean = 0, np.ones(batch.num_rows, bool)
+                for texts in chunks(batch.column("text").fill_null("")):
+                    clean[[done + found[0] for found in known.find(texts.to_pylist())]] = False
+                    done += len(texts)
                 yield batch.filter(pa.array(clean))
 
         docs = docs.mapInArrow(keep, docs.schema)

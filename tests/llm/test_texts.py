@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import zlib
 
 import numpy as np
@@ -179,6 +180,35 @@ def test_leaks_are_found_despite_edits(spark, make_docs):
     assert clean.columns == docs.columns and {r["doc_id"] for r in clean.collect()} == {3, 4, 5, 6}
 
 
+def test_short_and_unspaced_items_are_found(spark, make_docs):
+    japanese = "吾輩は猫である。名前はまだ無い。どこで生れたかとんと見当がつかぬ。"
+    docs = make_docs([(1, "He said: Forty-two, twice!"), (2, "forty three two"), (3, "昔々" + japanese.replace("猫", "犬") + "と言う"),
+                      (4, "吾輩は犬")])
+    items = spark.createDataFrame([(1, "forty two"), (2, japanese), (3, "...")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["n_edits"]) for r in decontamination.leaked_items(docs, items).collect()}
+    assert found == {(1, 1, 0), (3, 2, 1)}
+
+
+def _nearest(pattern, words):
+    """Edit distance in words to the nearest passage, by the full table."""
+    row = [0] * (len(words) + 1)
+    for i, p in enumerate(pattern, 1):
+        above, row = row, [i]
+        for j, w in enumerate(words, 1):
+            row.append(min(above[j - 1] + (p != w), above[j] + 1, row[j - 1] + 1))
+    return min(row)
+
+
+def test_leaks_match_brute_force(spark, make_docs):
+    rng = random.Random(5)
+    items = [(k, " ".join(rng.choices("a b c d e f".split(), k=rng.randint(1, 14)))) for k in range(40)]
+    docs = [(k, " ".join(rng.choices("a b c d e f".split(), k=rng.randint(0, 60)))) for k in range(60)]
+    found = {(r["doc_id"], r["item_id"]): r["n_edits"] for r in decontamination.leaked_items(
+        make_docs(docs), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    near = {(i, k): _nearest(item.split(), text.split()) for i, text in docs for k, item in items}
+    assert found == {(i, k): d for (i, k), d in near.items() if d <= len(items[k][1].split()) // 5}
+
+
 def test_quality_rules_on_odd_and_bad_texts(make_docs, odd_rows):
     junk = "\n".join(f"{w}### | {w}$$$" for w in prose(9, 90).split())
     good = [(100 + k, prose(k, 200)) for k in range(40)]
