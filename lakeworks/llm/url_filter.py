@@ -13,7 +13,7 @@ from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.llm.frames import saved
@@ -21,6 +21,7 @@ from lakeworks.sources.tables import read_table
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SUFFIX_PRIOR = 10
+FOLDS = 5
 
 
 class Rule(NamedTuple):
@@ -76,15 +77,27 @@ def spelling_features(url: Column, host: Column, path: Column) -> dict[str, Colu
 
 
 class SpellingModel:
-    """Boosted trees over spelling features, and the share of allowed URLs per host suffix."""
+    """Boosted trees over spelling features, and the share of allowed URLs per host suffix.
+
+    A suffix counts as unknown unless URLs of both verdicts have it: a rule that
+    blocks a part of a suffix says nothing about the rest. While the trees are
+    fitted, a URL sees the share among URLs of other folds only, as an unlabelled
+    one would.
+    """
 
     def __init__(self, labelled: DataFrame, features: list[str]):
-        """``labelled`` has ``suffix``, ``label`` (1 allow, 0 block) and the features; it should be of bounded size."""
-        share = F.sum("label") + SUFFIX_PRIOR * 0.5
-        self.suffixes = saved(labelled.groupBy(F.col("suffix").alias("_suffix")).agg(
-            (share / (F.count("*") + SUFFIX_PRIOR)).alias("suffix_share"), F.log1p(F.count("*")).alias("suffix_size")),
-            "url_filter")
-        self.assembler = VectorAssembler(inputCols=[*features, "suffix_share", "suffix_size"], outputCol="_features")
+        """``labelled`` has ``suffix``, ``label`` (1 allow, 0 block), ``fold`` and the features, and is of bounded size."""
+        counts = (labelled.groupBy(F.col("suffix").alias("_suffix"), F.col("fold").alias("without"))
+                  .agg(F.sum("label").alias("allowed"), F.count("*").alias("n")))
+        every = Window.partitionBy("_suffix")
+        others = counts.select("_suffix", "without", *((F.sum(c).over(every) - F.col(c)).alias(c) for c in ("allowed", "n")))
+        totals = (counts.groupBy("_suffix").agg(F.sum("allowed").alias("allowed"), F.sum("n").alias("n"))
+                  .select("_suffix", F.lit(None).cast("int").alias("without"), "allowed", "n"))
+        self.suffixes = saved(
+            others.unionByName(totals).where("allowed between 1 and n - 1")
+            .select("_suffix", "without", ((F.col("allowed") + SUFFIX_PRIOR * 0.5) / (F.col("n") + SUFFIX_PRIOR))
+                    .alias("suffix_share")), "url_filter")
+        self.assembler = VectorAssembler(inputCols=[*features, "suffix_share"], outputCol="_features")
         labels = sorted(row[0] for row in labelled.select("label").distinct().collect())
         self.only = None if len(labels) == 2 else float(labels[0]) if labels else 1.0
         self.trees: Model | None = None
@@ -93,8 +106,10 @@ class SpellingModel:
                 self._with_features(labelled).select("_features", "label"))
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
-        joined = rows.join(F.broadcast(self.suffixes), F.col("suffix") == F.col("_suffix"), "left")
-        return self.assembler.transform(joined.fillna({"suffix_share": 0.5, "suffix_size": 0.0}))
+        fold = F.col("fold") if "fold" in rows.columns else F.lit(None)
+        joined = rows.join(F.broadcast(self.suffixes), (F.col("suffix") == F.col("_suffix"))
+                           & F.col("without").eqNullSafe(fold), "left")
+        return self.assembler.transform(joined.fillna({"suffix_share": 0.5}))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``allow_score``, the probability from 0 to 1 that a URL is one to allow."""
@@ -127,7 +142,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = LISTED, max_labelled:
     picked = (described.where("rule is not null").select("url", "host", "path", "suffix", "listed").distinct()
               .orderBy(F.xxhash64("url"), "url").limit(max_labelled))
     labelled = saved(picked.select("suffix", (F.col("listed") == "allow").cast("double").alias("label"),
-                                   *(column.alias(name) for name, column in features.items())), "url_filter")
+                                   F.pmod(F.xxhash64("url"), F.lit(FOLDS)).cast("int").alias("fold"), *(column.alias(name) for name, column in features.items())), "url_filter")
     scored = SpellingModel(labelled, list(features)).score(
         described.select("*", *(column.alias(name) for name, column in features.items())))
     guess = F.when(F.col("allow_score") >= 0.5, "allow").otherwise("block")

@@ -61,6 +61,18 @@ def test_rules_and_spelling_decide_urls(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_a_partly_blocked_suffix_is_judged_by_spelling(spark):
+    rules = (url_filter.Rule("allow", "com/"), url_filter.Rule("block", "bad.com/"), url_filter.Rule("block", "net/es/"))
+    paths = [prose(k, 2).translate(str.maketrans(" ", "/", ".,")) for k in range(200)]
+    urls = [f"https://a.com/{x}" for x in paths] + [f"https://bad.com/{x}?a={k}&b={k * 7919}&c=12345" for k, x in
+                                                   enumerate(paths)] + [f"https://a.net/es/{x}?a=1&b={k}&c=999" for k, x in
+                                                                        enumerate(paths)]
+    unlisted = [f"https://a.{suffix}/{x}" for suffix in ("net", "org") for x in paths[:50]]
+    pages = spark.createDataFrame([*enumerate(urls + unlisted)], "page_id long, url string")
+    verdicts = [r["verdict"] for r in url_filter.judge_urls(pages, rules).where(f"page_id >= {len(urls)}").collect()]
+    assert verdicts.count("allow") >= 95
+
+
 def test_both_views_learn_quality(spark, make_docs, odd_rows):
     rng = random.Random(4)
 
