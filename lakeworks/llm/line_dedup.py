@@ -19,6 +19,7 @@ from lakeworks.sources.tables import read_table
 
 BLOCK = 32
 BROADCAST_ROWS = 1_000_000
+FREQUENT = 10_000
 LINE = ["line_hash", "line_check"]
 
 
@@ -99,9 +100,15 @@ def repeated_lines(docs: DataFrame, chars_per_edit: int = 20) -> DataFrame:
     firsts = saved(places.groupBy(*LINE).agg(F.min("place").alias("place"), F.first("halves").alias("halves"),
                                              F.count("*").alias("times")), "line_dedup")
     near = near_repeats(lines, firsts).withColumn("near", F.lit(True))
-    dropped = (firsts.join(near, LINE, "left").where("near or times > 1")
-               .select(*LINE, F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
-    return (places.select(*LINE, "place").join(dropped, LINE).where("near or place > first")
+    dropped = saved(firsts.join(near, LINE, "left").where("near or times > 1")
+                    .select(*LINE, F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near"), "times"),
+                    "line_dedup")
+    # At most FREQUENT lines can each hold more than this share of all; they go to the places instead of the reverse.
+    often = F.col("times") > (firsts.agg(F.sum("times")).first()[0] or 0) / FREQUENT
+    frequent, places = F.broadcast(dropped.where(often)), places.select(*LINE, "place")
+    found = places.join(frequent, LINE).unionByName(
+        places.join(frequent.select(*LINE), LINE, "left_anti").join(dropped.where(~often), LINE))
+    return (found.where("near or place > first")
             .groupBy("place.doc_id", "place.text_hash").agg(F.collect_set("place.line_no").alias("gone")))
 
 
