@@ -25,7 +25,8 @@ from lakeworks.llm.tokens import byte_letters, chunks, encoder, tokenizer_file
 from lakeworks.sources.tables import read_table
 
 PIECE_ENDS = 256
-BYTES_ALIGNED_AT_ONCE = 1 << 21
+BYTES_ALIGNED_AT_ONCE = 1 << 20
+ROWS_WEIGHED_AT_ONCE = 1_000
 
 
 def diagonal_cuts(a: np.ndarray, b: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
@@ -173,7 +174,8 @@ def link_figures(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     best = count == highest[second]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(at, ROWS_WEIGHED_AT_ONCE) for batch in batches
+                      for at in range(0, batch.num_rows, ROWS_WEIGHED_AT_ONCE)):
             links = batch.column("pairs")
             at = np.searchsorted(pair, links.flatten().to_numpy())
             ends = links.offsets.to_numpy() - links.offsets[0].as_py()

@@ -26,7 +26,7 @@ from lakeworks.sources.tables import read_table
 
 #: How pieces write a space.
 SPACE = "▁"
-PAIRS_KEPT = 500_000
+PAIRS_KEPT = 250_000
 
 
 class PieceVocabulary:

@@ -23,6 +23,8 @@ from lakeworks.sources.tables import read_table
 
 TRIGGER = 20
 BUCKET_BYTES = 8 << 20
+#: So many buckets, one after the other, where there are more than shuffle partitions.
+BUCKETS_PER_TASK = 64
 RECORDS_AT_ONCE = 1 << 19
 #: Different phrases of one trigger, in a sample of one text in as many as there are buckets, from which it is crowded.
 CROWD = 8
@@ -164,7 +166,7 @@ def _repeats(records: DataFrame, buckets: int, crowded: np.ndarray = NO_KEYS) ->
     ``similar`` is false for content that an earlier document has, and true for
     all places of other content in its first document, if the key has more than
     one content. ``records`` come from ``_record_rows``; each bucket of keys is
-    compared in one task.
+    compared by itself.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +197,9 @@ def _repeats(records: DataFrame, buckets: int, crowded: np.ndarray = NO_KEYS) ->
                 held.append(found)
         yield from results()
 
-    return (records.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    at_least = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(buckets, at_least), buckets // BUCKETS_PER_TASK)
+    return (records.repartitionById(tasks, (F.col("bucket") % tasks).cast("int")).sortWithinPartitions("bucket")
             .mapInArrow(compare, "doc_id long, text_hash long, place int, similar boolean"))
 
 

@@ -53,7 +53,7 @@ class TextEncoder:
     """
 
     def __init__(self, encode_segments: Callable[[list[str]], Iterable[list[int]]], tails: str = "",
-                 max_segments: int = 500_000):
+                 max_segments: int = 250_000):
         """``encode_segments`` gives the ids of each of a list of segments.
 
         ``tails`` are signs that never share a token with a letter before them, so
