@@ -174,6 +174,8 @@ def link_figures(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     best = count == highest[second]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for kept in (sides, piece_encoder, encoder):
+            kept.cache_clear()  # this worker may still hold the words of the step before
         for batch in (batch.slice(at, ROWS_WEIGHED_AT_ONCE) for batch in batches
                       for at in range(0, batch.num_rows, ROWS_WEIGHED_AT_ONCE)):
             links = batch.column("pairs")
