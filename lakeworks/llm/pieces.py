@@ -27,6 +27,7 @@ from lakeworks.sources.tables import read_table
 #: How pieces write a space.
 SPACE = "▁"
 PAIRS_KEPT = 250_000
+BYTES_AT_ONCE, ROWS_AT_ONCE = 1 << 21, 1_000
 
 
 class PieceVocabulary:
@@ -160,7 +161,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
         vocabulary, encoder = piece_encoder(model_path)
         for batch in batches:
             done = 0
-            for texts in chunks(batch.column("text")):
+            for texts in chunks(batch.column("text"), BYTES_AT_ONCE):
                 ids, ends = encoder.encode(with_space(texts))
                 ids = np.insert(ids, ends[1:], vocabulary.end_id).astype(np.int32)
                 ends = (ends + np.arange(len(ends))).astype(np.int32)
@@ -183,7 +184,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contents = pa.array(piece_encoder(model_path)[0].bytes_of, pa.large_binary())
-        for batch in batches:
+        for batch in (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE)):
             lists = batch.column("ids")
             data, at = joined(contents, lists.flatten().to_numpy())
             ends = at[lists.offsets.to_numpy() - lists.offsets[0].as_py()].tolist()
