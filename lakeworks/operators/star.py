@@ -447,3 +447,46 @@ def sales_by_ship_month(fact: DataFrame) -> DataFrame:
     return (daily.groupBy(cal.midnight(month).alias("FirstDayOfMonth"),
                           cal.month_year_label(month).alias("MonthYear"))
             .agg(units_to_double(F.sum("_u")).alias("sales"), F.sum("_n").cast("long").alias("n_lines")))
+
+
+# ---------------------------------------------------------------- loyalty and baskets
+
+def customer_retention(star: Star) -> DataFrame:
+    """Per month of the first purchase, the share of its customers who buy again in each later month.
+
+    All versions of a customer are one customer. Facts shrink to one row per
+    customer key and month before they meet the dimension, and a customer then
+    holds one entry per month of the calendar at most.
+    """
+    month = F.expr("OrderDateKey div 10000 * 12 + OrderDateKey div 100 % 100 - 1").cast("int")
+    per_key = star.fact.filter(F.col("OrderDateKey").isNotNull()).select("CustomerKey", month.alias("_month")).distinct()
+    months = (per_key.join(star.customer.select("CustomerKey", "CustomerID"), "CustomerKey")
+              .filter(F.col("CustomerID").isNotNull())
+              .groupBy("CustomerID").agg(F.collect_set("_month").alias("_months")))
+    active = (months.select(F.array_min("_months").alias("_first"), F.explode("_months").alias("_month"))
+              .groupBy("_first", "_month").agg(F.count(F.lit(1)).alias("active_customers")))
+    # Every customer of a cohort is active in its first month.
+    size = F.max("active_customers").over(Window.partitionBy("_first"))
+    return active.select(F.expr("make_date(_first div 12, _first % 12 + 1, 1)").alias("cohort_month"),
+                         (F.col("_month") - F.col("_first")).alias("months_since"), size.alias("cohort_size"),
+                         "active_customers", (F.col("active_customers") / size).alias("retention"))
+
+
+def products_bought_together(star: Star) -> DataFrame:
+    """Pairs of products that share an order, and how much oftener than by chance (``lift``).
+
+    An order holds a product once, and all versions of a product are one product.
+    Pairs are formed within an order only and counted before they are shuffled.
+    """
+    lines = star.fact.filter(F.col("OrderNumber").isNotNull()).select("OrderNumber", "ProductKey").distinct()
+    held = (lines.join(star.product.select("ProductKey", "ProductId"), "ProductKey")
+            .filter(F.col("ProductId").isNotNull()).select("OrderNumber", "ProductId").distinct())
+    pairs = (held.withColumnRenamed("ProductId", "product_a")
+             .join(held.withColumnRenamed("ProductId", "product_b"), "OrderNumber")
+             .filter(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
+    orders = held.groupBy("ProductId").agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    all_orders = held.agg(F.count_distinct("OrderNumber").cast("double")).scalar()
+    return (pairs.join(orders.toDF("product_a", "_n_a"), "product_a").join(orders.toDF("product_b", "_n_b"), "product_b")
+            .select("product_a", "product_b", "n_orders",
+                    (F.col("n_orders") * all_orders / (F.col("_n_a") * F.col("_n_b"))).alias("lift")))

@@ -3,7 +3,7 @@
 Each job takes ``(spark, base_dir)``, reads the star's Parquet tables from
 ``base_dir`` and returns the report as a DataFrame. Next to each job stands
 the same question in plain SQL over tables of the same names; the tests run
-that SQL on DuckDB and compare. Amounts are summed as whole cents in both.
+that SQL on DuckDB and compare. Amounts are summed exactly in both.
 """
 
 from __future__ import annotations
@@ -525,3 +525,36 @@ def sales_by_ship_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     return (st.sales_by_ship_month(read_table(spark, base_dir, "fact_receiptline"))
             .orderBy("FirstDayOfMonth"))
+
+
+# ---------------------------------------------------------------- loyalty and baskets
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT c.CustomerID, CAST(date_trunc('month', {_ODATE}) AS DATE) AS m
+           FROM fact_receiptline f JOIN dim_customer c ON f.CustomerKey = c.CustomerKey),
+f AS (SELECT *, MIN(m) OVER (PARTITION BY CustomerID) AS cohort_month FROM a),
+s AS (SELECT cohort_month, COUNT(DISTINCT CustomerID) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_since, cohort_size,
+       COUNT(*) AS active_customers, COUNT(*) / cohort_size AS retention
+FROM f JOIN s USING (cohort_month) GROUP BY cohort_month, m, cohort_size"""
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of the customers who first bought in a month that come back in each later month."""
+    return st.customer_retention(load_star(spark, base_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT f.OrderNumber, p.ProductId
+              FROM fact_receiptline f JOIN dim_product p ON f.ProductKey = p.ProductKey),
+n AS (SELECT ProductId, COUNT(*) AS n FROM held GROUP BY 1)
+SELECT a.ProductId AS product_a, b.ProductId AS product_b, COUNT(*) AS n_orders,
+       COUNT(*) * (SELECT COUNT(DISTINCT OrderNumber) FROM held) / (ANY_VALUE(na.n) * ANY_VALUE(nb.n)) AS lift
+FROM held a JOIN held b ON a.OrderNumber = b.OrderNumber AND a.ProductId < b.ProductId
+JOIN n na ON na.ProductId = a.ProductId JOIN n nb ON nb.ProductId = b.ProductId
+GROUP BY 1, 2"""
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products in the same orders, with their number of orders and lift."""
+    return st.products_bought_together(load_star(spark, base_dir))

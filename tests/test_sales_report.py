@@ -42,6 +42,8 @@ CASES = [
     (sr.sales_by_ship_month, sr.SALES_BY_SHIP_MONTH_SQL),
     (sr.duplicate_fact_lines, sr.DUPLICATE_FACT_LINES_SQL),
     (sr.orphan_fact_keys, sr.ORPHAN_FACT_KEYS_SQL),
+    (sr.customer_retention, sr.CUSTOMER_RETENTION_SQL),
+    (sr.products_bought_together, sr.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 
