@@ -9,7 +9,7 @@ added later (ExtraField). Both are one ``select`` of built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.columns import decimal_comma, lenient_date, lenient_int
@@ -78,6 +78,36 @@ def to_daily(raw: DataFrame) -> DataFrame:
     return with_raw_columns(raw).select(*daily_columns())
 
 
+#: Raw columns whose values typing may lose, and their names in the silver layout.
+TYPED_VALUES = {"order_date": "OrderDate", "quantity": "Quantity", "sales": "SalesAmountUSD",
+                "discount": "DiscountAmountUSD", "profit": "ProfitAmount"}
+
+
+def typing_losses(raw: DataFrame) -> DataFrame:
+    """Per load day and typed column: rows, values missing in the file, values lost by typing, and a lost one.
+
+    A value is lost if it is there as text, empty text included, but null in the
+    silver layout. Rows are first counted by day and lost values, which most rows
+    lack, so few rows are shuffled.
+    """
+    day = F.make_date(*(F.col(c).cast("int") for c in FOLDER_COLUMNS)).alias("load_date")
+    both = with_raw_columns(raw).select(day, F.struct(*TYPED_VALUES).alias("raw"), F.struct(*silver_columns()).alias("typed"))
+    seen = [column for text, name in TYPED_VALUES.items() for column in (
+        F.col(f"raw.{text}").isNull().alias(f"missing_{text}"),
+        F.when(F.col(f"typed.{name}").isNull(), F.col(f"raw.{text}")).alias(f"lost_{text}"))]
+    counts = both.select("load_date", *seen)
+    counts = counts.groupBy(*counts.columns).agg(F.count(F.lit(1)).alias("n"))
+    by_column = F.array(*(F.struct(F.lit(name).alias("column_name"), F.col(f"missing_{text}").alias("missing"),
+                                   F.col(f"lost_{text}").alias("lost")) for text, name in TYPED_VALUES.items()))
+
+    def rows(where: Column) -> Column:
+        return F.sum(F.when(where, F.col("n")).otherwise(0))
+
+    return (counts.select("load_date", "n", F.inline(by_column)).groupBy("load_date", "column_name")
+            .agg(F.sum("n").alias("n_rows"), rows(F.col("missing")).alias("n_missing"),
+                 rows(F.col("lost").isNotNull()).alias("n_lost"), F.min("lost").alias("example")))
+
+
 def segment_totals(daily: DataFrame) -> DataFrame:
     """Decimal sales per customer segment."""
     return daily.groupBy("CustomerSegmentName").agg(F.sum("SalesAmountUSD").alias("SalesAmount"))

@@ -75,6 +75,20 @@ def normalize_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_rows(spark, base_dir)
 
 
+_TYPED_SQL = {"order_date": _ISO, "quantity": _INT.format(c="quantity"),
+              **{c: _DEC.format(c=c, p=8) for c in ("sales", "discount", "profit")}}
+TYPING_LOSSES_SQL = "\nUNION ALL\n".join(f"""
+SELECT make_date(CAST(year AS INT), CAST(month AS INT), CAST(day AS INT)) AS load_date, '{sr.TYPED_VALUES[c]}' AS column_name,
+       COUNT(*) AS n_rows, COUNT(*) - COUNT({c}) AS n_missing, COUNT({c}) - COUNT({typed}) AS n_lost,
+       MIN({c}) FILTER (({typed}) IS NULL) AS example
+FROM daily_sales_rows GROUP BY 1""" for c, typed in _TYPED_SQL.items())
+
+
+def typing_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many raw values of each daily load become null when its rows are typed, with an example."""
+    return sr.typing_losses(raw_rows(spark, base_dir))
+
+
 SEGMENT_TOTALS_SQL = f"""
 SELECT CustomerSegmentName, CAST(SUM(SalesAmountUSD) AS DECIMAL(17,2)) AS SalesAmount FROM ({DAILY_ROWS_SQL})
 GROUP BY CustomerSegmentName"""

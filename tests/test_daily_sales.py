@@ -11,6 +11,7 @@ from duck import assert_same_rows
 
 CASES = [
     (ds.normalize_daily_sales, ds.NORMALIZE_DAILY_SALES_SQL),
+    (ds.typing_losses, ds.TYPING_LOSSES_SQL),
     (ds.segment_totals, ds.SEGMENT_TOTALS_SQL),
     (ds.sales_by_order_year, ds.SALES_BY_ORDER_YEAR_SQL),
     (ds.filter_by_customer, ds.FILTER_BY_CUSTOMER_SQL),
