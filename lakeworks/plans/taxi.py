@@ -8,7 +8,9 @@ zero; the model uses the prepared (plausible) trips.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -226,6 +228,30 @@ def tune_duration_model(spark: SparkSession, base_dir: str, grid: Sequence[ml.Bo
         "test_rmse double, test_r2 double")
 
 
+def backtest_duration_model(spark: SparkSession, base_dir: str, months: Sequence[int] = MONTHS[1:],
+                            settings: ml.BoostSettings = DEFAULT_RUN) -> DataFrame:
+    """For each month, the errors of a model that was fitted on the months before it alone.
+
+    ``baseline_rmse`` is the error of always predicting the mean duration of those
+    earlier months. Every prepared trip takes part. The fits share the cluster's
+    free cores.
+    """
+    trips = prepared_trips(spark, base_dir)
+
+    def judge(month: int) -> tuple:
+        past, following = trips.where(F.col("puMonth") < month), trips.where(F.col("puMonth") == month)
+        n_train, mean = past.agg(F.count(F.lit(1)), F.avg(ml.LABEL)).first()
+        _, metrics = _fit_and_score(past, following, settings)
+        quality = metrics.first()
+        baseline = ml.regression_metrics(following.withColumn("mean", F.lit(mean)), ml.LABEL, "mean").first()
+        return month, n_train, quality["n"], quality["rmse"], quality["mae"], quality["r2"], baseline["rmse"]
+
+    with ThreadPool(len(months)) as pool:
+        rows = pool.map(inheritable_thread_target(spark)(judge), months)
+    return spark.createDataFrame(rows, "test_month int, n_train long, n_test long, rmse double, mae double, r2 double, "
+                                       "baseline_rmse double")
+
+
 # ---------------------------------------------------------------- zones
 
 ZONE_HOUR_SUMMARY_SQL = f"""

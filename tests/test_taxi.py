@@ -233,3 +233,17 @@ def test_shared_fits_give_the_errors_of_separate_ones(spark, sf_dir):
     for settings, error in zip(grid, ml.validation_errors(fit_on, judge_on, grid)):
         scored = ml.score(ml.train(fit_on, settings), judge_on, "p")
         assert ml.regression_metrics(scored, ml.LABEL, "p").first()["rmse"] == pytest.approx(error, rel=1e-9)
+
+
+def test_backtest_fits_on_earlier_months_only(spark, sf_dir):
+    quick = ml.BoostSettings(0.3, 8, 5)
+    found = {r["test_month"]: r for r in taxi.backtest_duration_model(spark, sf_dir, (2, 4), quick).collect()}
+    assert set(found) == {2, 4}
+    trips = taxi.prepared_trips(spark, sf_dir)
+    for month, row in found.items():
+        past, following = trips.where(F.col("puMonth") < month), trips.where(F.col("puMonth") == month)
+        assert (row["n_train"], row["n_test"]) == (past.count(), following.count())
+        mean = past.agg(F.avg(ml.LABEL)).first()[0]
+        durations = [r[0] for r in following.select(ml.LABEL).collect()]
+        assert row["baseline_rmse"] == pytest.approx((sum((d - mean) ** 2 for d in durations) / len(durations)) ** 0.5)
+        assert row["rmse"] < row["baseline_rmse"] and row["r2"] > 0.3
