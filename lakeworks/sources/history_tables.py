@@ -35,7 +35,7 @@ class HistoryTable:
     def create(cls, history: DataFrame, name: str) -> HistoryTable:
         """Save rows tagged with their versions as a new table; fails, changing nothing, if it exists."""
         table = cls(history.sparkSession, name)
-        (_stored(history).repartition(hs.TO, hs.FROM).write.mode("errorifexists").format("parquet")
+        (_stored(history).hint("rebalance", hs.TO, hs.FROM).write.mode("errorifexists").format("parquet")
          .partitionBy(hs.TO, hs.FROM).saveAsTable(name))
         table._set(LATEST, hs.latest_version(table.rows()))
         table._set(KEEP_FROM, 0)
@@ -85,8 +85,8 @@ class HistoryTable:
                    else hs.update_set(touched, assignments, version, where))
         if loads:
             columns = self.spark.table(self.name).columns
-            with _only_written_folders_replaced(self.spark):
-                _stored(changed).select(columns).repartition(hs.TO, hs.FROM).write.mode("overwrite").insertInto(self.name)
+            with only_written_folders_replaced(self.spark):
+                _stored(changed).select(columns).hint("rebalance", hs.TO, hs.FROM).write.mode("overwrite").insertInto(self.name)
             for load in (load for load, others_stay in loads.items() if not others_stay):
                 self._drop(OPEN, load)
         self._set(LATEST, version)
@@ -114,7 +114,7 @@ class HistoryTable:
 
 
 @contextmanager
-def _only_written_folders_replaced(spark: SparkSession) -> Iterator[None]:
+def only_written_folders_replaced(spark: SparkSession) -> Iterator[None]:
     """Within this block, overwriting a partitioned table leaves folders alone that get no rows."""
     setting = "spark.sql.sources.partitionOverwriteMode"
     earlier = spark.conf.get(setting)
