@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators import sales_rows as sr
 from lakeworks.sources import files, sinks
-from lakeworks.sources.tables import ensure_database, read_table, run_dir, table_path
+from lakeworks.sources.tables import ensure_database, read_table, run_dir, scan_table, table_path
 
 TAXI_YEAR = 2016
 TAXI_MONTHS = (1, 2, 3, 4)
@@ -100,8 +100,11 @@ def load_sales_star(spark: SparkSession, base_dir: str, database: str | None = N
     return _row_counts(spark, loaded)
 
 
-def transform_sales_csv(spark: SparkSession, csv_root: str, table: str, path: str) -> DataFrame:
-    """Read daily CSV folders (header, ';', all text) and save them typed as the silver ``table``."""
+def transform_sales_csv(spark: SparkSession, csv_root: str, table: str, path: str, view: str | None = None) -> DataFrame:
+    """Read daily CSV folders (header, ';', all text) and save them typed as the silver ``table``.
+
+    With ``view``, this session's SQL can query the saved table under that name too.
+    """
     raw = files.scan_csv(spark, csv_root, sr.RAW_COLUMNS + sr.FOLDER_COLUMNS)
     sinks.save_table(sr.to_silver(raw), table, path=path)
-    return spark.table(table)
+    return scan_table(spark, table, view)

@@ -20,6 +20,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def scan_table(spark: SparkSession, source: str, view: str | None = None) -> DataFrame:
+    """A saved table by name or, if ``source`` has a slash, the Parquet table at that path.
+
+    With ``view``, this session's SQL can query it under that name.
+    """
+    table = spark.read.parquet(source) if "/" in source else spark.table(source)
+    if view:
+        table.createOrReplaceTempView(view)
+    return table
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``, the same in every application.
 

@@ -12,6 +12,7 @@ from lakeworks.operators import trips as tr
 from lakeworks.plans import daily_sales as ds
 from lakeworks.plans import lakehouse as lh
 from lakeworks.sources import files
+from lakeworks.sources.tables import scan_table
 from lakeworks.streaming import loads
 
 
@@ -56,6 +57,15 @@ def _write_daily_csv(spark, base, root, cond=None):
         .partitionBy(*sr.FOLDER_COLUMNS).csv(root))
 
 
+def test_saved_tables_answer_sql_under_a_view(spark, odd_dir, tmp_path):
+    root = str(tmp_path / "landing")
+    _write_daily_csv(spark, odd_dir, root)
+    saved = lh.transform_sales_csv(spark, root, "silver_viewed", str(tmp_path / "silver"), view="sales")
+    assert spark.sql("select count(*) from sales").first()[0] == saved.count() == ds.raw_rows(spark, odd_dir).count()
+    by_path = scan_table(spark, str(tmp_path / "silver"), "sales")
+    assert spark.sql("select * from sales").exceptAll(saved).count() == 0 and by_path.columns == saved.columns
+
+
 def test_csv_typing_keeps_spaces_and_zeros(spark, odd_dir, tmp_path):
     root = str(tmp_path / "landing")
     _write_daily_csv(spark, odd_dir, root)
