@@ -4,6 +4,10 @@ Category indexes follow falling frequency with ties in byte order of the
 value text; null and unseen values take one extra index, which one-hot
 encodes as all zeros. The fitted ``PipelineModel`` carries these steps, so
 scoring a new batch applies the same encoding.
+
+Trees are fitted on one weighted row per combination of feature values, with the
+mean label. With squared loss these give the trees of the single rows, since rows
+with equal features always share a leaf. Combinations are far fewer than rows.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CATEGORICAL = ["storeAndFwdFlag", "timeBins", "vendorID", "weekDayName", "pickupHour", "rateCodeId",
@@ -28,6 +32,8 @@ CATEGORICAL = ["storeAndFwdFlag", "timeBins", "vendorID", "weekDayName", "pickup
 NUMERIC = ["passengerCount", "tripDistance"]
 LABEL = "tripDuration"
 PREDICTION = "prediction"
+WEIGHT, SPREAD = "rows", "labelVariance"
+MAX_BINS = 64  # ranges that the trees tell apart in a numeric feature
 
 
 @dataclass(frozen=True)
@@ -119,9 +125,45 @@ def _feature_steps(settings: BoostSettings) -> list:
 def _boosted_trees(settings: BoostSettings, seed: int) -> GBTRegressor:
     # Node-id caching pays off for deep trees only; at depths 5 to 7 it measured slower. The running
     # predictions are still checkpointed every 10 rounds, which keeps lineage short if executors are lost.
-    return GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol=PREDICTION, lossType="squared",
-                        maxIter=settings.num_rounds, stepSize=settings.learning_rate, maxDepth=settings.max_depth,
-                        maxBins=64, subsamplingRate=1.0, seed=seed, cacheNodeIds=False, checkpointInterval=10)
+    return GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol=PREDICTION, weightCol=WEIGHT,
+                        lossType="squared", maxIter=settings.num_rounds, stepSize=settings.learning_rate,
+                        maxDepth=settings.max_depth, maxBins=MAX_BINS, subsamplingRate=1.0, seed=seed,
+                        cacheNodeIds=False, checkpointInterval=10)
+
+
+def _nearest(value: Column, marks: Sequence[float]) -> Column:
+    """The nearest of the rising ``marks``, the lower one of two as near; null stays null."""
+    middles = F.array(*[F.lit((low + high) / 2) for low, high in zip(marks, marks[1:])])
+    below = F.size(F.filter(middles, lambda middle: middle < value))
+    return F.when(value.isNotNull(), F.element_at(F.array(*map(F.lit, marks)), below + 1))
+
+
+def numeric_marks(df: DataFrame, settings: BoostSettings, most_values: int = 1000) -> dict[str, list[float]]:
+    """Evenly spaced quantiles of each numeric feature of more than about ``most_values`` values.
+
+    There is one per range that the trees tell apart.
+    """
+    if not settings.numeric:
+        return {}
+    values = df.agg(*[F.approx_count_distinct(c).alias(c) for c in settings.numeric]).first()
+    wide = [c for c in settings.numeric if values[c] > most_values]
+    n = MAX_BINS - 1
+    quantiles = df.approxQuantile(wide, [(k + 0.5) / n for k in range(n)], 0.001) if wide else []
+    return {c: sorted(set(marks)) for c, marks in zip(wide, quantiles)}
+
+
+def feature_groups(df: DataFrame, settings: BoostSettings, marks: dict[str, list[float]]) -> DataFrame:
+    """One row per combination of feature values: the features, the mean label, its variance and the row count.
+
+    Features with ``marks`` are moved to the nearest one first. Trees split half-way
+    between neighbouring values, which is where the nearest mark changes, so a tree
+    fitted on the groups sends the original values the same way.
+    """
+    near = df.withColumns({c: _nearest(F.col(c).cast("double"), m) for c, m in marks.items()}) if marks else df
+    groups = near.groupBy(*settings.categorical, *settings.numeric).agg(
+        F.avg(LABEL).alias(LABEL), F.var_pop(LABEL).alias(SPREAD), F.count(F.lit(1)).cast("double").alias(WEIGHT))
+    # Each level of each tree is a pass over the groups; more tasks than cores only add to its fixed cost.
+    return groups.coalesce(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def validation_errors(fit_df: DataFrame, validation_df: DataFrame, grid: Sequence[BoostSettings], seed: int = 1234,
@@ -133,7 +175,9 @@ def validation_errors(fit_df: DataFrame, validation_df: DataFrame, grid: Sequenc
     of the longer one are the shorter one. Fits share the cluster's free cores.
     """
     features = Pipeline(stages=_feature_steps(grid[0])).fit(fit_df)
-    fit_on, judge_on = (features.transform(df).select("features", LABEL).persist() for df in (fit_df, validation_df))
+    marks = numeric_marks(fit_df, grid[0])
+    fit_on, judge_on = (features.transform(feature_groups(df, grid[0], marks))
+                        .select("features", LABEL, SPREAD, WEIGHT).persist() for df in (fit_df, validation_df))
     longest: dict[tuple, BoostSettings] = {}
     for settings in sorted(grid, key=lambda s: s.num_rounds):
         longest[settings.learning_rate, settings.max_depth] = settings
@@ -145,20 +189,28 @@ def validation_errors(fit_df: DataFrame, validation_df: DataFrame, grid: Sequenc
         with ThreadPool(fits_at_once) as pool:
             run = inheritable_thread_target(fit_df.sparkSession)(errors)
             found = dict(zip(longest, pool.map(run, longest.values())))
+        # Errors are against the mean of each group; the rows' own distance from that mean comes on top.
+        within = judge_on.agg(F.sum(F.col(SPREAD) * F.col(WEIGHT)) / F.sum(WEIGHT)).first()[0]
     finally:
         fit_on.unpersist()
         judge_on.unpersist()
-    return [math.sqrt(found[s.learning_rate, s.max_depth][s.num_rounds - 1]) for s in grid]
+    return [math.sqrt(found[s.learning_rate, s.max_depth][s.num_rounds - 1] + within) for s in grid]
 
 
 def train(train_df: DataFrame, settings: BoostSettings, seed: int = 1234) -> PipelineModel:
     """Fit indexing, encoding, assembly and boosted regression trees on ``train_df``."""
-    pipeline = Pipeline(stages=[*_feature_steps(settings), _boosted_trees(settings, seed)])
-    train_df = train_df.persist()
+    rows = train_df.select(*settings.categorical, *settings.numeric, LABEL).persist()
     try:
-        return pipeline.fit(train_df)
+        features = Pipeline(stages=_feature_steps(settings)).fit(rows)
+        groups = features.transform(feature_groups(rows, settings, numeric_marks(rows, settings)))
+        groups = groups.select("features", LABEL, WEIGHT).persist()
+        try:
+            trees = _boosted_trees(settings, seed).fit(groups)
+        finally:
+            groups.unpersist()
     finally:
-        train_df.unpersist()
+        rows.unpersist()
+    return PipelineModel([*features.stages, trees])
 
 
 def helper_columns(model: PipelineModel) -> list[str]:

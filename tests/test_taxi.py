@@ -235,6 +235,33 @@ def test_shared_fits_give_the_errors_of_separate_ones(spark, sf_dir):
         assert ml.regression_metrics(scored, ml.LABEL, "p").first()["rmse"] == pytest.approx(error, rel=1e-9)
 
 
+def _made_up_trips(spark, n):
+    """Trips made up for the test, with ``n`` different distances."""
+    return spark.range(n).selectExpr(
+        "'N' AS storeAndFwdFlag", "'Night' AS timeBins", "'1' AS vendorID", "'Monday' AS weekDayName",
+        "cast(id % 2 AS int) AS pickupHour", "1 AS rateCodeId", "'1' AS paymentType", "1 AS passengerCount",
+        "id / 100 AS tripDistance", "id / 50 + id % 7 + 10 * (id % 2) AS tripDuration")
+
+
+def test_trees_are_fitted_on_few_groups_of_many_trips(spark):
+    trips, settings = _made_up_trips(spark, 20000), ml.BoostSettings(0.5, 8, 5)
+    marks = ml.numeric_marks(trips, settings)
+    assert set(marks) == {"tripDistance"} and len(marks["tripDistance"]) == ml.MAX_BINS - 1
+    groups = ml.feature_groups(trips, settings, marks).collect()
+    assert len(groups) == 2 * len(marks["tripDistance"]) and sum(g[ml.WEIGHT] for g in groups) == 20000
+    # The model reads the distances as they are, and errs as the grouped validation says.
+    scored = ml.score(ml.train(trips, settings), trips, "p")
+    found = ml.regression_metrics(scored, ml.LABEL, "p").first()
+    assert found["r2"] > 0.95
+    assert ml.validation_errors(trips, trips, [settings]) == [pytest.approx(found["rmse"], rel=1e-9)]
+
+
+def test_nearest_mark(spark):
+    values = spark.createDataFrame([(0.0,), (1.5,), (1.6,), (9.0,), (None,)], "v double")
+    found = values.select(ml._nearest(F.col("v"), [1.0, 2.0, 4.0])).collect()
+    assert [r[0] for r in found] == [1.0, 1.0, 2.0, 4.0, None]
+
+
 def test_backtest_fits_on_earlier_months_only(spark, sf_dir):
     quick = ml.BoostSettings(0.3, 8, 5)
     found = {r["test_month"]: r for r in taxi.backtest_duration_model(spark, sf_dir, (2, 4), quick).collect()}
