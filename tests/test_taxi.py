@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 
 import pytest
 from duck import assert_same_rows, duck_rows
@@ -274,3 +275,17 @@ def test_backtest_fits_on_earlier_months_only(spark, sf_dir):
         durations = [r[0] for r in following.select(ml.LABEL).collect()]
         assert row["baseline_rmse"] == pytest.approx((sum((d - mean) ** 2 for d in durations) / len(durations)) ** 0.5)
         assert row["rmse"] < row["baseline_rmse"] and row["r2"] > 0.3
+
+
+def test_runs_are_fitted_side_by_side(spark, sf_dir, tmp_path, monkeypatch):
+    both, fit = threading.Barrier(2, timeout=60), taxi._fit_and_score
+
+    def wait_for_the_other(*args):
+        both.wait()  # breaks if one run is fitted after the other
+        return fit(*args)
+
+    monkeypatch.setattr(taxi, "_fit_and_score", wait_for_the_other)
+    quick = {"a": ml.BoostSettings(num_rounds=2, num_leaves=4),
+             "b": ml.BoostSettings(num_rounds=1, num_leaves=4, categorical=["pickupHour"])}
+    recorded = taxi.record_model_run(spark, sf_dir, str(tmp_path / "runs"), quick).collect()
+    assert {r["num_rounds"]: r["input_schema"].count("name") for r in recorded} == {2: 9, 1: 3}
