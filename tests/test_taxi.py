@@ -289,3 +289,6 @@ def test_runs_are_fitted_side_by_side(spark, sf_dir, tmp_path, monkeypatch):
              "b": ml.BoostSettings(num_rounds=1, num_leaves=4, categorical=["pickupHour"])}
     recorded = taxi.record_model_run(spark, sf_dir, str(tmp_path / "runs"), quick).collect()
     assert {r["num_rounds"]: r["input_schema"].count("name") for r in recorded} == {2: 9, 1: 3}
+    compared = taxi.compare_model_runs(spark, sf_dir, quick).collect()
+    assert [(r["run"], r["num_rounds"]) for r in compared] == [("a", 2), ("b", 1)]
+    assert compared[0]["n_test"] == compared[1]["n_test"] > 0
