@@ -277,6 +277,18 @@ def test_backtest_fits_on_earlier_months_only(spark, sf_dir):
         assert row["rmse"] < row["baseline_rmse"] and row["r2"] > 0.3
 
 
+def test_backtest_prepares_trips_once_for_all_months(spark, sf_dir, monkeypatch):
+    plans = []
+
+    def look(past, following, settings):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in (past, following))
+        return None, ml.regression_metrics(following.withColumn("p", F.lit(1.0)), ml.LABEL, "p")
+
+    monkeypatch.setattr(taxi, "_fit_and_score", look)
+    assert taxi.backtest_duration_model(spark, sf_dir, (2, 3)).count() == 2
+    assert len(plans) == 4 and all("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_runs_are_fitted_side_by_side(spark, sf_dir, tmp_path, monkeypatch):
     both, fit = threading.Barrier(2, timeout=60), taxi._fit_and_score
 
