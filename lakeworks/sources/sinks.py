incremental_daily_sales_load: write each batch once, not once per day

Symptom: Loading many daily folders at once took one write job per folder, and each job parsed all files of the batch again.
Evidence: 189,347 rows in 122 daily folders made Spark read 12,307,555 rows in 125 write jobs, with 8,909 JVM CPU seconds per GB of input.
Fix: A batch is written once, to a hidden folder per load folder. These are then renamed into the table one at a time, in date order. A batch that runs again still replaces all that it had written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1169 -> 338 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 26.39 -> 0.62 GB, longest task 4 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5124 -> 905 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 160.27 -> 3.75 GB, longest task 8 -> 20 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1076 -> 330 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 26.43 -> 0.62 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,12 @@ from lakeworks.sources.files import register_external
 from lakeworks.sources.tables import folder_bytes, run_dir
 
 
-def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the table stored at ``path``."""
-    df.write.mode("overwrite").format(fmt).save(path)
+def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet", folders: Sequence[str] = ()) -> None:
+    """Replace the whole table stored at ``path``, with a folder for each value of ``folders``."""
+    writer = df.write.mode("overwrite").format(fmt)
+    if folders:
+        writer = writer.partitionBy(*folders).option("partitionOverwriteMode", "static")
+    writer.save(path)
 
 
 def write_append(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -61,6 +61,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def rename_folder(spark: SparkSession, path: str, name: str) -> None:
+    """Give the folder at ``path`` another name in the same place, on whatever storage the path names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    renamed = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(place.getParent(), name)
+    if not place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(place, renamed):
+        raise OSError(f"{path} can't be renamed to {name}")
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """Size of all files below a folder."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

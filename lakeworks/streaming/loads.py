@@ -1,8 +1,9 @@
 """Incremental folder loads with Structured Streaming.
 
 New files are picked up by the file source and typed with built-in expressions.
-Each load folder among them is then appended on its own, in the order of the
-folders' dates, however many files it has. A batch that is run again after a
+They are written once, to a hidden folder for each load folder among them. These
+are then appended to the table by name, one at a time and in the order of the load
+folders' dates, however many files each has. A batch that is run again after a
 failure replaces what it had written, and the query's checkpoint keeps finished
 batches from coming back: a stopped and restarted query neither loses nor
 repeats a load. Each call runs until the folders present have been processed
@@ -12,8 +13,6 @@ repeats a load. Each call runs until the folders present have been processed
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from pyspark.sql import types as T
 from lakeworks.operators import sales_rows as sr
 from lakeworks.sources.files import all_string_schema
 from lakeworks.sources.sinks import write_overwrite
+from lakeworks.sources.tables import rename_folder
 
 
 def append_by_folder(stream: DataFrame, target: str, checkpoint: str, folder: Sequence[str]) -> DataFrame:
@@ -31,10 +31,14 @@ def append_by_folder(stream: DataFrame, target: str, checkpoint: str, folder: Se
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        place = f"{target}/load_batch={batch_id}"
+        # Readers skip folders that begin with a dot, so a load is seen only when its turn comes.
+        named = batch.withColumn(".load", F.md5(F.to_json(F.struct(*folder)).cast("binary")))
         # One row per folder reaches the driver.
-        for order, row in enumerate(batch.select(*folder).distinct().orderBy(*folder).collect()):
-            rows = batch.where(reduce(and_, (F.col(c).eqNullSafe(F.lit(row[c])) for c in folder)))
-            write_overwrite(rows, f"{target}/load_batch={batch_id}/load_order={order}")
+        arrived = named.select(*folder, "`.load`").distinct().orderBy(*folder).collect()
+        write_overwrite(named, place, folders=[".load"])
+        for order, row in enumerate(arrived):
+            rename_folder(stream.sparkSession, f"{place}/.load={row['.load']}", f"load_order={order}")
 
     (stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True)
      .start().awaitTermination())

@@ -105,9 +105,45 @@ def test_days_are_appended_one_by_one_in_date_order(spark, tmp_path):
     load()
     table = load()
     assert table.count() == 30
+    assert _days_in_folder_order(table) == ["d1", "d2", "d3", "d4", "d5"]
+
+
+def _days_in_folder_order(table):
     written = (table.select("day", "_metadata.file_path").distinct()
                .selectExpr("day", "regexp_extract(file_path, '(.*)/', 1) as folder").distinct().orderBy("folder").collect())
-    assert [r["day"] for r in written] == ["d1", "d2", "d3", "d4", "d5"]
+    return [r["day"] for r in written]
+
+
+def test_reads_of_a_batch_do_not_grow_with_its_folders(spark, tmp_path):
+    rows, read = 40, spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(n):
+        read.add(1)
+        return n
+
+    spark.range(rows).selectExpr("id as n", "id % 10 as day").write.partitionBy("day").json(str(tmp_path / "landing"))
+    stream = spark.readStream.schema("n long, day long").json(str(tmp_path / "landing")).withColumn("n", counted("n"))
+    table = loads.append_by_folder(stream, str(tmp_path / "target"), str(tmp_path / "ck"), ["day"])
+    assert table.count() == rows and _days_in_folder_order(table) == list(range(10))
+    assert read.value <= 2 * rows
+
+
+def test_a_batch_that_runs_again_replaces_its_folders(spark, tmp_path):
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
+    rows = spark.createDataFrame([(1, "it's 2"), (2, None), (2, None), (None, "1%/")], "n long, day string")
+    rows.write.partitionBy("day").json(landing)
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        for checkpoint in ("first", "again"):  # a new checkpoint starts from the first batch
+            stream = spark.readStream.schema(rows.schema).json(landing)
+            table = loads.append_by_folder(stream, target, str(tmp_path / checkpoint), ["day"])
+            assert sorted(map(tuple, table.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+            assert _days_in_folder_order(table) == [None, "1%/", "it's 2"]
+    finally:
+        spark.conf.set(setting, earlier)
 
 
 def test_files_of_the_wanted_size(spark, tmp_path):
