@@ -24,16 +24,26 @@ def erase_customers(spark: SparkSession, database: str, gone_since: str) -> Data
 
     Facts go by the customer their key points at, and old versions of the sales
     history lose the customers too. Returns ``table_name``, ``n_before``,
-    ``n_erased`` and ``n_after``. The list of customers is never saved. It is read from
-    the raw loads, which are cleared last, so that a run that failed can be repeated.
+    ``n_erased`` and ``n_after``. The list of customers is never saved, only cached
+    during the run. It is read from the raw loads, which are cleared last, so that a run
+    that failed can be repeated.
     """
     tables = {name: f"`{database}`.`{name}`" for name in SALES_TABLES}
-    customers = customers_gone_since(spark.table(tables["raw_loads"]), gone_since)
+    customers = customers_gone_since(spark.table(tables["raw_loads"]), gone_since).persist()
     ids = customers.withColumnRenamed("customer_id", "CustomerID")
-    keys = {"fact_receiptline": spark.table(tables["dim_customer"]).join(ids, "CustomerID", "left_semi").select("CustomerKey"),
-            "dim_customer": ids, "sales_history": ids, "raw_loads": customers}
+    customer_keys = (spark.table(tables["dim_customer"]).join(ids, "CustomerID", "left_semi").select("CustomerKey")
+                     .persist())
+    keys = {"fact_receiptline": customer_keys, "dim_customer": ids, "sales_history": ids, "raw_loads": customers}
     rows = []
-    for name, table in tables.items():
-        erased = erase_rows(spark, table, keys[name])
-        rows.append((name, erased.before, erased.erased, erased.after))
+    try:
+        # Once the lists are computed, Spark knows their size: a table is shuffled to be joined
+        # with a list only if the list is beyond the session's limit for broadcasts.
+        customers.count()
+        customer_keys.count()
+        for name, table in tables.items():
+            erased = erase_rows(spark, table, keys[name])
+            rows.append((name, erased.before, erased.erased, erased.after))
+    finally:
+        customer_keys.unpersist()
+        customers.unpersist()
     return spark.createDataFrame(rows, "table_name string, n_before long, n_erased long, n_after long")

@@ -82,3 +82,28 @@ def test_no_file_holds_an_erased_customer(spark, folder, request):
         assert not {r[0] for r in files.select(column).distinct().collect()} & (gone | gone_keys)
     assert history.latest == latest and history.read(0).where(F.col("CustomerID").isin(list(gone))).count() == 0
     assert {r["n_erased"] for r in erasure.erase_customers(spark, database, day).collect()} == {0}
+
+
+def test_the_list_of_customers_is_computed_once(spark, monkeypatch):
+    database, computed = ensure_database(spark, "e" + uuid.uuid4().hex), spark.sparkContext.accumulator(0)
+    raw = [("a", "2020", "01", "01"), ("a", "2020", "01", "02"), ("b", "2020", "01", "02"), ("b", "2021", "01", "01"),
+           (None, "2020", "01", "01"), ("c", "2020", "01", "01"), ("c", "2020", "01", "01")]
+    tables = {"raw_loads": (raw, "customer_id string, year string, month string, day string", ds.LOAD_KEYS),
+              "sales_history": ([(r[0], 0) for r in raw], "CustomerID string, version int", ["version"]),
+              "dim_customer": ([(1, "a", 0), (2, "a", 1), (3, "b", 1), (4, "c", 1)],
+                               "CustomerKey long, CustomerID string, IsCurrent long", ["IsCurrent"]),
+              "fact_receiptline": ([(1, 1), (2, 1), (3, 1), (3, 2), (4, 2), (None, 2)],
+                                   "CustomerKey long, part int", ["part"])}
+    for name, (rows, schema, folders) in tables.items():
+        save_in_folders(spark.createDataFrame(rows, schema), f"{database}.{name}", folders)
+
+    @F.udf("string")
+    def counted(customer):
+        computed.add(1)
+        return customer
+
+    listed = erasure.customers_gone_since
+    monkeypatch.setattr(erasure, "customers_gone_since", lambda *given: listed(*given).select(counted("customer_id").alias("customer_id")))
+    done = {tuple(r) for r in erasure.erase_customers(spark, database, "2020-12-01").collect()}
+    assert done == {("fact_receiptline", 6, 3, 3), ("dim_customer", 4, 3, 1), ("sales_history", 7, 4, 3), ("raw_loads", 7, 4, 3)}
+    assert computed.value == 2
