incremental_trip_ingest: read each batch once and write it without a sort

Symptom: A batch of new monthly folders was read once to list its folders and again to write them.
Evidence: Loading 882,871 trips made Spark read 5,539,484 rows with one pass for the list and one per folder, and 6 shuffles.
Fix: The folders are noted by an observed metric while their rows are written. A task writes up to 16 folders side by side, so writing several folders in one job needs no sort of the rows in memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 346 -> 338 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.14 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1095 -> 1032 s, shuffle 5.65 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 18.57 -> 12.85 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 299 -> 356 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.14 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,10 @@ from lakeworks.sources.sinks import write_overwrite
 from lakeworks.sources.tables import rename_folder
 
 
+#: A task writes up to so many load folders side by side; if it meets more, it sorts the other rows by folder.
+OPEN_FOLDERS = 16
+
+
 def append_by_folder(stream: DataFrame, target: str, checkpoint: str, folder: Sequence[str]) -> DataFrame:
     """Append every new load folder of ``stream`` to the table at ``target``, in order; returns the table.
 
@@ -33,11 +37,14 @@ def append_by_folder(stream: DataFrame, target: str, checkpoint: str, folder: Se
     def load(batch: DataFrame, batch_id: int) -> None:
         place = f"{target}/load_batch={batch_id}"
         # Readers skip folders that begin with a dot, so a load is seen only when its turn comes.
-        named = batch.withColumn(".load", F.md5(F.to_json(F.struct(*folder)).cast("binary")))
-        # One row per folder reaches the driver.
-        arrived = named.select(*folder, "`.load`").distinct().orderBy(*folder).collect()
-        write_overwrite(named, place, folders=[".load"])
-        for order, row in enumerate(arrived):
+        named = batch.withColumn(".load", F.xxhash64(*folder, *(F.isnull(c) for c in folder)))
+        # A task reads few folders, so its rows need not be sorted in memory. The batch has a session of its own.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FOLDERS)
+        # The folders are noted while their rows are written; one entry per folder reaches the driver.
+        arrived = Observation()
+        in_order = F.sort_array(F.collect_set(F.struct(*folder, "`.load`")))
+        write_overwrite(named.observe(arrived, in_order.alias("folders")), place, folders=[".load"])
+        for order, row in enumerate(arrived.get["folders"]):
             rename_folder(stream.sparkSession, f"{place}/.load={row['.load']}", f"load_order={order}")
 
     (stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True)

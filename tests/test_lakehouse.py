@@ -114,7 +114,7 @@ def _days_in_folder_order(table):
     return [r["day"] for r in written]
 
 
-def test_reads_of_a_batch_do_not_grow_with_its_folders(spark, tmp_path):
+def test_a_batch_is_read_once_however_many_folders_it_has(spark, tmp_path):
     rows, read = 40, spark.sparkContext.accumulator(0)
 
     @F.udf("long")
@@ -126,7 +126,16 @@ def test_reads_of_a_batch_do_not_grow_with_its_folders(spark, tmp_path):
     stream = spark.readStream.schema("n long, day long").json(str(tmp_path / "landing")).withColumn("n", counted("n"))
     table = loads.append_by_folder(stream, str(tmp_path / "target"), str(tmp_path / "ck"), ["day"])
     assert table.count() == rows and _days_in_folder_order(table) == list(range(10))
-    assert read.value <= 2 * rows
+    assert read.value == rows
+
+
+def test_a_batch_without_rows_adds_nothing(spark, tmp_path):
+    landing, target, checkpoint = (str(tmp_path / name) for name in ("landing", "target", "ck"))
+    for day, n in (("d1", 1), ("d2", 0)):
+        spark.createDataFrame([(n, day)], "n long, day string").write.mode("append").partitionBy("day").json(landing)
+        stream = spark.readStream.schema("n long, day string").json(landing).where("n > 0 and day != 'd2'")
+        table = loads.append_by_folder(stream, target, checkpoint, ["day"])
+        assert [tuple(r) for r in table.collect()] == [(1, "d1")]
 
 
 def test_a_batch_that_runs_again_replaces_its_folders(spark, tmp_path):
